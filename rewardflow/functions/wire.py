@@ -105,5 +105,5 @@ def balance_is_valid(parsed: Column, grain: Grain) -> Column:
     if grain.period == "date":
         ok = ok & parsed["date"].isNotNull()
     elif grain.period == "month":
-        ok = ok & F.try_to_date(parsed["month"], F.lit(MONTH_FORMAT)).isNotNull()
+        ok = ok & F.try_to_date(parsed["month"], MONTH_FORMAT).isNotNull()
     return ok
