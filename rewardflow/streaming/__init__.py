@@ -1,0 +1,22 @@
+"""Streaming queries built from the batch operators."""
+
+from rewardflow.streaming.balances import (
+    published_balances,
+    run_rewards,
+    stream_rewards,
+    use_rocksdb_state,
+)
+from rewardflow.streaming.current import read_current_records, stream_current_records
+from rewardflow.streaming.ledger import fold_balances, ledger_stream, stream_ledger
+
+__all__ = [
+    "fold_balances",
+    "ledger_stream",
+    "published_balances",
+    "read_current_records",
+    "run_rewards",
+    "stream_current_records",
+    "stream_ledger",
+    "stream_rewards",
+    "use_rocksdb_state",
+]
