@@ -19,6 +19,7 @@ from rewardflow.functions.wire import (
     encode_transaction,
     or_fail,
     parse_balance,
+    parse_once,
     parse_transaction,
     transaction_is_valid,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "month_of",
     "or_fail",
     "parse_balance",
+    "parse_once",
     "parse_transaction",
     "period_key_text",
     "period_of",

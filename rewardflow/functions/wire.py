@@ -25,6 +25,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_once(parsed: Column) -> Column:
+    """Yield a parsed payload from a one-element generator.
+
+    The optimizer pushes filters on projected columns below the projection by
+    copying the projected expression into the filter, which for a JSON parse
+    would parse each record once per filter term. Filters on a generator's
+    output stay above it, so each record is parsed exactly once. Use it as the
+    only generator of a ``select``.
+    """
+    return F.explode(F.array(parsed))
+
+
 def parse_transaction(text: Column) -> Column:
     """Parse a transaction payload into a struct of the wire fields.
 

@@ -17,6 +17,7 @@ from rewardflow.functions.wire import (
     balance_is_valid,
     or_fail,
     parse_balance,
+    parse_once,
     parse_transaction,
     transaction_is_valid,
 )
@@ -47,7 +48,7 @@ def decode_transactions(envelope: DataFrame) -> DataFrame:
         "partition",
         "offset",
         key_text("key").alias("key"),
-        parse_transaction(utf8_text("value")).alias("_tx"),
+        parse_once(parse_transaction(utf8_text("value"))).alias("_tx"),
         *extra,
     )
     ok = transaction_is_valid(F.col("_tx"))
@@ -89,7 +90,7 @@ def decode_balances(envelope: DataFrame, grain: Grain) -> DataFrame:
         "partition",
         "offset",
         key_text("key").alias("key"),
-        parse_balance(utf8_text("value"), grain).alias("_b"),
+        parse_once(parse_balance(utf8_text("value"), grain)).alias("_b"),
     )
     ok = balance_is_valid(F.col("_b"), grain)
     err = _record_error(f"undecodable {grain.topic} record")

@@ -8,13 +8,13 @@ task, and one key may hold a third of all records. The running sum is therefore
 computed in segments: each partition's offsets are cut into blocks of
 ``block_size``, so a window partition holds at most ``block_size`` records.
 
-1. Sum the points of each segment (balance key, partition, block); a partial
-   aggregate, so the shuffle carries one row per segment and map task.
+1. Sum the points of each segment (balance key, partition, block).
 2. Running sum over the segment totals of each balance key gives the balance at
    the start of each segment. This window sees one row per segment, not per record.
 3. Join each record to its segment's start balance and add the running sum of
-   points within the segment. The join and the window share one partitioning on
-   (balance key, partition, block), so the records are shuffled once.
+   points within the segment. The records are partitioned on (balance key,
+   partition, block) once; the segment sums, the within-segment window and the
+   join all use that partitioning, so the records are shuffled (and decoded) once.
 """
 
 from __future__ import annotations
@@ -45,7 +45,17 @@ def running_balance(
         raise ValueError("block_size must be positive")
     seg_cols = [*group_cols, "partition", "_block"]
     blocked = rows.withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)).cast("long"))
-    seg_totals = blocked.groupBy(*seg_cols).agg(F.sum(value).alias("_seg_total"))
+    # Running sum within each segment. This is the one shuffle of the records;
+    # both uses of ``within`` below read the same exchange.
+    in_segment = Window.partitionBy(*seg_cols).orderBy("offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    within = blocked.withColumn("_run", F.sum(value).over(in_segment))
+    # A segment's total is its last running sum. Taking it from ``_run`` keeps
+    # the aggregate on the windowed rows, which are already partitioned and
+    # sorted by segment; only the small segment table moves to the running sum
+    # over the segments of each group.
+    seg_totals = within.groupBy(*seg_cols).agg(F.max_by("_run", "offset").alias("_seg_total"))
     before_segment = Window.partitionBy(*group_cols).orderBy("partition", "_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -53,15 +63,11 @@ def running_balance(
         *seg_cols,
         F.coalesce(F.sum("_seg_total").over(before_segment), F.lit(0).cast("long")).alias("_seg_start"),
     )
-    within_segment = Window.partitionBy(*seg_cols).orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    joined = blocked.join(seg_start, seg_cols, "inner")
-    after = F.col("_seg_start") + F.sum(value).over(within_segment)
     return (
-        joined.withColumn("balance_after", after)
+        within.join(seg_start, seg_cols, "inner")
+        .withColumn("balance_after", F.col("_seg_start") + F.col("_run"))
         .withColumn("balance_before", F.col("balance_after") - F.col(value))
-        .drop("_block", "_seg_start")
+        .drop("_block", "_seg_start", "_run")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rewardflow.operators.decode import decode_transactions, require_date, with_points
-from rewardflow.sources.tables import read_table, read_topic_table
+from rewardflow.sources.tables import read_table, read_topic_table, spread_scan
 
 EXPENSES = "expenses"
 ARCHIVE = "card_transactions"
@@ -20,8 +20,8 @@ REQUESTS = "balance_requests"
 
 
 def expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes of the ``expenses`` topic."""
-    return read_topic_table(spark, data_dir, EXPENSES)
+    """Envelopes of the ``expenses`` topic, spread over the task slots for decoding."""
+    return spread_scan(read_topic_table(spark, data_dir, EXPENSES))
 
 
 def points_feed(spark: SparkSession, data_dir: str) -> DataFrame:
