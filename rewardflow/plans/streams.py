@@ -25,6 +25,12 @@ from rewardflow.streaming.current import read_current_records, stream_current_re
 from rewardflow.streaming.ledger import stream_ledger
 
 
+def _slots(spark: SparkSession) -> int:
+    """Task slots of the session: a stored topic is one large file, so its
+    micro-batch is spread over all slots before decoding."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _await(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -36,7 +42,7 @@ def _grain_stream(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame
     run = new_run_dir(spark, f"{grain.topic}_stream")
     queries = run_rewards(
         spark, table_path(data_dir, EXPENSES), f"{run}/feeds", f"{run}/checkpoints",
-        grains=(grain.name,), available_now=True,
+        grains=(grain.name,), available_now=True, decode_partitions=_slots(spark),
     )
     _await(queries.values())
     return published_balances(spark, f"{run}/feeds/{grain.topic}", grain)
@@ -69,7 +75,8 @@ def all_grains_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     current balances: grain, key, account_id, period, rewards_point."""
     run = new_run_dir(spark, "all_grains_stream")
     queries = run_rewards(
-        spark, table_path(data_dir, EXPENSES), f"{run}/feeds", f"{run}/checkpoints", available_now=True
+        spark, table_path(data_dir, EXPENSES), f"{run}/feeds", f"{run}/checkpoints", available_now=True,
+        decode_partitions=_slots(spark),
     )
     _await(queries.values())
     parts = []
@@ -110,7 +117,8 @@ def total_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     partition, offset, key, points, balance_before, balance_after."""
     use_rocksdb_state(spark)
     run = new_run_dir(spark, "total_ledger_stream")
-    tx = decode_transactions(read_topic_table(spark, data_dir, EXPENSES, streaming=True))
+    source = read_topic_table(spark, data_dir, EXPENSES, streaming=True).repartition(_slots(spark))
+    tx = decode_transactions(source)
     q = stream_ledger(tx, f"{run}/ledger", f"{run}/checkpoint", available_now=True)
     _await([q])
     return spark.read.parquet(f"{run}/ledger")

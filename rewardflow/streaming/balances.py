@@ -95,6 +95,7 @@ def run_rewards(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    decode_partitions: int | None = None,
     rocksdb: bool = True,
 ) -> dict[str, StreamingQuery]:
     """The whole balance job: one ``expenses`` source, one query per grain.
@@ -102,7 +103,10 @@ def run_rewards(
     Each query reads the source on its own, so the grains keep their own offsets
     and one can be restarted without touching the others. ``sinks`` is a folder
     (each grain publishes to ``<folder>/<topic>``) or a map from grain name to
-    sink. Checkpoints go to ``<checkpoint_root>/<grain>``.
+    sink. Checkpoints go to ``<checkpoint_root>/<grain>``. ``decode_partitions``
+    spreads each micro-batch over that many tasks before decoding, for sources
+    with fewer splits than task slots (a few large files); a Kafka topic with
+    enough partitions needs none.
     """
     if rocksdb:
         use_rocksdb_state(spark)
@@ -117,6 +121,8 @@ def run_rewards(
             max_files_per_trigger=max_files_per_trigger,
             max_offsets_per_trigger=max_offsets_per_trigger,
         )
+        if decode_partitions:
+            stream = stream.repartition(decode_partitions)
         queries[name] = stream_rewards(
             decode_transactions(stream),
             g,

@@ -15,10 +15,12 @@ bound the micro-batch size (``max_files_per_trigger`` or
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +58,8 @@ def fold_balances(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def ledger_stream(transactions: DataFrame) -> DataFrame:
     """Streaming ledger rows of decoded transactions (keyless records skipped)."""
+    # Ship the fold by value, so Python workers need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = with_points(transactions).where(F.col("key").isNotNull()).select(
         "partition", "offset", "key", "points"
     )
