@@ -5,7 +5,7 @@ Input is a DataFrame of transactions with ``key``, ``account_id``, ``ts``,
 batch or a streaming DataFrame. Points of every record count: repeats, refunds,
 zero amounts and late records alike. Periods never close.
 
-Rules kept from the point-accrual service these jobs replace:
+Rules:
 
 * balances follow the **record key**, never the payload account id;
 * lifetime totals skip records without a key, while period balances pool them

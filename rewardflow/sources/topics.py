@@ -23,9 +23,9 @@ class KafkaTopic:
     ``options`` holds consumer and producer settings with Spark's ``kafka.``
     prefix, e.g. ``{"kafka.bootstrap.servers": "host:9092",
     "kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "PLAIN",
-    "kafka.sasl.jaas.config": "..."}``. Kafka Streams settings such as the
-    replication factor of internal topics have no Spark counterpart and are not
-    accepted.
+    "kafka.sasl.jaas.config": "..."}``. Settings without the prefix, such as
+    a replication factor for internal topics, have no Spark counterpart and are
+    refused.
     """
 
     topic: str
