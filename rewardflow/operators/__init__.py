@@ -1,6 +1,14 @@
 """DataFrame operators: decoding, balances, ledgers, feeds, lookups, intake, reports."""
 
-from rewardflow.operators.accrual import all_grain_sums, balances, period_balances, total_balances
+from rewardflow.operators.accrual import (
+    all_grain_sums,
+    balances,
+    key_by_day,
+    key_by_month,
+    key_by_period,
+    period_balances,
+    total_balances,
+)
 from rewardflow.operators.decode import decode_balances, decode_transactions, require_date, with_points
 from rewardflow.operators.feeds import (
     encode_balances,
@@ -55,6 +63,9 @@ __all__ = [
     "encode_transactions",
     "judge_lines",
     "judged_drops",
+    "key_by_day",
+    "key_by_month",
+    "key_by_period",
     "key_account_mismatches",
     "keys_in_many_partitions",
     "late_records",

@@ -105,3 +105,33 @@ def all_grain_sums(points: DataFrame) -> DataFrame:
         F.coalesce(F.col("_day"), F.col("_month")).alias("period"),
         "rewards_point",
     )
+
+
+def key_by_period(points: DataFrame, grain: Grain | str) -> DataFrame:
+    """Assign each transaction and its points to its balance key of a period grain.
+
+    Columns: partition, offset, key (``<key text>#<period>``, a missing key giving
+    ``null``), account_id, the period column, points.
+    """
+    g = as_grain(grain)
+    if g.period is None:
+        raise ValueError("key_by_period needs a daily or monthly grain")
+    per = period_of(g, "ts")
+    return points.select(
+        "partition",
+        "offset",
+        balance_key(g, "key", per).alias("key"),
+        "account_id",
+        per.alias(g.period),
+        "points",
+    )
+
+
+def key_by_day(points: DataFrame) -> DataFrame:
+    """Each transaction keyed by account-day: ``<key>#yyyy-MM-dd``."""
+    return key_by_period(points, DAILY)
+
+
+def key_by_month(points: DataFrame) -> DataFrame:
+    """Each transaction keyed by account-month: ``<key>#yyyy-MM``."""
+    return key_by_period(points, MONTHLY)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.operators.accrual import all_grain_sums, balances
+from rewardflow.operators.accrual import all_grain_sums, balances, key_by_period
 from rewardflow.operators.ledger import ledger
 from rewardflow.operators.lookup import lookup_balances
 from rewardflow.operators.reports import (
@@ -46,6 +46,31 @@ SELECT "partition", "offset", key, points FROM ({DECODED_EXPENSES_SQL})
 """
 
 
+def key_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``expenses`` record with its account-day balance key: partition,
+    offset, key (``<key>#yyyy-MM-dd``), account_id, date, points."""
+    return key_by_period(topic_transactions(spark, data_dir, dated=True), DAILY)
+
+
+def key_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``expenses`` record with its account-month balance key: partition,
+    offset, key (``<key>#yyyy-MM``), account_id, month, points."""
+    return key_by_period(topic_transactions(spark, data_dir, dated=True), MONTHLY)
+
+
+KEY_BY_DAY_SQL = f"""
+SELECT "partition", "offset", coalesce(key, 'null') || '#' || strftime(ts, '%Y-%m-%d') AS key,
+       account_id, CAST(ts AS DATE) AS date, points
+FROM ({DECODED_EXPENSES_SQL})
+"""
+
+KEY_BY_MONTH_SQL = f"""
+SELECT "partition", "offset", coalesce(key, 'null') || '#' || strftime(ts, '%Y-%m') AS key,
+       account_id, strftime(ts, '%Y-%m') AS month, points
+FROM ({DECODED_EXPENSES_SQL})
+"""
+
+
 def topic_balances(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """Balances of ``grain`` over the whole ``expenses`` topic, in one batch."""
     return balances(topic_transactions(spark, data_dir, dated=grain.period is not None), grain)

@@ -1,6 +1,7 @@
 """Streaming queries built from the batch operators."""
 
 from rewardflow.streaming.balances import (
+    publish_rewards,
     published_balances,
     run_rewards,
     stream_rewards,
@@ -12,6 +13,7 @@ from rewardflow.streaming.ledger import fold_balances, ledger_stream, stream_led
 __all__ = [
     "fold_balances",
     "ledger_stream",
+    "publish_rewards",
     "published_balances",
     "read_current_records",
     "run_rewards",

@@ -84,6 +84,18 @@ def stream_rewards(
     )
 
 
+def publish_rewards(balances_df: DataFrame, grain: Grain | str, sink: str | Feed | KafkaTopic,
+                    batch_id: int = 0) -> None:
+    """Publish batch balances of ``grain`` once, as keyed JSON records.
+
+    For a folder sink the records go to ``<folder>/batch_id=<batch_id>``; writing
+    the same batch id again replaces them. Streams publish through
+    :func:`stream_rewards` instead.
+    """
+    g = as_grain(grain)
+    as_feed(sink).write_batch(encode_balances(balances_df, g), batch_id)
+
+
 def run_rewards(
     spark: SparkSession,
     source: str | KafkaTopic,
