@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.operators.decode import decode_transactions
-from rewardflow.plans.balances import DAILY_POINTS_SQL, MONTHLY_POINTS_SQL, TOTAL_LEDGER_SQL, TOTAL_POINTS_SQL
+from rewardflow.plans.balances import (
+    DAILY_LEDGER_SQL,
+    DAILY_POINTS_SQL,
+    MONTHLY_LEDGER_SQL,
+    MONTHLY_POINTS_SQL,
+    TOTAL_LEDGER_SQL,
+    TOTAL_POINTS_SQL,
+)
 from rewardflow.plans.common import EXPENSES, POINTS_FEED
 from rewardflow.schemas import DAILY, GRAINS, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import new_run_dir
@@ -112,18 +119,34 @@ FROM points_feed GROUP BY topic, key
 """
 
 
-def total_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running total ledger appended by a stateful stream over ``expenses``:
-    partition, offset, key, points, balance_before, balance_after."""
+def _ledger_stream(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     use_rocksdb_state(spark)
-    run = new_run_dir(spark, "total_ledger_stream")
+    run = new_run_dir(spark, f"{grain.name}_ledger_stream")
     source = read_topic_table(spark, data_dir, EXPENSES, streaming=True).repartition(_slots(spark))
-    tx = decode_transactions(source)
-    q = stream_ledger(tx, f"{run}/ledger", f"{run}/checkpoint", available_now=True)
+    q = stream_ledger(decode_transactions(source), f"{run}/ledger", f"{run}/checkpoint",
+                      grain=grain, available_now=True)
     _await([q])
     return spark.read.parquet(f"{run}/ledger")
 
 
-# With every key's records in one micro-batch, the streamed ledger equals the
-# batch ledger.
+def total_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running total ledger appended by a stateful stream over ``expenses``:
+    partition, offset, key, points, balance_before, balance_after."""
+    return _ledger_stream(spark, data_dir, TOTAL)
+
+
+def daily_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running daily ledger appended by a stateful stream over ``expenses``."""
+    return _ledger_stream(spark, data_dir, DAILY)
+
+
+def monthly_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running monthly ledger appended by a stateful stream over ``expenses``."""
+    return _ledger_stream(spark, data_dir, MONTHLY)
+
+
+# With every key's records in one micro-batch, a streamed ledger equals the batch
+# ledger of its grain.
 TOTAL_LEDGER_STREAM_SQL = TOTAL_LEDGER_SQL
+DAILY_LEDGER_STREAM_SQL = DAILY_LEDGER_SQL
+MONTHLY_LEDGER_STREAM_SQL = MONTHLY_LEDGER_SQL

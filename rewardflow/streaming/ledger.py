@@ -1,7 +1,7 @@
-"""The running total ledger as a stream: one row per record, appended as the
-``expenses`` topic streams in.
+"""Running ledgers as streams: one row per record, appended as the ``expenses``
+topic streams in, for any grain (lifetime, daily or monthly balance keys).
 
-A stateful fold per record key keeps the key's balance across micro-batches
+A stateful fold per balance key keeps the key's balance across micro-batches
 (``applyInPandasWithState``). Within a micro-batch the records of a key are
 folded in topic order, (partition, offset); across micro-batches in the order the
 stream delivers them. Each output row carries the points and the balance before
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rewardflow.operators.decode import with_points
+from rewardflow.functions.columns import balance_key, period_of
+from rewardflow.operators.decode import require_date, with_points
+from rewardflow.schemas import TOTAL, Grain, grain as as_grain
 
 LEDGER_SCHEMA = (
     "partition int, offset bigint, key string, points bigint, balance_before bigint, balance_after bigint"
@@ -56,13 +58,24 @@ def fold_balances(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     )
 
 
-def ledger_stream(transactions: DataFrame) -> DataFrame:
-    """Streaming ledger rows of decoded transactions (keyless records skipped)."""
+def ledger_stream(transactions: DataFrame, grain: Grain | str = TOTAL) -> DataFrame:
+    """Streaming ledger rows of decoded transactions for ``grain``.
+
+    Lifetime ledgers skip keyless records; period ledgers key records as
+    ``<key text>#<period>`` with ``null`` for a missing key, and fail on a record
+    without a date.
+    """
+    g = as_grain(grain)
     # Ship the fold by value, so Python workers need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = with_points(transactions).where(F.col("key").isNotNull()).select(
-        "partition", "offset", "key", "points"
-    )
+    if g.period is None:
+        rows = with_points(transactions).where(F.col("key").isNotNull()).select(
+            "partition", "offset", "key", "points"
+        )
+    else:
+        rows = with_points(require_date(transactions)).select(
+            "partition", "offset", balance_key(g, "key", period_of(g, "ts")).alias("key"), "points"
+        )
     return rows.groupBy("key").applyInPandasWithState(
         fold_balances, LEDGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -73,14 +86,16 @@ def stream_ledger(
     ledger_path: str,
     checkpoint: str,
     *,
-    query_name: str = "total_ledger_stream",
+    grain: Grain | str = TOTAL,
+    query_name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append the running total ledger of a transaction stream to ``ledger_path``."""
+    """Append the running ledger of ``grain`` of a transaction stream to ``ledger_path``."""
+    g = as_grain(grain)
     writer = (
-        ledger_stream(transactions)
-        .writeStream.queryName(query_name)
+        ledger_stream(transactions, g)
+        .writeStream.queryName(query_name or f"{g.name}_ledger_stream")
         .format("parquet")
         .outputMode("append")
         .option("path", ledger_path)
