@@ -8,16 +8,21 @@ from rewardflow.streaming.balances import (
     use_rocksdb_state,
 )
 from rewardflow.streaming.current import read_current_records, stream_current_records
+from rewardflow.streaming.intake import published_lines, quarantined_lines, read_drops, stream_intake
 from rewardflow.streaming.ledger import fold_balances, ledger_stream, stream_ledger
 
 __all__ = [
     "fold_balances",
     "ledger_stream",
     "publish_rewards",
+    "published_lines",
+    "quarantined_lines",
+    "read_drops",
     "published_balances",
     "read_current_records",
     "run_rewards",
     "stream_current_records",
+    "stream_intake",
     "stream_ledger",
     "stream_rewards",
     "use_rocksdb_state",

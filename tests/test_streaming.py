@@ -146,3 +146,25 @@ def test_current_table_stream(spark, workdir):
     assert len(got) == 3
     batch = latest_records(spark.read.parquet(source)).collect()
     assert sorted(batch) == sorted(read_current_records(spark, table).collect())
+
+
+def test_intake_stream_publishes_each_line_once(spark, workdir):
+    import datetime as dt
+
+    from rewardflow.streaming import published_lines, quarantined_lines, read_drops, stream_intake
+
+    source, out, ckpt = f"{workdir}/drops", f"{workdir}/intake", f"{workdir}/ckpt"
+    t0 = dt.datetime(2024, 9, 7, 15, 0, tzinfo=dt.timezone.utc)
+    good = '{"date":"2024-09-05 05:05:50","accountId":"A","amount":1.52}'
+    # Made-up drop rows: a file, then the same file received again a day later.
+    first = [("inbound/p1/a.jsonl", 1, good, t0), ("inbound/p1/a.jsonl", 2, "null", t0)]
+    again = [(f, n, line, t0 + dt.timedelta(days=1)) for f, n, line, _ in first]
+    for rows in (first, again):
+        spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp") \
+            .coalesce(1).write.mode("append").parquet(source)
+        q = stream_intake(read_drops(spark, source), out, ckpt, available_now=True)
+        _await_all([q])
+    pub = published_lines(spark, out).collect()
+    bad = quarantined_lines(spark, out).collect()
+    assert [(r["line_no"], r["key"], r["value"], r["received_at"].day) for r in pub] == [(1, "A", good, 7)]
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(2, "not_json")]
