@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardflow.functions.columns import day_of, key_text, lateness_seconds
+from rewardflow.functions.columns import day_of, key_text, lateness_seconds, month_of
 from rewardflow.schemas import MONTHLY
 
 # Relative standard error of the distinct-count sketch of daily_active_accounts;
@@ -203,6 +203,6 @@ def monthly_key_balances(points: DataFrame) -> DataFrame:
     key_text, month, rewards_point."""
     return (
         points.where(F.col("key").isNotNull())
-        .groupBy(F.col("key").alias("key_text"), F.substring(day_of("ts").cast("string"), 1, 7).alias(MONTHLY.period))
+        .groupBy(F.col("key").alias("key_text"), month_of("ts").alias(MONTHLY.period))
         .agg(F.sum("points").alias("rewards_point"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.operators.accrual import all_grain_sums, balances, key_by_period
+from rewardflow.operators.decode import decode_transactions, with_points
 from rewardflow.operators.ledger import ledger
 from rewardflow.operators.lookup import lookup_balances
 from rewardflow.operators.reports import (
@@ -29,8 +30,7 @@ from rewardflow.plans.common import (
 )
 from rewardflow.schemas import DAILY, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import work_dir, write_table
-from rewardflow.sources.tables import read_table
-from rewardflow.operators.decode import decode_transactions, with_points
+from rewardflow.sources.tables import read_table, spread_scan
 
 # Statement cutoff of total_points_as_of: records that reached the topic before it.
 AS_OF_CUTOFF = "2025-01-01 00:00:00"
@@ -188,7 +188,9 @@ def total_points_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF_C
 
     The cutoff is a filter on the record timestamp, pushed into the scan.
     """
-    env = expenses(spark, data_dir).where(F.col("timestamp") < F.to_timestamp(F.lit(f"{cutoff}+00:00")))
+    env = spread_scan(
+        expenses(spark, data_dir).where(F.col("timestamp") < F.to_timestamp(F.lit(f"{cutoff}+00:00")))
+    )
     totals = balances(with_points(decode_transactions(env)), TOTAL)
     return totals.select("key", "rewards_point")
 

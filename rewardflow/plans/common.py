@@ -20,8 +20,14 @@ REQUESTS = "balance_requests"
 
 
 def expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes of the ``expenses`` topic, spread over the task slots for decoding."""
-    return spread_scan(read_topic_table(spark, data_dir, EXPENSES))
+    """Envelopes of the ``expenses`` topic."""
+    return read_topic_table(spark, data_dir, EXPENSES)
+
+
+def expenses_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelopes of the ``expenses`` topic, spread over the task slots when the
+    scan has fewer splits than slots, since decoding is the costly step."""
+    return spread_scan(expenses(spark, data_dir))
 
 
 def points_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def points_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_transactions(spark: SparkSession, data_dir: str, *, dated: bool = False) -> DataFrame:
     """Decoded ``expenses`` transactions with points; ``dated`` requires a date."""
-    tx = decode_transactions(expenses(spark, data_dir))
+    tx = decode_transactions(expenses_to_decode(spark, data_dir))
     if dated:
         tx = require_date(tx)
     return with_points(tx)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardflow.operators.decode import decode_transactions
 from rewardflow.operators.feeds import encode_transactions
-from rewardflow.plans.common import ARCHIVE, EXPENSE_TEXT_SQL, expenses
+from rewardflow.plans.common import ARCHIVE, EXPENSE_TEXT_SQL, expenses_to_decode
 from rewardflow.schemas import TRANSACTION_SCHEMA
 from rewardflow.sources.feeds import read_records, write_records
 from rewardflow.sources.storage import work_dir, write_table
@@ -25,7 +25,7 @@ def land_expenses(spark: SparkSession, data_dir: str, out_path: str | None = Non
     amount. Decoding uses a fixed schema and fails on a bad record.
     """
     path = out_path or work_dir(spark, "tables", "transactions")
-    tx = decode_transactions(expenses(spark, data_dir)).select(*TRANSACTION_SCHEMA.fieldNames())
+    tx = decode_transactions(expenses_to_decode(spark, data_dir)).select(*TRANSACTION_SCHEMA.fieldNames())
     write_table(tx, path)
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rewardflow.operators.decode import decode_transactions, require_date
 from rewardflow.operators.quality import quality_report
 from rewardflow.operators.reports import (
     active_accounts_per_day,
@@ -27,10 +28,10 @@ from rewardflow.plans.common import (
     EXPENSE_TEXT_SQL,
     archive_transactions,
     expenses,
+    expenses_to_decode,
     points_feed,
     topic_transactions,
 )
-from rewardflow.operators.decode import decode_transactions, require_date
 
 # How late a record may reach the topic, in seconds, before late_expenses lists it.
 LATE_AFTER_SECONDS = 86400
@@ -57,7 +58,7 @@ WHERE rank <= {BUSIEST_KEYS}
 
 def daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payload day: accounts (distinct non-null record keys), records."""
-    tx = require_date(decode_transactions(expenses(spark, data_dir)))
+    tx = require_date(decode_transactions(expenses_to_decode(spark, data_dir)))
     return active_accounts_per_day(tx)
 
 
@@ -70,7 +71,7 @@ FROM ({DECODED_EXPENSES_SQL}) GROUP BY 1
 def daily_active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`daily_active_accounts`, with the account count estimated by a
     HyperLogLog++ sketch (1 % standard error); records stay exact."""
-    tx = require_date(decode_transactions(expenses(spark, data_dir)))
+    tx = require_date(decode_transactions(expenses_to_decode(spark, data_dir)))
     return active_accounts_per_day(tx, approximate=True)
 
 
@@ -96,7 +97,7 @@ WHERE lateness_seconds > {LATE_AFTER_SECONDS}
 def expense_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of ``expenses`` records per irregularity the decoder accepts:
     issue, records; all nine issues always listed."""
-    return quality_report(expenses(spark, data_dir))
+    return quality_report(expenses_to_decode(spark, data_dir))
 
 
 EXPENSE_QUALITY_REPORT_SQL = f"""
@@ -123,7 +124,7 @@ UNION ALL SELECT 'invalid_utf8', count(*) FILTER (WHERE bad_utf8) FROM r
 def key_account_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose record key differs from the payload accountId: partition,
     offset, key, account_id."""
-    return key_account_mismatches(decode_transactions(expenses(spark, data_dir)))
+    return key_account_mismatches(decode_transactions(expenses_to_decode(spark, data_dir)))
 
 
 KEY_ACCOUNT_MISMATCH_SQL = f"""
@@ -184,7 +185,7 @@ def archive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("archive_rows"))
     )
     topic = (
-        decode_transactions(expenses(spark, data_dir))
+        decode_transactions(expenses_to_decode(spark, data_dir))
         .where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("topic_records"))

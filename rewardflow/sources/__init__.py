@@ -3,7 +3,6 @@
 from rewardflow.sources.feeds import FolderFeed, KafkaFeed, as_feed, read_records, write_records
 from rewardflow.sources.storage import (
     checkpoint_root,
-    cut_lineage,
     new_run_dir,
     work_dir,
     write_table,
@@ -17,7 +16,6 @@ __all__ = [
     "KafkaTopic",
     "as_feed",
     "checkpoint_root",
-    "cut_lineage",
     "new_run_dir",
     "read_expenses",
     "read_records",

@@ -22,10 +22,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            # The context appends a per-application folder; keep it, it is shared storage.
-            root = jdir.get()
+        # A folder set on the context carries a per-application subfolder; it is
+        # still the shared storage the session was given.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a shared folder for job outputs and stream checkpoints"
@@ -50,13 +49,3 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
-
-def cut_lineage(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed it.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_dir(spark, "rdd-checkpoints"))
-    return df.checkpoint(eager=True)

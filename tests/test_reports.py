@@ -2,13 +2,11 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from rewardflow.operators import (
     ISSUES,
     active_accounts_per_day,
-    balance_quantiles,
     busiest_keys,
     decode_transactions,
     keys_in_many_partitions,
