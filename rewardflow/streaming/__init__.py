@@ -9,10 +9,11 @@ from rewardflow.streaming.balances import (
 )
 from rewardflow.streaming.current import read_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, quarantined_lines, read_drops, stream_intake
-from rewardflow.streaming.ledger import fold_balances, ledger_stream, stream_ledger
+from rewardflow.streaming.ledger import fold_bucket, fold_rows, ledger_stream, stream_ledger
 
 __all__ = [
-    "fold_balances",
+    "fold_bucket",
+    "fold_rows",
     "ledger_stream",
     "publish_rewards",
     "published_lines",

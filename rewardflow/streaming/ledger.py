@@ -1,15 +1,21 @@
 """Running ledgers as streams: one row per record, appended as the ``expenses``
 topic streams in, for any grain (lifetime, daily or monthly balance keys).
 
-A stateful fold per balance key keeps the key's balance across micro-batches
-(``applyInPandasWithState``). Within a micro-batch the records of a key are
-folded in topic order, (partition, offset); across micro-batches in the order the
-stream delivers them. Each output row carries the points and the balance before
-and after the record. Rows go to a Parquet file sink, whose commit log makes the
-output exactly once across restarts.
-
-The records of one key within one micro-batch are folded by one Python worker, so
-bound the micro-batch size (``max_files_per_trigger`` or
+A stateful fold keeps every balance key's balance across micro-batches
+(``applyInPandasWithState``). Balance keys are hashed into a fixed number of
+state buckets; one call folds all records of a bucket in a micro-batch with
+vectorised numpy, and the bucket's state maps its keys to their balances. One
+call per bucket instead of one per key keeps the Python overhead per micro-batch
+bounded by the bucket count, however many keys the batch touches. The bucket
+count is fixed by the checkpoint; choose it so a bucket holds a few thousand keys.
+
+Within a micro-batch the records of a key are folded in topic order, (partition,
+offset); across micro-batches in the order the stream delivers them. Each output
+row carries the points and the balance before and after the record. Rows go to a
+Parquet file sink, whose commit log makes the output exactly once across restarts.
+
+The records of one bucket within one micro-batch are folded by one Python worker,
+so bound the micro-batch size (``max_files_per_trigger`` or
 ``max_offsets_per_trigger``) to keep that group within worker memory.
 """
 
@@ -33,32 +39,59 @@ from rewardflow.schemas import TOTAL, Grain, grain as as_grain
 LEDGER_SCHEMA = (
     "partition int, offset bigint, key string, points bigint, balance_before bigint, balance_after bigint"
 )
-STATE_SCHEMA = "balance bigint"
+STATE_SCHEMA = "keys array<string>, balances array<bigint>"
+DEFAULT_STATE_BUCKETS = 1024
 
 
-def fold_balances(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one key's records of a micro-batch into its running balance."""
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["partition", "offset"], kind="stable")
-    start = int(state.get[0]) if state.exists else 0
+def fold_rows(rows: pd.DataFrame, start_balance) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Running balances of records of several keys.
+
+    ``rows`` has key, partition, offset and points; ``start_balance(key)`` gives
+    a key's balance before these records. Returns the ledger rows, the distinct
+    keys and each key's final balance.
+    """
+    rows = rows.sort_values(["key", "partition", "offset"], kind="stable")
+    keys = rows["key"].to_numpy()
     pts = rows["points"].to_numpy(dtype=np.int64)
-    after = start + np.cumsum(pts, dtype=np.int64)
-    state.update((int(after[-1]),))
-    yield pd.DataFrame(
+    n = len(pts)
+    starts = np.ones(n, dtype=bool)
+    starts[1:] = keys[1:] != keys[:-1]
+    group = np.cumsum(starts) - 1
+    first = np.flatnonzero(starts)
+    running = np.cumsum(pts)
+    within = running - (running[first] - pts[first])[group]
+    distinct = keys[first]
+    base = np.fromiter((start_balance(k) for k in distinct), dtype=np.int64, count=len(distinct))
+    after = base[group] + within
+    last = np.append(first[1:] - 1, n - 1)
+    ledger = pd.DataFrame(
         {
             "partition": rows["partition"].to_numpy(dtype=np.int32),
             "offset": rows["offset"].to_numpy(dtype=np.int64),
-            "key": rows["key"].to_numpy(),
+            "key": keys,
             "points": pts,
             "balance_before": after - pts,
             "balance_after": after,
         }
     )
+    return ledger, distinct, after[last]
+
+
+def fold_bucket(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one state bucket's records of a micro-batch into its keys' balances."""
+    frames = list(batches)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    balances = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+    ledger, keys, finals = fold_rows(rows, lambda k: balances.get(k, 0))
+    balances.update(zip(keys.tolist(), finals.tolist()))
+    state.update((list(balances.keys()), list(balances.values())))
+    yield ledger
 
 
-def ledger_stream(transactions: DataFrame, grain: Grain | str = TOTAL) -> DataFrame:
+def ledger_stream(transactions: DataFrame, grain: Grain | str = TOTAL,
+                  state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Streaming ledger rows of decoded transactions for ``grain``.
 
     Lifetime ledgers skip keyless records; period ledgers key records as
@@ -76,8 +109,11 @@ def ledger_stream(transactions: DataFrame, grain: Grain | str = TOTAL) -> DataFr
         rows = with_points(require_date(transactions)).select(
             "partition", "offset", balance_key(g, "key", period_of(g, "ts")).alias("key"), "points"
         )
-    return rows.groupBy("key").applyInPandasWithState(
-        fold_balances, LEDGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    bucket = F.pmod(F.xxhash64("key"), F.lit(state_buckets)).alias("_bucket")
+    return (
+        rows.select(bucket, "partition", "offset", "key", "points")
+        .groupBy("_bucket")
+        .applyInPandasWithState(fold_bucket, LEDGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -87,6 +123,7 @@ def stream_ledger(
     checkpoint: str,
     *,
     grain: Grain | str = TOTAL,
+    state_buckets: int = DEFAULT_STATE_BUCKETS,
     query_name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
@@ -94,7 +131,7 @@ def stream_ledger(
     """Append the running ledger of ``grain`` of a transaction stream to ``ledger_path``."""
     g = as_grain(grain)
     writer = (
-        ledger_stream(transactions, g)
+        ledger_stream(transactions, g, state_buckets)
         .writeStream.queryName(query_name or f"{g.name}_ledger_stream")
         .format("parquet")
         .outputMode("append")

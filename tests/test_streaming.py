@@ -104,12 +104,13 @@ def test_bad_record_fails_the_stream(spark, workdir):
         q.awaitTermination()
 
 
-def test_ledger_stream_chains_across_restarts(spark, workdir):
+@pytest.mark.parametrize("buckets", [1, 2, 1024])
+def test_ledger_stream_chains_across_restarts(spark, workdir, buckets):
     source, out, ckpt = f"{workdir}/source", f"{workdir}/ledger", f"{workdir}/ckpt"
     for batch in (1, 2):
         _stage(spark, source, batch)
         tx = decode_transactions(read_expenses(spark, source, streaming=True))
-        q = stream_ledger(tx, out, ckpt, available_now=True)
+        q = stream_ledger(tx, out, ckpt, state_buckets=buckets, available_now=True)
         _await_all([q])
     got = spark.read.parquet(out)
     assert got.count() == 11
@@ -168,3 +169,26 @@ def test_intake_stream_publishes_each_line_once(spark, workdir):
     bad = quarantined_lines(spark, out).collect()
     assert [(r["line_no"], r["key"], r["value"], r["received_at"].day) for r in pub] == [(1, "A", good, 7)]
     assert [(r["line_no"], r["reason"]) for r in bad] == [(2, "not_json")]
+
+
+def test_fold_rows_against_a_running_sum():
+    import random
+
+    import pandas as pd
+
+    from rewardflow.streaming import fold_rows
+
+    rnd = random.Random(3)
+    rows = pd.DataFrame(
+        [(rnd.choice("abc"), rnd.randint(0, 2), o, rnd.randint(-9, 9)) for o in range(60)],
+        columns=["key", "partition", "offset", "points"],
+    )
+    start = {"a": 100, "b": -5}
+    ledger, keys, finals = fold_rows(rows, lambda k: start.get(k, 0))
+    running = dict(start)
+    for r in rows.sort_values(["partition", "offset"]).itertuples():
+        got = ledger[(ledger.partition == r.partition) & (ledger.offset == r.offset)].iloc[0]
+        before = running.get(r.key, 0)
+        assert (got.balance_before, got.balance_after) == (before, before + r.points)
+        running[r.key] = before + r.points
+    assert dict(zip(keys.tolist(), finals.tolist())) == {k: running[k] for k in keys.tolist()}
