@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rewardflow.functions.columns import day_of, key_text, lateness_seconds, month_of
 from rewardflow.schemas import MONTHLY
 
-# Relative standard error of the distinct-count sketch of daily_active_accounts;
-# one per cent keeps nearly every estimate well within five per cent.
-DISTINCT_RSD = 0.01
+# Relative standard error of the distinct-count sketch of daily_active_accounts:
+# at 2 %, 95 % of estimates fall within 4 % and a miss of 10 % is a five-sigma
+# event, while the sketch stays at 4096 registers per group.
+DISTINCT_RSD = 0.02
 # Rank accuracy of percentile sketches: the rank error is at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10000
 

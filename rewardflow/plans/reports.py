@@ -70,7 +70,7 @@ FROM ({DECODED_EXPENSES_SQL}) GROUP BY 1
 
 def daily_active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`daily_active_accounts`, with the account count estimated by a
-    HyperLogLog++ sketch (1 % standard error); records stay exact."""
+    HyperLogLog++ sketch (2 % standard error); records stay exact."""
     tx = require_date(decode_transactions(expenses_to_decode(spark, data_dir)))
     return active_accounts_per_day(tx, approximate=True)
 

@@ -52,6 +52,11 @@ def stream_current_records(
 
 
 def read_current_records(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-record table: topic, key, value, partition, offset."""
+    """The current-record table: topic, key, value, partition, offset.
+
+    Reading scans every batch folder, so a long-running table is best read on a
+    schedule and written as a snapshot; the snapshot is a valid table for the
+    next read together with the folders added after it.
+    """
     rows = spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
     return latest(rows.drop("batch_id"), ["topic", "key"], ["partition", "offset"])

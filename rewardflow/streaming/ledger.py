@@ -128,7 +128,13 @@ def stream_ledger(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append the running ledger of ``grain`` of a transaction stream to ``ledger_path``."""
+    """Append the running ledger of ``grain`` of a transaction stream to ``ledger_path``.
+
+    Read the source with a bound on each micro-batch (``maxOffsetsPerTrigger``
+    for Kafka, ``maxFilesPerTrigger`` for files): a first run from the earliest
+    offsets would otherwise fold the whole topic in one micro-batch.
+    ``state_buckets`` is fixed by the checkpoint and cannot change on restart.
+    """
     g = as_grain(grain)
     writer = (
         ledger_stream(transactions, g, state_buckets)
