@@ -3,18 +3,20 @@
 from rewardflow.operators.accrual import (
     all_grain_sums,
     balances,
+    daily_rewards,
+    monthly_rewards,
     key_by_day,
     key_by_month,
     key_by_period,
     period_balances,
-    total_balances,
+    total_rewards,
 )
-from rewardflow.operators.decode import decode_balances, decode_transactions, require_date, with_points
+from rewardflow.operators.decode import decode_rewards, decode_transactions, require_date, with_points
 from rewardflow.operators.feeds import (
-    encode_balances,
+    encode_rewards,
     encode_transactions,
     latest,
-    latest_balances,
+    latest_rewards,
     latest_records,
     repeated_records,
 )
@@ -27,8 +29,8 @@ from rewardflow.operators.intake import (
     judged_drops,
     rejected_lines,
 )
-from rewardflow.operators.ledger import ledger, running_balance
-from rewardflow.operators.lookup import lookup_balance, lookup_balances
+from rewardflow.operators.ledger import rewards_ledger, running_balance
+from rewardflow.operators.lookup import lookup_reward, lookup_rewards
 from rewardflow.operators.quality import ISSUES, quality_report
 from rewardflow.operators.reports import (
     active_accounts_per_day,
@@ -54,12 +56,14 @@ __all__ = [
     "all_grain_sums",
     "balance_quantiles",
     "balances",
+    "daily_rewards",
+    "monthly_rewards",
     "busiest_keys",
-    "decode_balances",
+    "decode_rewards",
     "decode_transactions",
     "drop_file_summary",
     "earliest_copies",
-    "encode_balances",
+    "encode_rewards",
     "encode_transactions",
     "judge_lines",
     "judged_drops",
@@ -70,12 +74,11 @@ __all__ = [
     "keys_in_many_partitions",
     "late_records",
     "latest",
-    "latest_balances",
+    "latest_rewards",
     "latest_records",
     "lateness_by_partition",
-    "ledger",
-    "lookup_balance",
-    "lookup_balances",
+    "lookup_reward",
+    "lookup_rewards",
     "monthly_key_balances",
     "negative_balances",
     "partition_positions",
@@ -85,9 +88,10 @@ __all__ = [
     "repeated_records",
     "repeated_transaction_ids",
     "require_date",
+    "rewards_ledger",
     "running_balance",
     "top_keys_per_month",
-    "total_balances",
+    "total_rewards",
     "with_lateness",
     "with_points",
 ]

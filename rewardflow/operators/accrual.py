@@ -26,7 +26,7 @@ from rewardflow.functions.columns import balance_key, period_key_text, period_of
 from rewardflow.schemas import DAILY, MONTHLY, TOTAL, Grain, grain as as_grain
 
 
-def total_balances(points: DataFrame) -> DataFrame:
+def total_rewards(points: DataFrame) -> DataFrame:
     """Lifetime points per non-null record key: key, account_id (= key), rewards_point."""
     return (
         points.where(F.col("key").isNotNull())
@@ -63,11 +63,21 @@ def period_balances(points: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
+def daily_rewards(points: DataFrame) -> DataFrame:
+    """Points per record key and calendar day: key, account_id, date, rewards_point."""
+    return period_balances(points, DAILY)
+
+
+def monthly_rewards(points: DataFrame) -> DataFrame:
+    """Points per record key and calendar month: key, account_id, month, rewards_point."""
+    return period_balances(points, MONTHLY)
+
+
 def balances(points: DataFrame, grain: Grain | str) -> DataFrame:
     """Balances of ``grain`` ("total", "daily" or "monthly") with the grain's columns."""
     g = as_grain(grain)
     if g.period is None:
-        return total_balances(points)
+        return total_rewards(points)
     return period_balances(points, g)
 
 

@@ -77,7 +77,7 @@ def with_points(tx: DataFrame) -> DataFrame:
     return tx.withColumn("points", points("amount"))
 
 
-def decode_balances(envelope: DataFrame, grain: Grain) -> DataFrame:
+def decode_rewards(envelope: DataFrame, grain: Grain) -> DataFrame:
     """Typed balances from the feed records of ``grain``, one row per record.
 
     Reads the envelopes whose topic is the grain's feed topic. Columns:

@@ -15,7 +15,7 @@ from rewardflow.functions.wire import encode_balance, encode_transaction
 from rewardflow.schemas import Grain, grain as as_grain
 
 
-def encode_balances(balances: DataFrame, grain: Grain | str) -> DataFrame:
+def encode_rewards(balances: DataFrame, grain: Grain | str) -> DataFrame:
     """Keyed JSON records of balances: key (balance key) and value (JSON text)."""
     g = as_grain(grain)
     return balances.select("key", encode_balance(g).alias("value"))
@@ -46,8 +46,8 @@ def latest(df: DataFrame, keys: list[str], order: list[str] | Column) -> DataFra
     )
 
 
-def latest_balances(decoded: DataFrame, grain: Grain | str, order: list[str] | None = None) -> DataFrame:
-    """Current balance per key of a decoded feed (see ``decode_balances``).
+def latest_rewards(decoded: DataFrame, grain: Grain | str, order: list[str] | None = None) -> DataFrame:
+    """Current balance per key of a decoded feed (see ``decode_rewards``).
 
     The current record is the one at the greatest position, (partition, offset)
     by default; for a feed stored per micro-batch, pass ``["batch_id"]``.

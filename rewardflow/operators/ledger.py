@@ -71,7 +71,7 @@ def running_balance(
     )
 
 
-def ledger(points: DataFrame, grain: Grain | str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def rewards_ledger(points: DataFrame, grain: Grain | str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The ledger of ``grain`` over transactions with points.
 
     One row per record (repeats included): partition, offset, key (the balance

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_balances(totals: DataFrame, requests: DataFrame, id_column: str = "account_id") -> DataFrame:
+def lookup_rewards(totals: DataFrame, requests: DataFrame, id_column: str = "account_id") -> DataFrame:
     """Lifetime balances of the requested accounts.
 
     A request matches a balance only when its id equals the record key exactly
@@ -28,7 +28,7 @@ def lookup_balances(totals: DataFrame, requests: DataFrame, id_column: str = "ac
     return matched.select("key", F.col("key").alias("account_id"), "rewards_point")
 
 
-def lookup_balance(totals: DataFrame, account_ids: str | Iterable[str]) -> DataFrame:
+def lookup_reward(totals: DataFrame, account_ids: str | Iterable[str]) -> DataFrame:
     """Lifetime balances of one account id or a few; unknown ids give no row.
 
     The ids become a filter on the key, which Spark pushes into the scan of a

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rewardflow.operators.accrual import all_grain_sums, balances, key_by_period
 from rewardflow.operators.decode import decode_transactions, with_points
-from rewardflow.operators.ledger import ledger
-from rewardflow.operators.lookup import lookup_balances
+from rewardflow.operators.ledger import rewards_ledger
+from rewardflow.operators.lookup import lookup_rewards
 from rewardflow.operators.reports import (
     balance_quantiles,
     monthly_key_balances,
@@ -246,7 +246,7 @@ FROM t JOIN d ON t.key = d.k JOIN m ON t.key = m.k
 def balance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime balances of the accounts in ``balance_requests``: key,
     account_id, rewards_point; one row per matched id."""
-    return lookup_balances(total_points(spark, data_dir), read_table(spark, data_dir, REQUESTS))
+    return lookup_rewards(total_points(spark, data_dir), read_table(spark, data_dir, REQUESTS))
 
 
 BALANCE_LOOKUP_SQL = f"""
@@ -279,7 +279,7 @@ def total_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ledger_job(grain: Grain):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return ledger(topic_transactions(spark, data_dir, dated=grain.period is not None), grain)
+        return rewards_ledger(topic_transactions(spark, data_dir, dated=grain.period is not None), grain)
 
     job.__name__ = f"{grain.name}_ledger"
     job.__doc__ = (

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.operators.accrual import balances
-from rewardflow.operators.decode import decode_balances
-from rewardflow.operators.feeds import encode_balances, latest_balances, repeated_records
+from rewardflow.operators.decode import decode_rewards
+from rewardflow.operators.feeds import encode_rewards, latest_rewards, repeated_records
 from rewardflow.plans.balances import (
     DAILY_POINTS_BACKFILL_SQL,
     MONTHLY_POINTS_BACKFILL_SQL,
@@ -26,7 +26,7 @@ from rewardflow.schemas import DAILY, MONTHLY, TOTAL, Grain
 
 def encode_points(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """Balances of ``grain`` over the archive as keyed JSON feed records: key, value."""
-    return encode_balances(balances(archive_transactions(spark, data_dir), grain), grain)
+    return encode_rewards(balances(archive_transactions(spark, data_dir), grain), grain)
 
 
 def encode_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ FROM ({MONTHLY_POINTS_BACKFILL_SQL})
 
 def decode_points(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """Feed records of ``grain`` as typed balances, one row per record."""
-    return decode_balances(points_feed(spark, data_dir), grain)
+    return decode_rewards(points_feed(spark, data_dir), grain)
 
 
 def decode_total_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ DECODE_MONTHLY_POINTS_SQL = _decode_sql(MONTHLY.topic, "json_extract_string(v, '
 def latest_points(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """Current balance per key of the ``grain`` feed: the record at the greatest
     (partition, offset)."""
-    return latest_balances(decode_points(spark, data_dir, grain), grain)
+    return latest_rewards(decode_points(spark, data_dir, grain), grain)
 
 
 def latest_total_points(spark: SparkSession, data_dir: str) -> DataFrame:

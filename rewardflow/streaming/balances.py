@@ -7,7 +7,7 @@ publishes the new cumulative balance of each key the batch touched. There is no
 watermark: a record of any age updates its period, and periods never close.
 
 The transformations are the batch ones (``decode_transactions``, ``balances``,
-``encode_balances``) applied to a streaming DataFrame.
+``encode_rewards``) applied to a streaming DataFrame.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rewardflow.functions.wire import parse_balance
 from rewardflow.operators.accrual import balances
 from rewardflow.operators.decode import decode_transactions, require_date, with_points
-from rewardflow.operators.feeds import encode_balances, latest
+from rewardflow.operators.feeds import encode_rewards, latest
 from rewardflow.schemas import GRAINS, Grain, grain as as_grain
 from rewardflow.sources.feeds import Feed, FolderFeed, as_feed
 from rewardflow.sources.topics import KafkaTopic, read_expenses
@@ -72,7 +72,7 @@ def stream_rewards(
     """
     g = as_grain(grain)
     tx = require_date(transactions) if g.period else transactions
-    records = encode_balances(balances(with_points(tx), g), g)
+    records = encode_rewards(balances(with_points(tx), g), g)
     return _start(
         records,
         as_feed(sink),
@@ -93,7 +93,7 @@ def publish_rewards(balances_df: DataFrame, grain: Grain | str, sink: str | Feed
     :func:`stream_rewards` instead.
     """
     g = as_grain(grain)
-    as_feed(sink).write_batch(encode_balances(balances_df, g), batch_id)
+    as_feed(sink).write_batch(encode_rewards(balances_df, g), batch_id)
 
 
 def run_rewards(

@@ -9,9 +9,9 @@ from rewardflow.operators import (
     all_grain_sums,
     balances,
     decode_transactions,
-    ledger,
-    lookup_balance,
-    lookup_balances,
+    rewards_ledger,
+    lookup_reward,
+    lookup_rewards,
     require_date,
     with_points,
 )
@@ -56,7 +56,7 @@ def test_points_truncate_toward_zero(spark):
 
 
 def test_total_ledger_of_f1(spark):
-    rows = ledger(_points(spark), TOTAL).where(F.col("key") == "A").orderBy("offset").collect()
+    rows = rewards_ledger(_points(spark), TOTAL).where(F.col("key") == "A").orderBy("offset").collect()
     got = [(r["offset"], r["points"], r["balance_before"], r["balance_after"]) for r in rows]
     assert got == F1_LEDGER_A
 
@@ -64,7 +64,7 @@ def test_total_ledger_of_f1(spark):
 @pytest.mark.parametrize("grain, expected", [(TOTAL, F1_TOTAL), (DAILY, F1_DAILY), (MONTHLY, F1_MONTHLY)])
 def test_ledger_ends_at_balance(spark, grain, expected):
     pts = _points(spark, grain.period is not None)
-    rows = ledger(pts, grain).collect()
+    rows = rewards_ledger(pts, grain).collect()
     last = {}
     for r in sorted(rows, key=lambda r: (r["partition"], r["offset"])):
         last[r["key"]] = r["balance_after"]
@@ -79,9 +79,9 @@ def test_lookup_exact_ids_only(spark):
     requests = spark.createDataFrame(
         [("A",), ("A",), ("B",), ("D",), ("X",), (" A",), ("a",), ("",), (None,)], "account_id string"
     )
-    got = {r["key"]: r["rewards_point"] for r in lookup_balances(totals, requests).collect()}
+    got = {r["key"]: r["rewards_point"] for r in lookup_rewards(totals, requests).collect()}
     assert got == {"A": 163, "B": 0}
-    assert {r["key"] for r in lookup_balance(totals, ["A", "W"]).collect()} == {"A"}
+    assert {r["key"] for r in lookup_reward(totals, ["A", "W"]).collect()} == {"A"}
 
 
 def test_all_grain_sums_match_separate_grains(spark):

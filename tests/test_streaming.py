@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rewardflow.operators import balances, decode_transactions, latest_records, ledger, with_points
+from rewardflow.operators import balances, decode_transactions, latest_records, rewards_ledger, with_points
 from rewardflow.schemas import DAILY, MONTHLY, TOTAL
 from rewardflow.sources.feeds import FolderFeed
 from rewardflow.sources.topics import read_expenses, read_topic
@@ -114,7 +114,7 @@ def test_ledger_stream_chains_across_restarts(spark, workdir, buckets):
         _await_all([q])
     got = spark.read.parquet(out)
     assert got.count() == 11
-    want = ledger(with_points(decode_transactions(f1_envelope(spark))), TOTAL)
+    want = rewards_ledger(with_points(decode_transactions(f1_envelope(spark))), TOTAL)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     rows = sorted(got.where(F.col("key") == "A").collect(), key=lambda r: r["offset"])
     assert rows[0]["balance_before"] == 0

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rewardflow.operators import (
     balances,
-    decode_balances,
+    decode_rewards,
     decode_transactions,
-    encode_balances,
+    encode_rewards,
     encode_transactions,
     require_date,
     with_points,
@@ -125,13 +125,13 @@ def test_balance_round_trip(spark, grain):
     ]
     pts = with_points(require_date(decode_transactions(envelope(spark, rows))))
     bal = balances(pts, grain)
-    records = encode_balances(bal, grain).collect()
+    records = encode_rewards(bal, grain).collect()
     feed = spark.createDataFrame(
         [(r["key"].encode(), r["value"].encode(), grain.topic, 0, i, dt.datetime(2024, 1, 1), 0)
          for i, r in enumerate(records)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int",
     )
-    back = decode_balances(feed, grain).drop("partition", "offset")
+    back = decode_rewards(feed, grain).drop("partition", "offset")
     assert sorted(back.collect()) == sorted(bal.collect())
     if grain is DAILY:
         assert any(r["value"] == '{"accountId":"X","date":"2024-02-29","rewardsPoint":-3}' for r in records)
@@ -143,7 +143,7 @@ def test_bad_feed_value_fails(spark):
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int",
     )
     with pytest.raises(JOB_FAILED):
-        decode_balances(feed, TOTAL).collect()
+        decode_rewards(feed, TOTAL).collect()
 
 
 def test_decode_parses_each_record_once(spark):
