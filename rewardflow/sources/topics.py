@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from rewardflow.schemas import ENVELOPE_SCHEMA, EXPENSES_TOPIC
 
+# Settings of a stream-processing application rather than of a Kafka client:
+# Spark keeps its own state and offsets, so these are dropped from client options.
+APPLICATION_ONLY_SETTINGS = ("kafka.application.id", "kafka.replication.factor")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -23,9 +27,9 @@ class KafkaTopic:
     ``options`` holds consumer and producer settings with Spark's ``kafka.``
     prefix, e.g. ``{"kafka.bootstrap.servers": "host:9092",
     "kafka.security.protocol": "SASL_SSL", "kafka.sasl.mechanism": "PLAIN",
-    "kafka.sasl.jaas.config": "..."}``. Settings without the prefix, such as
-    a replication factor for internal topics, have no Spark counterpart and are
-    refused.
+    "kafka.sasl.jaas.config": "..."}``. Settings without the prefix are
+    refused; application settings (an application id, the replication factor of
+    internal topics) have no Spark counterpart and are left out.
     """
 
     topic: str
@@ -40,7 +44,7 @@ class KafkaTopic:
         bad = [k for k in self.options if not k.startswith("kafka.")]
         if bad:
             raise ValueError(f"Kafka client settings need the 'kafka.' prefix: {bad}")
-        opts = dict(self.options)
+        opts = self._client_options()
         opts["subscribe"] = self.topic
         opts["startingOffsets"] = starting_offsets
         opts.setdefault("failOnDataLoss", "true")
@@ -48,10 +52,17 @@ class KafkaTopic:
 
     def write_options(self) -> dict[str, str]:
         """Options for ``write``/``writeStream`` with ``format("kafka")``."""
-        opts = {k: v for k, v in self.options.items() if k.startswith("kafka.")}
+        opts = self._client_options()
         opts["topic"] = self.topic
         return opts
 
+    def _client_options(self) -> dict[str, str]:
+        return {
+            k: v
+            for k, v in self.options.items()
+            if k.startswith("kafka.") and k not in APPLICATION_ONLY_SETTINGS
+        }
+
 
 def _parquet_location(path: str) -> tuple[str, dict[str, str]]:
     """Directory and options for a Parquet source.

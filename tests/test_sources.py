@@ -26,6 +26,13 @@ def test_kafka_read_options_start_from_earliest():
     }
 
 
+def test_application_settings_are_left_out():
+    topic = KafkaTopic("expenses", {"kafka.bootstrap.servers": "b:9092", "kafka.replication.factor": "3",
+                                    "kafka.application.id": "rewards"})
+    assert "kafka.replication.factor" not in topic.read_options()
+    assert "kafka.application.id" not in topic.write_options()
+
+
 def test_kafka_settings_need_the_prefix():
     with pytest.raises(ValueError):
         KafkaTopic("expenses", {"replication.factor": "3"}).read_options()
