@@ -87,7 +87,7 @@ def late_expenses(spark: SparkSession, data_dir: str, threshold_seconds: int = L
 
 
 LATE_EXPENSES_SQL = f"""
-SELECT "partition", "offset", key, ts AS date, "timestamp", lateness_seconds FROM (
+SELECT "partition", "offset", key, ts AS date, timezone('UTC', "timestamp") AS "timestamp", lateness_seconds FROM (
   SELECT *, CAST(floor(epoch("timestamp")) AS BIGINT) - CAST(epoch(ts) AS BIGINT) AS lateness_seconds
   FROM ({DECODED_EXPENSES_SQL}))
 WHERE lateness_seconds > {LATE_AFTER_SECONDS}
