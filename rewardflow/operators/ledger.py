@@ -60,14 +60,18 @@ def running_balance(
         Window.unboundedPreceding, -1
     )
     seg_start = seg_totals.select(
-        *seg_cols,
+        *[F.col(c).alias(f"_s{c}") for c in seg_cols],
         F.coalesce(F.sum("_seg_total").over(before_segment), F.lit(0).cast("long")).alias("_seg_start"),
     )
+    # Null-safe equality (the columns are never null) keeps the optimizer from
+    # adding different null filters to the two sides, so both read the one
+    # exchange of the records instead of decoding them twice.
+    on = [within[c].eqNullSafe(seg_start[f"_s{c}"]) for c in seg_cols]
     return (
-        within.join(seg_start, seg_cols, "inner")
+        within.join(seg_start, on, "inner")
         .withColumn("balance_after", F.col("_seg_start") + F.col("_run"))
         .withColumn("balance_before", F.col("balance_after") - F.col(value))
-        .drop("_block", "_seg_start", "_run")
+        .drop("_block", "_seg_start", "_run", *[f"_s{c}" for c in seg_cols])
     )
 
 

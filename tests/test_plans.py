@@ -96,3 +96,11 @@ def test_lookup_reduces_requests_before_the_join(spark, data_dir):
     plan = optimized(balances.balance_lookup(spark, data_dir))
     assert "LeftSemi" in plan
     assert "Aggregate [_id" in plan
+
+
+def test_ledger_shuffles_and_parses_the_records_once(spark, data_root):
+    df = balances.daily_ledger(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
