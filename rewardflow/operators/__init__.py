@@ -36,6 +36,7 @@ from rewardflow.operators.reports import (
     active_accounts_per_day,
     balance_quantiles,
     busiest_keys,
+    closing_balances,
     key_account_mismatches,
     keys_in_many_partitions,
     late_records,
@@ -59,6 +60,7 @@ __all__ = [
     "daily_rewards",
     "monthly_rewards",
     "busiest_keys",
+    "closing_balances",
     "decode_rewards",
     "decode_transactions",
     "drop_file_summary",

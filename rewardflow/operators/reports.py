@@ -207,3 +207,19 @@ def monthly_key_balances(points: DataFrame) -> DataFrame:
         .groupBy(F.col("key").alias("key_text"), month_of("ts").alias(MONTHLY.period))
         .agg(F.sum("points").alias("rewards_point"))
     )
+
+
+def closing_balances(points: DataFrame) -> DataFrame:
+    """Lifetime balance of each non-null record key at the end of each payload
+    day with records: key, date, day_points, closing_balance.
+
+    Records are first summed per key and day, so the running window over a key
+    sees one row per active day, however many records the key has.
+    """
+    daily = (
+        points.where(F.col("key").isNotNull())
+        .groupBy("key", day_of("ts").alias("date"))
+        .agg(F.sum("points").alias("day_points"))
+    )
+    w = Window.partitionBy("key").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("closing_balance", F.sum("day_points").over(w))

@@ -16,6 +16,7 @@ from rewardflow.operators.ledger import rewards_ledger
 from rewardflow.operators.lookup import lookup_rewards
 from rewardflow.operators.reports import (
     balance_quantiles,
+    closing_balances,
     monthly_key_balances,
     negative_balances as negative,
     top_keys_per_month,
@@ -272,6 +273,20 @@ WHERE rank <= 10
 """
 
 
+def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime balance of each record key at the end of each payload day on
+    which it has records: key, date, day_points, closing_balance."""
+    return closing_balances(topic_transactions(spark, data_dir, dated=True))
+
+
+DAILY_CLOSING_BALANCES_SQL = f"""
+SELECT key, date, day_points,
+       CAST(SUM(day_points) OVER (PARTITION BY key ORDER BY date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS closing_balance
+FROM (SELECT key, CAST(ts AS DATE) AS date, CAST(SUM(points) AS BIGINT) AS day_points
+      FROM ({DECODED_EXPENSES_SQL}) WHERE key IS NOT NULL GROUP BY 1, 2)
+"""
+
+
 def total_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of lifetime balances: keys, min_points, p50, p90, p99, max_points."""
     return balance_quantiles(total_points(spark, data_dir))

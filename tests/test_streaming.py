@@ -192,3 +192,12 @@ def test_fold_rows_against_a_running_sum():
         assert (got.balance_before, got.balance_after) == (before, before + r.points)
         running[r.key] = before + r.points
     assert dict(zip(keys.tolist(), finals.tolist())) == {k: running[k] for k in keys.tolist()}
+
+
+def test_publish_rewards_once(spark, workdir):
+    from rewardflow.streaming import publish_rewards
+
+    bal = balances(with_points(decode_transactions(f1_envelope(spark))), TOTAL)
+    publish_rewards(bal, TOTAL, f"{workdir}/feed", batch_id=0)
+    publish_rewards(bal, TOTAL, f"{workdir}/feed", batch_id=0)
+    assert _batches(spark, f"{workdir}/feed") == [F1_TOTAL]
