@@ -29,10 +29,14 @@ def key_text(c: Column | str = "key") -> Column:
 def points(amount: Column | str = "amount") -> Column:
     """Points of one transaction: the amount truncated toward zero.
 
-    10.99 gives 10 and -5.75 gives -5. The cast raises on values beyond 64 bits
-    (ANSI mode) instead of wrapping.
+    10.99 gives 10 and -5.75 gives -5. An amount whose truncation does not fit
+    in 64 bits fails the query, whatever the session's ANSI setting.
     """
-    return _col(amount).cast("long")
+    a = _col(amount)
+    p = a.try_cast("long")
+    return F.when(a.isNull() | p.isNotNull(), p).otherwise(
+        F.raise_error(F.lit("amount beyond the 64-bit point range"))
+    )
 
 
 def day_of(ts: Column | str = "ts") -> Column:
