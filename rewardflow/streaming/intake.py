@@ -1,25 +1,48 @@
 """Partner drop intake as a restartable stream over new drop rows.
 
 Drop rows (file_name, line_no, line, received_at) arrive as new Parquet files in a
-folder. Each file line is judged once: the first copy to arrive is kept and later
-copies, from a file received again or a row loaded twice, are dropped by a
-de-duplication on (file_name, line_no) whose state lives in the state store and
-survives restarts. Files are processed in arrival order, so the kept copy is the
-earliest received one unless two copies of a file land in the same micro-batch;
-then one of them is kept (the copies carry the same lines, only ``received_at``
-differs). The batch job ``expense_intake`` always keeps the earliest copy. Each micro-batch writes its good lines as keyed records and its
-bad lines, with their reason, to a quarantine folder; a replayed batch replaces its
-own folders.
+folder. Each file line is judged once, on its earliest received copy: a stateful
+step per drop file (``applyInPandasWithState``) keeps the numbers of the lines it
+has already published; in each micro-batch it keeps, per new line number, the
+copy received first, and drops lines published before, so a file received again
+adds nothing. The state survives restarts with the checkpoint.
+
+Each micro-batch writes its good lines as keyed records and its bad lines, with
+their reason, to a quarantine folder; a replayed batch replaces its own folders.
+The lines of one file within one micro-batch are handled by one Python worker,
+so bound the micro-batch (``max_files_per_trigger``).
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rewardflow.operators.intake import accepted_lines, judge_lines, rejected_lines
 
 DROP_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
+PUBLISHED_STATE = "line_nos array<bigint>"
+
+
+def first_copies(file: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Lines of one drop file seen for the first time, each on its earliest copy."""
+    frames = list(batches)
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    rows = rows.sort_values(["line_no", "received_at", "line"], kind="stable")
+    rows = rows.drop_duplicates("line_no", keep="first")
+    seen = set(state.get[0]) if state.exists else set()
+    new = rows[~rows["line_no"].isin(seen)]
+    if len(new):
+        state.update((sorted(seen.union(new["line_no"].tolist())),))
+        yield new[["file_name", "line_no", "line", "received_at"]]
 
 
 def read_drops(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,9 +79,13 @@ def stream_intake(
     Good lines go to ``<out_dir>/accepted``, bad lines to
     ``<out_dir>/quarantine``, one folder per micro-batch.
     """
-    first_copies = drops.dropDuplicates(["file_name", "line_no"])
+    # Ship the per-file step by value, so Python workers need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    new_lines = drops.groupBy("file_name").applyInPandasWithState(
+        first_copies, DROP_SCHEMA, PUBLISHED_STATE, "append", GroupStateTimeout.NoTimeout
+    )
     writer = (
-        first_copies.writeStream.queryName(query_name)
+        new_lines.writeStream.queryName(query_name)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publish(out_dir))
     )

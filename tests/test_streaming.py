@@ -160,7 +160,11 @@ def test_intake_stream_publishes_each_line_once(spark, workdir):
     # Made-up drop rows: a file, then the same file received again a day later.
     first = [("inbound/p1/a.jsonl", 1, good, t0), ("inbound/p1/a.jsonl", 2, "null", t0)]
     again = [(f, n, line, t0 + dt.timedelta(days=1)) for f, n, line, _ in first]
-    for rows in (first, again):
+    # The file is received twice before the first run, then a third time.
+    third = [(f, n, line, t0 + dt.timedelta(days=2)) for f, n, line, _ in first]
+    spark.createDataFrame(again, "file_name string, line_no bigint, line string, received_at timestamp") \
+        .coalesce(1).write.mode("append").parquet(source)
+    for rows in (first, third):
         spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp") \
             .coalesce(1).write.mode("append").parquet(source)
         q = stream_intake(read_drops(spark, source), out, ckpt, available_now=True)
@@ -201,3 +205,22 @@ def test_publish_rewards_once(spark, workdir):
     publish_rewards(bal, TOTAL, f"{workdir}/feed", batch_id=0)
     publish_rewards(bal, TOTAL, f"{workdir}/feed", batch_id=0)
     assert _batches(spark, f"{workdir}/feed") == [F1_TOTAL]
+
+
+def test_intake_stream_publishes_new_lines_of_a_grown_file(spark, workdir):
+    import datetime as dt
+
+    from rewardflow.streaming import published_lines, read_drops, stream_intake
+
+    source, out, ckpt = f"{workdir}/drops", f"{workdir}/intake", f"{workdir}/ckpt"
+    t0 = dt.datetime(2024, 9, 7, 15, 0, tzinfo=dt.timezone.utc)
+    line = '{"date":"2024-09-05 05:05:50","accountId":"A","amount":%d}'
+    # Made-up drop rows: a file of two lines, then the same file with a third line.
+    first = [("inbound/p1/a.jsonl", n, line % n, t0) for n in (1, 2)]
+    grown = [("inbound/p1/a.jsonl", n, line % n, t0 + dt.timedelta(hours=1)) for n in (1, 2, 3)]
+    for rows in (first, grown):
+        spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp") \
+            .coalesce(1).write.mode("append").parquet(source)
+        _await_all([stream_intake(read_drops(spark, source), out, ckpt, available_now=True)])
+    got = sorted((r["line_no"], r["received_at"].hour) for r in published_lines(spark, out).collect())
+    assert got == [(1, 15), (2, 15), (3, 16)]
