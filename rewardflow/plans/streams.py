@@ -23,12 +23,14 @@ from rewardflow.plans.balances import (
     TOTAL_LEDGER_SQL,
     TOTAL_POINTS_SQL,
 )
-from rewardflow.plans.common import EXPENSES, POINTS_FEED
+from rewardflow.plans.common import DROPS, EXPENSES, POINTS_FEED
+from rewardflow.plans.intake import EXPENSE_INTAKE_SQL
 from rewardflow.schemas import DAILY, GRAINS, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import new_run_dir
 from rewardflow.sources.tables import read_topic_table, table_path
 from rewardflow.streaming.balances import published_balances, run_rewards, use_rocksdb_state
 from rewardflow.streaming.current import read_current_records, stream_current_records
+from rewardflow.streaming.intake import published_lines, read_drops, stream_intake
 from rewardflow.streaming.ledger import stream_ledger
 
 
@@ -150,3 +152,19 @@ def monthly_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTAL_LEDGER_STREAM_SQL = TOTAL_LEDGER_SQL
 DAILY_LEDGER_STREAM_SQL = DAILY_LEDGER_SQL
 MONTHLY_LEDGER_STREAM_SQL = MONTHLY_LEDGER_SQL
+
+
+def expense_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner drop intake run as a restartable stream over the drop rows:
+    each file line judged once on its earliest copy; returns the published good
+    lines (file_name, line_no, received_at, key, value)."""
+    use_rocksdb_state(spark)
+    run = new_run_dir(spark, "expense_intake_stream")
+    q = stream_intake(read_drops(spark, table_path(data_dir, DROPS)), f"{run}/out", f"{run}/checkpoint",
+                      available_now=True)
+    _await([q])
+    return published_lines(spark, f"{run}/out")
+
+
+# Run over the whole drop table, the stream publishes what the batch intake does.
+EXPENSE_INTAKE_STREAM_SQL = EXPENSE_INTAKE_SQL

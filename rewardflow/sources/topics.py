@@ -64,7 +64,7 @@ class KafkaTopic:
         }
 
 
-def _parquet_location(path: str) -> tuple[str, dict[str, str]]:
+def parquet_location(path: str) -> tuple[str, dict[str, str]]:
     """Directory and options for a Parquet source.
 
     A path ending in ``.parquet`` names one file; a file stream source needs a
@@ -101,7 +101,7 @@ def read_topic(
             "key", "value", "topic", "partition", "offset", "timestamp",
             F.col("timestampType").alias("timestamp_type"),
         )
-    location, opts = _parquet_location(source)
+    location, opts = parquet_location(source)
     if streaming:
         reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**opts)
         if max_files_per_trigger:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rewardflow.operators.intake import accepted_lines, judge_lines, rejected_lines
+from rewardflow.sources.topics import parquet_location
 
 DROP_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 PUBLISHED_STATE = "line_nos array<bigint>"
@@ -45,12 +46,13 @@ def first_copies(file: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         yield new[["file_name", "line_no", "line", "received_at"]]
 
 
-def read_drops(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New drop rows of ``folder`` as a streaming DataFrame."""
-    reader = spark.readStream.schema(DROP_SCHEMA)
+def read_drops(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New drop rows of a folder (or of one ``.parquet`` file) as a streaming DataFrame."""
+    location, opts = parquet_location(source)
+    reader = spark.readStream.schema(DROP_SCHEMA).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(location)
 
 
 def _publish(out_dir: str):

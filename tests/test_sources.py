@@ -6,7 +6,7 @@ import pytest
 from rewardflow.sources import KafkaTopic, checkpoint_root, read_topic, work_dir
 from rewardflow.sources.feeds import FolderFeed, KafkaFeed, as_feed
 from rewardflow.sources.tables import spread_scan, table_path
-from rewardflow.sources.topics import _parquet_location, read_expenses
+from rewardflow.sources.topics import parquet_location, read_expenses
 
 
 def test_kafka_read_options_start_from_earliest():
@@ -49,9 +49,9 @@ def test_sinks_from_paths_and_topics():
     assert FolderFeed("/x/feed/").batch_path(4) == "/x/feed/batch_id=4"
 
 
-def test_parquet_locations():
-    assert _parquet_location("/d/expenses.parquet") == ("/d", {"pathGlobFilter": "expenses.parquet"})
-    assert _parquet_location("/d/topic/") == ("/d/topic", {})
+def testparquet_locations():
+    assert parquet_location("/d/expenses.parquet") == ("/d", {"pathGlobFilter": "expenses.parquet"})
+    assert parquet_location("/d/topic/") == ("/d/topic", {})
     assert table_path("/d/", "expenses") == "/d/expenses.parquet"
 
 
