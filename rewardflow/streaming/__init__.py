@@ -7,7 +7,7 @@ from rewardflow.streaming.balances import (
     stream_rewards,
     use_rocksdb_state,
 )
-from rewardflow.streaming.current import read_current_records, stream_current_records
+from rewardflow.streaming.current import read_current_records, snapshot_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, quarantined_lines, read_drops, stream_intake
 from rewardflow.streaming.ledger import fold_bucket, fold_rows, ledger_stream, stream_ledger
 
@@ -22,6 +22,7 @@ __all__ = [
     "published_balances",
     "read_current_records",
     "run_rewards",
+    "snapshot_current_records",
     "stream_current_records",
     "stream_intake",
     "stream_ledger",

@@ -147,15 +147,17 @@ def run_rewards(
     return queries
 
 
-def published_balances(spark: SparkSession, feed: FolderFeed | str, grain: Grain | str) -> DataFrame:
+def published_balances(spark: SparkSession, feed: FolderFeed | str, grain: Grain | str,
+                       snapshot: str | None = None) -> DataFrame:
     """Current balances of a feed published to a folder, with the grain's columns.
 
     The current record of a key is the one of the latest micro-batch; a batch
-    holds at most one record per key. Values are decoded strictly.
+    holds at most one record per key. Values are decoded strictly. ``snapshot``
+    is a folder written by ``FolderFeed.snapshot``; only later batches are read.
     """
     g = as_grain(grain)
     f = FolderFeed(feed) if isinstance(feed, str) else feed
-    records = f.read(spark).select("key", "batch_id", parse_balance(F.col("value"), g).alias("_b"))
+    records = f.read(spark, snapshot).select("key", "batch_id", parse_balance(F.col("value"), g).alias("_b"))
     current = latest(records, ["key"], ["batch_id"])
     cols = [F.col("key"), F.col("_b.accountId").alias("account_id")]
     if g.period:

@@ -14,6 +14,7 @@ leave the table unchanged. Reading the table keeps the greatest position per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rewardflow.operators.feeds import latest, latest_records
@@ -51,12 +52,29 @@ def stream_current_records(
     return writer.start()
 
 
-def read_current_records(spark: SparkSession, table_path: str) -> DataFrame:
+def read_current_records(spark: SparkSession, table_path: str, snapshot: str | None = None) -> DataFrame:
     """The current-record table: topic, key, value, partition, offset.
 
-    Reading scans every batch folder, so a long-running table is best read on a
-    schedule and written as a snapshot; the snapshot is a valid table for the
-    next read together with the folders added after it.
+    Reading scans every batch folder; with ``snapshot`` (a folder written by
+    :func:`snapshot_current_records`) only the batches after it are read.
     """
     rows = spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
+    if snapshot is not None:
+        base = spark.read.schema(TABLE_SCHEMA).parquet(snapshot)
+        covered = base.agg(F.max("batch_id")).scalar()
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.coalesce(covered, F.lit(-1))))
     return latest(rows.drop("batch_id"), ["topic", "key"], ["partition", "offset"])
+
+
+def snapshot_current_records(spark: SparkSession, table_path: str, out_path: str,
+                             previous: str | None = None) -> None:
+    """Write the current record of every (topic, key) to ``out_path``, a folder of
+    its own, with the batch it came from, so later reads skip the batches it covers."""
+    rows = spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
+    if previous is not None:
+        base = spark.read.schema(TABLE_SCHEMA).parquet(previous)
+        covered = base.agg(F.max("batch_id")).scalar()
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.coalesce(covered, F.lit(-1))))
+    latest(rows, ["topic", "key"], ["partition", "offset"]).select(
+        "topic", "key", "value", "partition", "offset", "batch_id"
+    ).write.mode("overwrite").parquet(out_path)

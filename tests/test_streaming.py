@@ -224,3 +224,31 @@ def test_intake_stream_publishes_new_lines_of_a_grown_file(spark, workdir):
         _await_all([stream_intake(read_drops(spark, source), out, ckpt, available_now=True)])
     got = sorted((r["line_no"], r["received_at"].hour) for r in published_lines(spark, out).collect())
     assert got == [(1, 15), (2, 15), (3, 16)]
+
+
+def test_snapshots_stand_in_for_covered_batches(spark, workdir):
+    from rewardflow.streaming import snapshot_current_records
+
+    source, feeds, ckpt = f"{workdir}/source", f"{workdir}/feeds", f"{workdir}/ckpt"
+    _stage(spark, source, 1)
+    _await_all(run_rewards(spark, source, feeds, ckpt, grains=("daily",), available_now=True).values())
+    feed = FolderFeed(f"{feeds}/daily_points")
+    feed.snapshot(spark, f"{workdir}/snap1")
+    _stage(spark, source, 2)
+    _await_all(run_rewards(spark, source, feeds, ckpt, grains=("daily",), available_now=True).values())
+    with_snapshot = published_balances(spark, feed, DAILY, snapshot=f"{workdir}/snap1").collect()
+    assert sorted(with_snapshot) == sorted(published_balances(spark, feed, DAILY).collect())
+    feed.snapshot(spark, f"{workdir}/snap2", previous=f"{workdir}/snap1")
+    assert sorted(published_balances(spark, feed, DAILY, snapshot=f"{workdir}/snap2").collect()) == sorted(with_snapshot)
+
+    table = f"{workdir}/table"
+    envs = f1_envelope(spark).withColumn("topic", F.lit("total_points"))
+    envs.where(F.col("offset") < 6).coalesce(1).write.parquet(f"{workdir}/fsrc")
+    _await_all([stream_current_records(read_topic(spark, f"{workdir}/fsrc", streaming=True), table,
+                                       f"{workdir}/ck2", available_now=True)])
+    snapshot_current_records(spark, table, f"{workdir}/tsnap")
+    envs.where(F.col("offset") >= 6).coalesce(1).write.mode("append").parquet(f"{workdir}/fsrc")
+    _await_all([stream_current_records(read_topic(spark, f"{workdir}/fsrc", streaming=True), table,
+                                       f"{workdir}/ck2", available_now=True)])
+    full = sorted(read_current_records(spark, table).collect(), key=str)
+    assert sorted(read_current_records(spark, table, snapshot=f"{workdir}/tsnap").collect(), key=str) == full
