@@ -252,3 +252,25 @@ def test_snapshots_stand_in_for_covered_batches(spark, workdir):
                                        f"{workdir}/ck2", available_now=True)])
     full = sorted(read_current_records(spark, table).collect(), key=str)
     assert sorted(read_current_records(spark, table, snapshot=f"{workdir}/tsnap").collect(), key=str) == full
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_final_balances_do_not_depend_on_batch_boundaries(spark, workdir, seed):
+    import random
+
+    from tests.fixtures import F1, envelope_rows, f1_value
+    from rewardflow.schemas import ENVELOPE_SCHEMA
+
+    rnd = random.Random(seed)
+    rows = [(o, k, f1_value(t, d, a, amt)) for _, o, k, t, d, a, amt in F1]
+    cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+    source = f"{workdir}/source"
+    for part in (rows[:cuts[0]], rows[cuts[0]:cuts[1]], rows[cuts[1]:cuts[2]], rows[cuts[2]:]):
+        spark.createDataFrame(envelope_rows(part), ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    queries = run_rewards(spark, source, f"{workdir}/feeds", f"{workdir}/ckpt", available_now=True,
+                          max_files_per_trigger=1)
+    _await_all(queries.values())
+    assert len(_batches(spark, f"{workdir}/feeds/total_points")) >= 2
+    for grain, expected in [(TOTAL, F1_TOTAL), (DAILY, F1_DAILY), (MONTHLY, F1_MONTHLY)]:
+        got = published_balances(spark, f"{workdir}/feeds/{grain.topic}", grain).collect()
+        assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in got} == expected
