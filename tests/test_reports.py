@@ -133,3 +133,19 @@ def test_monthly_key_balances_skip_keyless(spark):
     assert [(r["key_text"], r["month"], r["rewards_point"]) for r in monthly_key_balances(pts).collect()] == [
         ("A", "2024-01", 7)
     ]
+
+
+def test_lateness_quantiles_within_stated_error(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    late = report_jobs.late_expenses(spark, data_dir, threshold_seconds=-(10**12)).collect()
+    per_partition = {}
+    for r in late:
+        per_partition.setdefault(r["partition"], []).append(r["lateness_seconds"])
+    for r in report_jobs.lateness_quantiles(spark, data_dir).collect():
+        values = sorted(per_partition[r["partition"]])
+        n = len(values)
+        assert r["records"] == n and r["max_lateness"] == values[-1]
+        for name, p in [("p50", 0.5), ("p99", 0.99)]:
+            lo = sum(1 for v in values if v < r[name])
+            hi = sum(1 for v in values if v <= r[name])
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
