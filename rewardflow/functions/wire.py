@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rewardflow.schemas import (
-    CORRUPT_FIELD,
     DATE_FORMAT,
+    JSON_LENIENT_READ_OPTIONS,
     JSON_READ_OPTIONS,
     JSON_WRITE_OPTIONS,
     MONTH_FORMAT,
@@ -37,26 +37,23 @@ def parse_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def parse_transaction(text: Column) -> Column:
+def parse_transaction(text: Column, strict: bool = True) -> Column:
     """Parse a transaction payload into a struct of the wire fields.
 
-    The struct carries ``_corrupt_record`` with the raw text when the record is
-    not a JSON object or a field does not convert (a malformed date, say).
-    Amounts may be JSON numbers or numeric strings; account ids may be strings or
-    numbers, which are kept as their text.
+    Strict parsing fails the query on a value that is not a JSON object or whose
+    fields do not convert (a malformed date, an amount that is not a number); an
+    empty or null value gives a null struct. Lenient parsing leaves fields that
+    do not convert null instead. Amounts may be JSON numbers or numeric strings;
+    account ids may be strings or numbers, which are kept as their text.
     """
-    return F.from_json(text, TRANSACTION_JSON_SCHEMA, JSON_READ_OPTIONS)
+    options = JSON_READ_OPTIONS if strict else JSON_LENIENT_READ_OPTIONS
+    return F.from_json(text, TRANSACTION_JSON_SCHEMA, options)
 
 
 def transaction_is_valid(parsed: Column) -> Column:
-    """True when a parsed payload is an object whose fields all converted and
-    which carries an amount and an account id."""
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-        & parsed["amount"].isNotNull()
-        & parsed["accountId"].isNotNull()
-    )
+    """True when a parsed payload is present and carries an amount and an
+    account id."""
+    return parsed.isNotNull() & parsed["amount"].isNotNull() & parsed["accountId"].isNotNull()
 
 
 def or_fail(value: Column, ok: Column, message: Column | str) -> Column:

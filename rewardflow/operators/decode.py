@@ -1,10 +1,11 @@
 """Decoding of topic envelopes into typed transactions and balances.
 
 The decoders fail the query on a record they cannot read, as a stream processor
-without an error handler stops on it: a value that is not a JSON object, a field
-that does not convert (a malformed date, an amount that is not a number), or a
-missing amount or account id. The checks sit inside the decoded columns, so they
-run wherever those columns are used and the JSON is parsed once per record.
+without an error handler stops on it: a value that is not a JSON object or a
+field that does not convert (a malformed date, an amount that is not a number)
+fails the strict parse itself; a null or empty value, or a missing amount or
+account id, fails the checks that sit inside the decoded columns, so they run
+wherever those columns are used. The JSON is parsed once per record.
 """
 
 from __future__ import annotations

@@ -59,7 +59,6 @@ TRANSACTION_JSON_SCHEMA = StructType(
         StructField("date", TimestampNTZType()),
         StructField("accountId", StringType()),
         StructField("amount", AMOUNT_TYPE),
-        StructField(CORRUPT_FIELD, StringType()),
     ]
 )
 
@@ -76,14 +75,17 @@ TRANSACTION_SCHEMA = StructType(
     ]
 )
 
+# Parser settings of transaction payloads. Strict parsing fails the query on a
+# record that is not a JSON object or whose fields do not convert; lenient
+# parsing leaves such fields null, for validators that report instead of failing.
 JSON_READ_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "mode": "FAILFAST",
     "timestampNTZFormat": DATETIME_FORMAT,
     "dateFormat": DATE_FORMAT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+JSON_LENIENT_READ_OPTIONS = {**JSON_READ_OPTIONS, "mode": "PERMISSIVE"}
 
 JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": DATETIME_FORMAT,
