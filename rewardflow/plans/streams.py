@@ -37,7 +37,10 @@ from rewardflow.streaming.ledger import stream_ledger
 def _slots(spark: SparkSession) -> int:
     """Task slots of the session: a stored topic is one large file, so its
     micro-batch is spread over all slots before decoding."""
-    return spark.sparkContext.defaultParallelism
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _await(queries) -> None:

@@ -24,7 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         # A folder set on the context carries a per-application subfolder; it is
         # still the shared storage the session was given.
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a shared folder for job outputs and stream checkpoints"

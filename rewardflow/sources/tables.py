@@ -33,7 +33,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     A large table already yields far more splits than slots and is returned as is,
     without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
