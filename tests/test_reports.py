@@ -51,6 +51,7 @@ def test_top_keys_per_month_ties(spark):
 
 
 def test_quality_report_counts(spark):
+    # Made-up records, one with a deliberately invalid UTF-8 byte in an unknown field.
     rows = [
         (0, 0, None, '{"transactionId":"t1","date":"2024-01-01 10:00:00","accountId":"A","amount":1}'),
         (0, 1, "A ", '{"transactionId":"t1","date":"2024-01-01 10:00:00","accountId":"A","amount":"0.5"}'),

@@ -94,6 +94,7 @@ def test_rewriting_a_batch_leaves_one_copy(spark, workdir):
 
 def test_bad_record_fails_the_stream(spark, workdir):
     source = f"{workdir}/source"
+    # A made-up record whose value is deliberately not JSON.
     bad = spark.createDataFrame(
         [(b"A", b"not json", "expenses", 0, 0, None, 0)], f1_envelope(spark).schema
     )

@@ -88,6 +88,7 @@ def test_keyless_bad_record_does_not_stop_totals(spark):
 
 
 def test_invalid_utf8_is_replaced(spark):
+    # Deliberately corrupted bytes inside an unknown field.
     raw = b'{"date":"2024-01-31 09:00:00","accountId":"A","amount":2,"terminal":"T\xff\xfe1"}'
     assert _decode_one(spark, raw)["points"] == 2
 
