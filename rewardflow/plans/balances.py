@@ -292,21 +292,25 @@ def total_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_quantiles(total_points(spark, data_dir))
 
 
-def _ledger_job(grain: Grain):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return rewards_ledger(topic_transactions(spark, data_dir, dated=grain.period is not None), grain)
-
-    job.__name__ = f"{grain.name}_ledger"
-    job.__doc__ = (
-        f"Running {grain.name} balance per ``expenses`` record in topic order within each "
-        "balance key: partition, offset, key, points, balance_before, balance_after."
-    )
-    return job
+def topic_ledger(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
+    """Running balance of ``grain`` per ``expenses`` record, in topic order within
+    each balance key: partition, offset, key, points, balance_before, balance_after."""
+    return rewards_ledger(topic_transactions(spark, data_dir, dated=grain.period is not None), grain)
+
+
+def total_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lifetime balance per record (keyless records skipped)."""
+    return topic_ledger(spark, data_dir, TOTAL)
+
+
+def daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance per record within its account-day."""
+    return topic_ledger(spark, data_dir, DAILY)
 
 
-total_ledger = _ledger_job(TOTAL)
-daily_ledger = _ledger_job(DAILY)
-monthly_ledger = _ledger_job(MONTHLY)
+def monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance per record within its account-month."""
+    return topic_ledger(spark, data_dir, MONTHLY)
 
 
 def _ledger_sql(key_expr: str, where: str) -> str:
