@@ -62,6 +62,7 @@ def fold_rows(rows: pd.DataFrame, start_balance) -> tuple[pd.DataFrame, np.ndarr
     within = running - (running[first] - pts[first])[group]
     distinct = keys[first]
     base = np.fromiter((start_balance(k) for k in distinct), dtype=np.int64, count=len(distinct))
+    _check_range(base, group, pts)
     after = base[group] + within
     last = np.append(first[1:] - 1, n - 1)
     ledger = pd.DataFrame(
@@ -77,6 +78,22 @@ def fold_rows(rows: pd.DataFrame, start_balance) -> tuple[pd.DataFrame, np.ndarr
     return ledger, distinct, after[last]
 
 
+def _check_range(base: np.ndarray, group: np.ndarray, pts: np.ndarray) -> None:
+    """Fail, as the batch ledgers do, when a running balance leaves 64 bits.
+
+    The bound |start| + sum(|points|) is cheap; only when it comes near 2^63 are
+    the running balances recomputed exactly with Python integers.
+    """
+    bound = float(np.abs(base.astype(np.float64)).max(initial=0.0)) + float(np.abs(pts.astype(np.float64)).sum())
+    if bound < 2.0**62:
+        return
+    balances = [int(b) for b in base.tolist()]
+    for g, p in zip(group.tolist(), pts.tolist()):
+        balances[g] += p
+        if not -(2**63) <= balances[g] < 2**63:
+            raise OverflowError("balance beyond the 64-bit point range")
+
+
 def fold_bucket(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one state bucket's records of a micro-batch into its keys' balances."""
     frames = list(batches)

@@ -275,3 +275,18 @@ def test_final_balances_do_not_depend_on_batch_boundaries(spark, workdir, seed):
     for grain, expected in [(TOTAL, F1_TOTAL), (DAILY, F1_DAILY), (MONTHLY, F1_MONTHLY)]:
         got = published_balances(spark, f"{workdir}/feeds/{grain.topic}", grain).collect()
         assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in got} == expected
+
+
+def test_fold_rows_refuses_balances_beyond_64_bits():
+    import pandas as pd
+
+    from rewardflow.streaming import fold_rows
+
+    big = 2**62
+    rows = pd.DataFrame([("a", 0, 0, big), ("a", 0, 1, big)], columns=["key", "partition", "offset", "points"])
+    with pytest.raises(OverflowError):
+        fold_rows(rows, lambda k: 0)
+    swing = pd.DataFrame([("a", 0, 0, big), ("a", 0, 1, -big), ("a", 0, 2, big)],
+                         columns=["key", "partition", "offset", "points"])
+    ledger, _, finals = fold_rows(swing, lambda k: 0)
+    assert finals.tolist() == [big]
