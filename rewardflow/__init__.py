@@ -13,7 +13,8 @@ Layout:
 * ``rewardflow.operators``  DataFrame operators: decoding, balances, ledgers, feeds,
                             lookups, intake validation and reports
 * ``rewardflow.streaming``  streaming queries built from the same operators
-* ``rewardflow.plans``      the named jobs, each a function of (spark, data_dir)
+* ``rewardflow.plans``      the named jobs, each a function of (spark, data_dir);
+                            ``python -m rewardflow JOB DATA_DIR OUT`` runs one
 """
 
 __version__ = "0.1.0"
