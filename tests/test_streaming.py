@@ -290,3 +290,35 @@ def test_fold_rows_refuses_balances_beyond_64_bits():
                          columns=["key", "partition", "offset", "points"])
     ledger, _, finals = fold_rows(swing, lambda k: 0)
     assert finals.tolist() == [big]
+
+
+def test_a_failed_micro_batch_is_replayed_once(spark, workdir):
+    import os
+
+    from rewardflow.sources.feeds import FolderFeed as Folder
+
+    marker = f"{workdir}/failed-once"
+
+    class FailsOnce(Folder):
+        """A folder feed whose first write fails after writing its batch."""
+
+        def write_batch(self, records, batch_id):
+            super().write_batch(records, batch_id)
+            if not os.path.exists(marker):
+                open(marker, "w").close()
+                raise RuntimeError("made-up failure after the write")
+
+    source, feed_path, ckpt = f"{workdir}/source", f"{workdir}/feed", f"{workdir}/ckpt"
+    _stage(spark, source, 1)
+    _stage(spark, source, 2)
+    sink = FailsOnce(feed_path)
+    q = run_rewards(spark, source, {"total": sink}, ckpt, grains=("total",), available_now=True,
+                    max_files_per_trigger=1)["total"]
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    # The restarted query replays the failed batch into the same folder, then goes on.
+    _await_all(run_rewards(spark, source, {"total": sink}, ckpt, grains=("total",), available_now=True,
+                           max_files_per_trigger=1).values())
+    assert _batches(spark, feed_path) == F1_TOTAL_BATCHES
+    current = published_balances(spark, feed_path, TOTAL).collect()
+    assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in current} == F1_TOTAL
