@@ -73,3 +73,14 @@ def test_spread_scan_only_when_short_of_splits(spark):
 def test_outputs_go_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     assert work_dir(spark, "tables", "x") == f"{root}/rewardflow/tables/x"
+
+
+def test_kafka_reader_reaches_the_connector(spark):
+    # Made-up broker address; the reader is only built, never run.
+    topic = KafkaTopic("expenses", {"kafka.bootstrap.servers": "broker.invalid:9092"})
+    try:
+        env = read_topic(spark, topic)
+    except Exception as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        assert env.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
