@@ -11,7 +11,13 @@ from rewardflow.operators.accrual import (
     period_balances,
     total_rewards,
 )
-from rewardflow.operators.decode import decode_rewards, decode_transactions, require_date, with_points
+from rewardflow.operators.decode import (
+    decode_rewards,
+    decode_transactions,
+    require_date,
+    transaction_points,
+    with_points,
+)
 from rewardflow.operators.feeds import (
     encode_rewards,
     encode_transactions,
@@ -94,6 +100,7 @@ __all__ = [
     "running_balance",
     "top_keys_per_month",
     "total_rewards",
+    "transaction_points",
     "with_lateness",
     "with_points",
 ]

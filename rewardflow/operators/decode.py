@@ -78,6 +78,11 @@ def with_points(tx: DataFrame) -> DataFrame:
     return tx.withColumn("points", points("amount"))
 
 
+def transaction_points(tx: DataFrame) -> DataFrame:
+    """Points earned by each decoded transaction: partition, offset, key, points."""
+    return with_points(tx).select("partition", "offset", "key", "points")
+
+
 def decode_rewards(envelope: DataFrame, grain: Grain) -> DataFrame:
     """Typed balances from the feed records of ``grain``, one row per record.
 

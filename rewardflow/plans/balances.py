@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.operators.accrual import all_grain_sums, balances, key_by_period
-from rewardflow.operators.decode import decode_transactions, with_points
+from rewardflow.operators.decode import decode_transactions, transaction_points as points_of, with_points
 from rewardflow.operators.ledger import rewards_ledger
 from rewardflow.operators.lookup import lookup_rewards
 from rewardflow.operators.reports import (
@@ -27,6 +27,7 @@ from rewardflow.plans.common import (
     REQUESTS,
     archive_transactions,
     expenses,
+    expenses_to_decode,
     topic_transactions,
 )
 from rewardflow.schemas import DAILY, MONTHLY, TOTAL, Grain
@@ -39,7 +40,7 @@ AS_OF_CUTOFF = "2025-01-01 00:00:00"
 
 def transaction_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of each ``expenses`` record: partition, offset, key, points."""
-    return topic_transactions(spark, data_dir).select("partition", "offset", "key", "points")
+    return points_of(decode_transactions(expenses_to_decode(spark, data_dir)))
 
 
 TRANSACTION_POINTS_SQL = f"""
