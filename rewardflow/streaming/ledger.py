@@ -54,6 +54,11 @@ def fold_rows(rows: pd.DataFrame, start_balance) -> tuple[pd.DataFrame, np.ndarr
     keys = rows["key"].to_numpy()
     pts = rows["points"].to_numpy(dtype=np.int64)
     n = len(pts)
+    if n == 0:
+        empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in
+                              [("partition", "int32"), ("offset", "int64"), ("key", "object"), ("points", "int64"),
+                               ("balance_before", "int64"), ("balance_after", "int64")]})
+        return empty, keys, pts
     starts = np.ones(n, dtype=bool)
     starts[1:] = keys[1:] != keys[:-1]
     group = np.cumsum(starts) - 1
