@@ -62,4 +62,5 @@ JOBS = {
     "daily_ledger_stream": streams.daily_ledger_stream,
     "monthly_ledger_stream": streams.monthly_ledger_stream,
     "expense_intake_stream": streams.expense_intake_stream,
+    "balance_answers_stream": streams.balance_answers_stream,
 }

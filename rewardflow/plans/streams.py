@@ -23,7 +23,8 @@ from rewardflow.plans.balances import (
     TOTAL_LEDGER_SQL,
     TOTAL_POINTS_SQL,
 )
-from rewardflow.plans.common import DROPS, EXPENSES, POINTS_FEED
+from rewardflow.plans.common import DROPS, EXPENSES, POINTS_FEED, REQUESTS
+from rewardflow.plans.feeds import LATEST_TOTAL_POINTS_SQL, latest_total_points
 from rewardflow.plans.intake import EXPENSE_INTAKE_SQL
 from rewardflow.schemas import DAILY, GRAINS, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import new_run_dir
@@ -31,6 +32,7 @@ from rewardflow.sources.tables import read_topic_table, table_path
 from rewardflow.streaming.balances import published_balances, run_rewards, use_rocksdb_state
 from rewardflow.streaming.current import read_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, read_drops, stream_intake
+from rewardflow.streaming.lookup import read_answers, read_requests, stream_answers
 from rewardflow.streaming.ledger import stream_ledger
 
 
@@ -171,3 +173,21 @@ def expense_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Run over the whole drop table, the stream publishes what the batch intake does.
 EXPENSE_INTAKE_STREAM_SQL = EXPENSE_INTAKE_SQL
+
+
+def balance_answers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance requests answered as they stream in, from the current balances of
+    the published ``total_points`` feed: request_id, account_id, requested_at,
+    rewards_point (null for an id that matches no key exactly)."""
+    run = new_run_dir(spark, "balance_answers_stream")
+    q = stream_answers(read_requests(spark, table_path(data_dir, REQUESTS)),
+                       lambda: latest_total_points(spark, data_dir),
+                       f"{run}/answers", f"{run}/checkpoint", available_now=True)
+    _await([q])
+    return read_answers(spark, f"{run}/answers")
+
+
+BALANCE_ANSWERS_STREAM_SQL = f"""
+SELECT r.request_id, r.account_id, timezone('UTC', r.requested_at) AS requested_at, t.rewards_point
+FROM balance_requests r LEFT JOIN ({LATEST_TOTAL_POINTS_SQL}) t ON r.account_id = t.key
+"""

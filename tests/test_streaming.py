@@ -322,3 +322,30 @@ def test_a_failed_micro_batch_is_replayed_once(spark, workdir):
     assert _batches(spark, feed_path) == F1_TOTAL_BATCHES
     current = published_balances(spark, feed_path, TOTAL).collect()
     assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in current} == F1_TOTAL
+
+
+def test_answers_follow_the_published_balances(spark, workdir):
+    import datetime as dt
+
+    from rewardflow.streaming import read_answers, read_requests, stream_answers
+
+    feeds, ckpt, requests = f"{workdir}/feeds", f"{workdir}/ckpt", f"{workdir}/requests"
+    source = f"{workdir}/source"
+    t0 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    schema = "request_id bigint, account_id string, requested_at timestamp"
+    _stage(spark, source, 1)
+    _await_all(run_rewards(spark, source, feeds, ckpt, grains=("total",), available_now=True).values())
+    def balances_now():
+        return published_balances(spark, f"{feeds}/total_points", TOTAL)
+
+    # Made-up requests: exact, padded, lower-case, unknown, empty and null ids.
+    first = [(1, "A", t0), (2, " A", t0), (3, "a", t0), (4, "X", t0), (5, "", t0), (6, None, t0)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(requests)
+    out, qck = f"{workdir}/answers", f"{workdir}/qck"
+    _await_all([stream_answers(read_requests(spark, requests), balances_now, out, qck, available_now=True)])
+    _stage(spark, source, 2)
+    _await_all(run_rewards(spark, source, feeds, ckpt, grains=("total",), available_now=True).values())
+    spark.createDataFrame([(7, "A", t0)], schema).coalesce(1).write.mode("append").parquet(requests)
+    _await_all([stream_answers(read_requests(spark, requests), balances_now, out, qck, available_now=True)])
+    got = {r["request_id"]: r["rewards_point"] for r in read_answers(spark, out).collect()}
+    assert got == {1: 115, 2: None, 3: None, 4: None, 5: None, 6: None, 7: 163}
