@@ -21,6 +21,7 @@ BATCH_JOBS = [
     balances.total_points_backfill, balances.lifetime_total_points, balances.total_points_as_of,
     balances.grain_reconciliation, balances.balance_lookup, balances.monthly_top_accounts,
     balances.total_points_quantiles, balances.total_ledger, balances.daily_ledger,
+    balances.key_by_day, balances.daily_closing_balances, feeds.decode_monthly_points,
     reports.busiest_keys, reports.daily_active_accounts, reports.expense_quality_report,
     reports.key_account_mismatch, reports.duplicate_transactions, reports.archive_overlap,
     reports.late_expenses, reports.lateness_quantiles, feeds.latest_total_points,
