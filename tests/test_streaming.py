@@ -349,3 +349,17 @@ def test_answers_follow_the_published_balances(spark, workdir):
     _await_all([stream_answers(read_requests(spark, requests), balances_now, out, qck, available_now=True)])
     got = {r["request_id"]: r["rewards_point"] for r in read_answers(spark, out).collect()}
     assert got == {1: 115, 2: None, 3: None, 4: None, 5: None, 6: None, 7: 163}
+
+
+def test_stream_balances_ignore_the_session_time_zone(spark, workdir):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        source = f"{workdir}/source"
+        f1_envelope(spark).coalesce(1).write.parquet(source)
+        _await_all(run_rewards(spark, source, f"{workdir}/feeds", f"{workdir}/ckpt", available_now=True).values())
+        for grain, expected in [(TOTAL, F1_TOTAL), (DAILY, F1_DAILY), (MONTHLY, F1_MONTHLY)]:
+            got = published_balances(spark, f"{workdir}/feeds/{grain.topic}", grain).collect()
+            assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in got} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
