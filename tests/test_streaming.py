@@ -363,3 +363,27 @@ def test_stream_balances_ignore_the_session_time_zone(spark, workdir):
             assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in got} == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_ledger_stream_chains_whatever_the_batches(spark, workdir, seed):
+    import random
+
+    from rewardflow.schemas import ENVELOPE_SCHEMA
+    from tests.fixtures import F1, envelope_rows, f1_value
+
+    rnd = random.Random(seed)
+    rows = [(o, k, f1_value(t, d, a, amt)) for _, o, k, t, d, a, amt in F1]
+    cuts = sorted(rnd.sample(range(1, len(rows)), 2))
+    source, out = f"{workdir}/source", f"{workdir}/ledger"
+    for part in (rows[:cuts[0]], rows[cuts[0]:cuts[1]], rows[cuts[1]:]):
+        spark.createDataFrame(envelope_rows(part), ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    tx = decode_transactions(read_expenses(spark, source, streaming=True, max_files_per_trigger=1))
+    _await_all([stream_ledger(tx, out, f"{workdir}/ckpt", state_buckets=2, available_now=True)])
+    got = spark.read.parquet(out).collect()
+    want = rewards_ledger(with_points(decode_transactions(f1_envelope(spark))), TOTAL)
+    assert sorted(got) == sorted(want.select(*spark.read.parquet(out).columns).collect())
+    for key, total in F1_TOTAL.items():
+        chain = sorted((r for r in got if r["key"] == key), key=lambda r: r["offset"])
+        assert chain[0]["balance_before"] == 0 and chain[-1]["balance_after"] == total[1]
+        assert all(b["balance_before"] == a["balance_after"] for a, b in zip(chain, chain[1:]))
