@@ -150,3 +150,28 @@ def test_lateness_quantiles_within_stated_error(spark, data_root):
             lo = sum(1 for v in values if v < r[name])
             hi = sum(1 for v in values if v <= r[name])
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_cutoff_and_lateness_boundaries(spark, workdir):
+    import datetime as dt
+
+    from rewardflow.plans import balances as jobs
+    from rewardflow.plans import reports as report_jobs_
+    from rewardflow.schemas import ENVELOPE_SCHEMA
+
+    cutoff = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    one_day = dt.timedelta(days=1)
+    # Made-up records at and around the statement cutoff and the lateness threshold.
+    rows = [
+        (b"A", b'{"date":"2024-12-30 00:00:00","accountId":"A","amount":5}', "expenses", 0, 0,
+         cutoff - dt.timedelta(seconds=1), 0),
+        (b"A", b'{"date":"2024-12-31 00:00:00","accountId":"A","amount":7}', "expenses", 0, 1, cutoff, 0),
+        (b"B", b'{"date":"2024-12-31 00:00:00","accountId":"B","amount":1}', "expenses", 0, 2,
+         cutoff + one_day, 0),
+    ]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{workdir}/expenses.parquet")
+    as_of = {r["key"]: r["rewards_point"] for r in jobs.total_points_as_of(spark, workdir).collect()}
+    assert as_of == {"A": 5}
+    late = {r["offset"]: r["lateness_seconds"] for r in report_jobs_.late_expenses(spark, workdir).collect()}
+    # Offset 1 is exactly one day late and not listed; offset 2 is two days late.
+    assert late == {0: 172799, 2: 172800}
