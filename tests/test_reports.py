@@ -175,3 +175,9 @@ def test_cutoff_and_lateness_boundaries(spark, workdir):
     late = {r["offset"]: r["lateness_seconds"] for r in report_jobs_.late_expenses(spark, workdir).collect()}
     # Offset 1 is exactly one day late and not listed; offset 2 is two days late.
     assert late == {0: 172799, 2: 172800}
+
+
+def test_busiest_keys_with_fewer_keys_than_k(spark):
+    rows = [(0, i, key, V % (1, "x", 1)) for i, key in enumerate(["b", "a", "b", None])]
+    got = [(r["rank"], r["key"], r["records"]) for r in busiest_keys(envelope(spark, rows), 20).collect()]
+    assert got == [(1, "b", 2), (2, "a", 1)]
