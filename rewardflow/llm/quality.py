@@ -100,7 +100,7 @@ EXPECTED = {1: (0.9, 0.55), 0: (0.09, 0.2), -1: (0.01, 0.25)}
 EXPECTED_WEIGHT = 0.5
 
 
-def learn(patterns: DataFrame, rounds: int = 10) -> list[dict[int, float]]:
+def learn(patterns: DataFrame, rounds: int = 8) -> list[dict[int, float]]:
     """How much each vote of each rule tells: the logarithm of how many times more often
     good documents get it than bad ones. The last entry holds the odds before any vote.
 
@@ -125,7 +125,7 @@ def learn(patterns: DataFrame, rounds: int = 10) -> list[dict[int, float]]:
 
         weights = [{v: math.log(share(rule, v, 0) / share(rule, v, 1)) for v in EXPECTED} for rule in range(len(RULES))]
         weights.append({0: math.log((sizes[0] + 1) / (sizes[1] + 1))})
-        if before and max(abs(x[v] - y[v]) for x, y in zip(before, weights) for v in x) < 0.01:
+        if before and max(abs(x[v] - y[v]) for x, y in zip(before, weights) for v in x) < 0.05:
             break
         chance = probability(weights)
     return weights
