@@ -11,12 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rewardflow.schemas import (
-    DATE_FORMAT,
-    JSON_LENIENT_READ_OPTIONS,
-    JSON_READ_OPTIONS,
     JSON_WRITE_OPTIONS,
     MONTH_FORMAT,
-    TRANSACTION_JSON_SCHEMA,
     Grain,
 )
 
@@ -37,23 +33,73 @@ def parse_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def parse_transaction(text: Column, strict: bool = True) -> Column:
-    """Parse a transaction payload into a struct of the wire fields.
+def _one_object(text: Column, fields: str) -> Column:
+    """The JSON objects in ``text`` as an array; null if the text is malformed.
 
-    Strict parsing fails the query on a value that is not a JSON object or whose
-    fields do not convert (a malformed date, an amount that is not a number); an
-    empty or null value gives a null struct. Lenient parsing leaves fields that
-    do not convert null instead. Amounts may be JSON numbers or numeric strings;
-    account ids may be strings or numbers, which are kept as their text.
+    Parsing the text as the inside of an array shows what stands behind the first
+    object, which a plain parse would ignore: a good record gives one element.
     """
-    options = JSON_READ_OPTIONS if strict else JSON_LENIENT_READ_OPTIONS
-    return F.from_json(text, TRANSACTION_JSON_SCHEMA, options)
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", options)
 
 
-def transaction_is_valid(parsed: Column) -> Column:
-    """True when a parsed payload is present and carries an amount and an
-    account id."""
-    return parsed.isNotNull() & parsed["amount"].isNotNull() & parsed["accountId"].isNotNull()
+def _given(value: Column) -> Column:
+    return value.isNotNull() & ~F.coalesce(F.is_variant_null(value), F.lit(True))
+
+
+def _plain_text(value: Column) -> Column:
+    """The text of a JSON string or number; null for other kinds of value."""
+    nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|BOOLEAN|VOID)")
+    return F.when(~nested, F.variant_get(value, "$", "string"))
+
+
+def exact_amount(text: Column) -> Column:
+    """A number's text as ``decimal(38,18)``, with later decimals cut off, not rounded, so
+    that its whole part stays exact. Null for other text and for numbers out of range."""
+    number = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$")
+    return F.when(number, F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")).try_cast("decimal(38,18)")
+
+
+def wall_clock(text: Column) -> Column:
+    """A time written exactly as ``yyyy-MM-dd HH:mm:ss``; null for other text and for days
+    that don't exist."""
+    shaped = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    return F.when(shaped, text).try_cast("timestamp_ntz")
+
+
+def parse_transaction(text: Column) -> Column:
+    """The transactions in a payload: an array with one struct for a good record.
+
+    Its fields are ``transactionId``, ``date``, ``accountId`` and ``amount``, null where
+    the payload's value doesn't convert, and ``has_date``, ``has_account`` and
+    ``has_amount``, which tell whether the payload gives one. Amounts may be numbers or
+    numeric strings; account ids may be strings or numbers, which are kept as their text.
+    """
+    objects = _one_object(text, "transactionId:string,date:variant,accountId:variant,amount:variant")
+    return F.transform(
+        objects,
+        lambda tx: F.when(tx.isNotNull(), F.struct(
+            tx["transactionId"].alias("transactionId"),
+            wall_clock(_plain_text(tx["date"])).alias("date"),
+            _plain_text(tx["accountId"]).alias("accountId"),
+            exact_amount(_plain_text(tx["amount"])).alias("amount"),
+            _given(tx["date"]).alias("has_date"),
+            _given(tx["accountId"]).alias("has_account"),
+            _given(tx["amount"]).alias("has_amount"),
+        )),
+    )
+
+
+def only_element(parsed: Column) -> Column:
+    """The one element of a parsed payload; null if it has none or several."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def transaction_is_valid(tx: Column) -> Column:
+    """True when a payload is one object with an amount, an account id and, if it has a
+    date, a well-formed one."""
+    ok = tx["amount"].isNotNull() & tx["accountId"].isNotNull() & (~tx["has_date"] | tx["date"].isNotNull())
+    return F.coalesce(ok, F.lit(False))
 
 
 def or_fail(value: Column, ok: Column, message: Column | str) -> Column:
@@ -100,12 +146,25 @@ def encode_balance(grain: Grain) -> Column:
 
 
 def parse_balance(text: Column, grain: Grain) -> Column:
-    """Parse a published balance of ``grain``; any malformed value fails the query."""
-    return F.from_json(
-        text,
-        grain.feed_schema(),
-        {"mode": "FAILFAST", "dateFormat": DATE_FORMAT, "allowSingleQuotes": "false"},
-    )
+    """The published balances of ``grain`` in a value: an array with one struct for a good
+    record. A field that doesn't convert is null."""
+    period = f",{grain.json_period}:string" if grain.period else ""
+    objects = _one_object(text, f"accountId:variant,rewardsPoint:variant{period}")
+
+    def fields(balance: Column) -> Column:
+        point = _plain_text(balance["rewardsPoint"])
+        found = [
+            _plain_text(balance["accountId"]).alias("accountId"),
+            F.when(point.rlike("^-?[0-9]+$"), point).try_cast("long").alias("rewardsPoint"),
+        ]
+        if grain.period == "date":
+            day = balance["date"]
+            found.append(F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day).try_cast("date").alias("date"))
+        elif grain.period:
+            found.append(balance[grain.json_period].alias(grain.json_period))
+        return F.when(balance.isNotNull(), F.struct(*found))
+
+    return F.transform(objects, fields)
 
 
 def balance_is_valid(parsed: Column, grain: Grain) -> Column:
@@ -115,4 +174,4 @@ def balance_is_valid(parsed: Column, grain: Grain) -> Column:
         ok = ok & parsed["date"].isNotNull()
     elif grain.period == "month":
         ok = ok & F.try_to_date(parsed["month"], MONTH_FORMAT).isNotNull()
-    return ok
+    return F.coalesce(ok, F.lit(False))

@@ -1,11 +1,11 @@
 """Decoding of topic envelopes into typed transactions and balances.
 
 The decoders fail the query on a record they cannot read, as a stream processor
-without an error handler stops on it: a value that is not a JSON object or a
-field that does not convert (a malformed date, an amount that is not a number)
-fails the strict parse itself; a null or empty value, or a missing amount or
-account id, fails the checks that sit inside the decoded columns, so they run
-wherever those columns are used. The JSON is parsed once per record.
+without an error handler stops on it: a value that is not exactly one JSON object,
+a field that does not convert (a malformed date, an amount that is not a number), or
+a missing amount or account id. The check sits inside the decoded columns, the key
+included, so a record is judged before any filter drops it. The JSON is parsed once
+per record.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rewardflow.functions.columns import key_text, points, utf8_text
 from rewardflow.functions.wire import (
     balance_is_valid,
+    only_element,
     or_fail,
     parse_balance,
     parse_once,
@@ -52,12 +53,13 @@ def decode_transactions(envelope: DataFrame) -> DataFrame:
         parse_once(parse_transaction(utf8_text("value"))).alias("_tx"),
         *extra,
     )
+    parsed = parsed.withColumn("_tx", only_element(F.col("_tx")))
     ok = transaction_is_valid(F.col("_tx"))
     err = _record_error("undecodable expenses record")
     return parsed.select(
         "partition",
         "offset",
-        "key",
+        or_fail(F.col("key"), ok, err).alias("key"),
         or_fail(F.col("_tx.transactionId"), ok, err).alias("transaction_id"),
         or_fail(F.col("_tx.date"), ok, err).alias("ts"),
         or_fail(F.col("_tx.accountId"), ok, err).alias("account_id"),
@@ -98,12 +100,13 @@ def decode_rewards(envelope: DataFrame, grain: Grain) -> DataFrame:
         key_text("key").alias("key"),
         parse_once(parse_balance(utf8_text("value"), grain)).alias("_b"),
     )
+    parsed = parsed.withColumn("_b", only_element(F.col("_b")))
     ok = balance_is_valid(F.col("_b"), grain)
     err = _record_error(f"undecodable {grain.topic} record")
     cols = [
         "partition",
         "offset",
-        "key",
+        or_fail(F.col("key"), ok, err).alias("key"),
         or_fail(F.col("_b.accountId"), ok, err).alias("account_id"),
     ]
     if grain.period:

@@ -3,7 +3,7 @@
 ``JOBS`` maps each job name to its function; ``python -m rewardflow`` runs one.
 """
 
-from rewardflow.plans import balances, feeds, intake, landing, reports, streams
+from rewardflow.plans import audits, balances, feeds, intake, landing, reports, streams
 
 JOBS = {
     "transaction_points": balances.transaction_points,
@@ -63,4 +63,10 @@ JOBS = {
     "monthly_ledger_stream": streams.monthly_ledger_stream,
     "expense_intake_stream": streams.expense_intake_stream,
     "balance_answers_stream": streams.balance_answers_stream,
+    "replay_round_trip": audits.replay_round_trip,
+    "restated_months": audits.restated_months,
+    "balance_at_request": audits.balance_at_request,
+    "extend_archive": audits.extend_archive,
+    "corrected_points": audits.corrected_points,
+    "backfill_feeds": audits.backfill_feeds,
 }

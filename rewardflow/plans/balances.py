@@ -27,12 +27,11 @@ from rewardflow.plans.common import (
     REQUESTS,
     archive_transactions,
     expenses,
-    expenses_to_decode,
     topic_transactions,
 )
 from rewardflow.schemas import DAILY, MONTHLY, TOTAL, Grain
-from rewardflow.sources.storage import work_dir, write_table
-from rewardflow.sources.tables import read_table, spread_scan
+from rewardflow.sources.storage import dataset_dir, write_table
+from rewardflow.sources.tables import read_table
 
 # Statement cutoff of total_points_as_of: records that reached the topic before it.
 AS_OF_CUTOFF = "2025-01-01 00:00:00"
@@ -40,7 +39,7 @@ AS_OF_CUTOFF = "2025-01-01 00:00:00"
 
 def transaction_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of each ``expenses`` record: partition, offset, key, points."""
-    return points_of(decode_transactions(expenses_to_decode(spark, data_dir)))
+    return points_of(decode_transactions(expenses(spark, data_dir)))
 
 
 TRANSACTION_POINTS_SQL = f"""
@@ -122,7 +121,7 @@ def backfill(spark: SparkSession, data_dir: str, grain: Grain, out_path: str | N
     The table is written at ``out_path`` (by default under the session's shared
     checkpoint folder), replacing an earlier run, and is returned as read back.
     """
-    path = out_path or work_dir(spark, "tables", f"{grain.topic}_backfill")
+    path = out_path or dataset_dir(spark, data_dir, "tables", f"{grain.topic}_backfill")
     write_table(balances(archive_transactions(spark, data_dir), grain), path)
     return spark.read.parquet(path).select(*grain.columns)
 
@@ -190,9 +189,7 @@ def total_points_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF_C
 
     The cutoff is a filter on the record timestamp, pushed into the scan.
     """
-    env = spread_scan(
-        expenses(spark, data_dir).where(F.col("timestamp") < F.to_timestamp(F.lit(f"{cutoff}+00:00")))
-    )
+    env = expenses(spark, data_dir).where(F.col("timestamp") < F.to_timestamp(F.lit(f"{cutoff}+00:00")))
     totals = balances(with_points(decode_transactions(env)), TOTAL)
     return totals.select("key", "rewards_point")
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardflow.operators.decode import decode_transactions
 from rewardflow.operators.feeds import encode_transactions
-from rewardflow.plans.common import ARCHIVE, EXPENSE_TEXT_SQL, expenses_to_decode
+from rewardflow.plans.common import ARCHIVE, EXPENSE_TEXT_SQL, expenses
 from rewardflow.schemas import TRANSACTION_SCHEMA
 from rewardflow.sources.feeds import read_records, write_records
-from rewardflow.sources.storage import work_dir, write_table
+from rewardflow.sources.storage import dataset_dir, write_table
 from rewardflow.sources.tables import read_table
 
 
@@ -24,8 +24,8 @@ def land_expenses(spark: SparkSession, data_dir: str, out_path: str | None = Non
     One row per record: partition, offset, key, transaction_id, ts, account_id,
     amount. Decoding uses a fixed schema and fails on a bad record.
     """
-    path = out_path or work_dir(spark, "tables", "transactions")
-    tx = decode_transactions(expenses_to_decode(spark, data_dir)).select(*TRANSACTION_SCHEMA.fieldNames())
+    path = out_path or dataset_dir(spark, data_dir, "tables", "transactions")
+    tx = decode_transactions(expenses(spark, data_dir)).select(*TRANSACTION_SCHEMA.fieldNames())
     write_table(tx, path)
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
 
@@ -46,7 +46,7 @@ def archive_replay(spark: SparkSession, data_dir: str, out_path: str | None = No
     One record per archive row, repeats included; written as UTF-8 key and value
     bytes. Returns key and value as text.
     """
-    path = out_path or work_dir(spark, "replay", "expenses")
+    path = out_path or dataset_dir(spark, data_dir, "replay", "expenses")
     write_records(encode_transactions(read_table(spark, data_dir, ARCHIVE)), path)
     return read_records(spark, path)
 

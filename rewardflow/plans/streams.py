@@ -29,20 +29,11 @@ from rewardflow.plans.intake import EXPENSE_INTAKE_SQL
 from rewardflow.schemas import DAILY, GRAINS, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import new_run_dir
 from rewardflow.sources.tables import read_topic_table, table_path
-from rewardflow.streaming.balances import published_balances, run_rewards, use_rocksdb_state
+from rewardflow.streaming.balances import published_balances, run_rewards
 from rewardflow.streaming.current import read_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, read_drops, stream_intake
 from rewardflow.streaming.lookup import read_answers, read_requests, stream_answers
-from rewardflow.streaming.ledger import stream_ledger
-
-
-def _slots(spark: SparkSession) -> int:
-    """Task slots of the session: a stored topic is one large file, so its
-    micro-batch is spread over all slots before decoding."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from rewardflow.streaming.ledger import read_ledger, stream_ledger
 
 
 def _await(queries) -> None:
@@ -56,7 +47,7 @@ def _grain_stream(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame
     run = new_run_dir(spark, f"{grain.topic}_stream")
     queries = run_rewards(
         spark, table_path(data_dir, EXPENSES), f"{run}/feeds", f"{run}/checkpoints",
-        grains=(grain.name,), available_now=True, decode_partitions=_slots(spark),
+        grains=(grain.name,), available_now=True,
     )
     _await(queries.values())
     return published_balances(spark, f"{run}/feeds/{grain.topic}", grain)
@@ -90,7 +81,6 @@ def all_grains_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "all_grains_stream")
     queries = run_rewards(
         spark, table_path(data_dir, EXPENSES), f"{run}/feeds", f"{run}/checkpoints", available_now=True,
-        decode_partitions=_slots(spark),
     )
     _await(queries.values())
     parts = []
@@ -127,28 +117,27 @@ FROM points_feed GROUP BY topic, key
 
 
 def _ledger_stream(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
-    use_rocksdb_state(spark)
     run = new_run_dir(spark, f"{grain.name}_ledger_stream")
-    source = read_topic_table(spark, data_dir, EXPENSES, streaming=True).repartition(_slots(spark))
+    source = read_topic_table(spark, data_dir, EXPENSES, streaming=True)
     q = stream_ledger(decode_transactions(source), f"{run}/ledger", f"{run}/checkpoint",
                       grain=grain, available_now=True)
     _await([q])
-    return spark.read.parquet(f"{run}/ledger")
+    return read_ledger(spark, f"{run}/ledger")
 
 
 def total_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running total ledger appended by a stateful stream over ``expenses``:
+    """The running total ledger appended by a stream over ``expenses``:
     partition, offset, key, points, balance_before, balance_after."""
     return _ledger_stream(spark, data_dir, TOTAL)
 
 
 def daily_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running daily ledger appended by a stateful stream over ``expenses``."""
+    """The running daily ledger appended by a stream over ``expenses``."""
     return _ledger_stream(spark, data_dir, DAILY)
 
 
 def monthly_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running monthly ledger appended by a stateful stream over ``expenses``."""
+    """The running monthly ledger appended by a stream over ``expenses``."""
     return _ledger_stream(spark, data_dir, MONTHLY)
 
 
@@ -163,7 +152,6 @@ def expense_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner drop intake run as a restartable stream over the drop rows:
     each file line judged once on its earliest copy; returns the published good
     lines (file_name, line_no, received_at, key, value)."""
-    use_rocksdb_state(spark)
     run = new_run_dir(spark, "expense_intake_stream")
     q = stream_intake(read_drops(spark, table_path(data_dir, DROPS)), f"{run}/out", f"{run}/checkpoint",
                       available_now=True)
@@ -180,8 +168,10 @@ def balance_answers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the published ``total_points`` feed: request_id, account_id, requested_at,
     rewards_point (null for an id that matches no key exactly)."""
     run = new_run_dir(spark, "balance_answers_stream")
+    # The feed is decoded and collapsed once, not again for every micro-batch.
+    latest_total_points(spark, data_dir).write.parquet(f"{run}/balances")
     q = stream_answers(read_requests(spark, table_path(data_dir, REQUESTS)),
-                       lambda: latest_total_points(spark, data_dir),
+                       lambda: spark.read.parquet(f"{run}/balances"),
                        f"{run}/answers", f"{run}/checkpoint", available_now=True)
     _await([q])
     return read_answers(spark, f"{run}/answers")

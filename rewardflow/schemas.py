@@ -31,9 +31,6 @@ MONTHLY_TOPIC = "monthly_points"
 # Text used in place of a missing record key inside a period balance key.
 NULL_KEY_TEXT = "null"
 
-# Name of the field that receives the raw text of a record that does not parse.
-CORRUPT_FIELD = "_corrupt_record"
-
 # Amounts decode with 18 decimals, the widest scale that still leaves room for any
 # 64-bit point total in a 38-digit decimal.
 AMOUNT_TYPE = DecimalType(38, 18)
@@ -52,16 +49,6 @@ ENVELOPE_SCHEMA = StructType(
     ]
 )
 
-# JSON payload of an ``expenses`` record, in wire field order.
-TRANSACTION_JSON_SCHEMA = StructType(
-    [
-        StructField("transactionId", StringType()),
-        StructField("date", TimestampNTZType()),
-        StructField("accountId", StringType()),
-        StructField("amount", AMOUNT_TYPE),
-    ]
-)
-
 # Typed transaction table: one row per topic record, with its position.
 TRANSACTION_SCHEMA = StructType(
     [
@@ -75,18 +62,6 @@ TRANSACTION_SCHEMA = StructType(
     ]
 )
 
-# Parser settings of transaction payloads. Strict parsing fails the query on a
-# record that is not a JSON object or whose fields do not convert; lenient
-# parsing leaves such fields null, for validators that report instead of failing.
-JSON_READ_OPTIONS = {
-    "mode": "FAILFAST",
-    "timestampNTZFormat": DATETIME_FORMAT,
-    "dateFormat": DATE_FORMAT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-JSON_LENIENT_READ_OPTIONS = {**JSON_READ_OPTIONS, "mode": "PERMISSIVE"}
-
 JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": DATETIME_FORMAT,
     "dateFormat": DATE_FORMAT,
@@ -115,13 +90,6 @@ class Grain:
             cols.append(self.period)
         return cols + ["rewards_point"]
 
-    def feed_schema(self) -> StructType:
-        fields = [StructField("accountId", StringType())]
-        if self.period:
-            fields.append(StructField(self.json_period, self.period_type))
-        fields.append(StructField("rewardsPoint", LongType()))
-        return StructType(fields)
-
 
 TOTAL = Grain("total", TOTAL_TOPIC, None, None, None)
 DAILY = Grain("daily", DAILY_TOPIC, "date", "date", DateType())

@@ -7,6 +7,7 @@ is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "rewardflow", *parts])
 
 
+def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for what a job makes of one dataset. It is named after the dataset's path,
+    so only another run over the same dataset replaces it."""
+    folder = data_dir.rstrip("/")
+    mark = hashlib.sha256(folder.encode()).hexdigest()[:12]
+    return work_dir(spark, "datasets", f"{folder.rsplit('/', 1)[-1]}-{mark}", *parts)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (its own checkpoints and outputs)."""
     return work_dir(spark, "runs", job, uuid.uuid4().hex)

@@ -22,23 +22,3 @@ def read_topic_table(spark: SparkSession, data_dir: str, name: str, *, streaming
     """Read a stored topic table (``expenses`` or ``points_feed``) as an envelope."""
     return read_topic(spark, table_path(data_dir, name), streaming=streaming,
                       max_files_per_trigger=max_files_per_trigger)
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster's task slots when its scan has
-    fewer splits than slots.
-
-    A Parquet row group is never split, so a table of a few large row groups is
-    read by a few tasks; decoding its JSON values is CPU work worth spreading.
-    A large table already yields far more splits than slots and is returned as is,
-    without a shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
-        return df
-    if splits < slots:
-        return df.repartition(slots)
-    return df

@@ -7,7 +7,6 @@ reader serves batch backfills (``streaming=False``) and streams.
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +63,14 @@ class KafkaTopic:
         }
 
 
-def parquet_location(path: str) -> tuple[str, dict[str, str]]:
-    """Directory and options for a Parquet source.
+def stream_location(path: str) -> str:
+    """A path that a file stream can watch.
 
-    A path ending in ``.parquet`` names one file; a file stream source needs a
-    directory, so the parent is read with a filter on the file name.
+    A table ``<name>.parquet`` may be one file or a folder of part files. A stream source
+    takes no single file, but it takes a pattern, and this one matches that name only.
     """
     p = path.rstrip("/")
-    if p.endswith(".parquet"):
-        return posixpath.dirname(p), {"pathGlobFilter": posixpath.basename(p)}
-    return p, {}
+    return f"{p[:-1]}[{p[-1]}]" if p.endswith(".parquet") else p
 
 
 def read_topic(
@@ -101,15 +98,12 @@ def read_topic(
             "key", "value", "topic", "partition", "offset", "timestamp",
             F.col("timestampType").alias("timestamp_type"),
         )
-    location, opts = parquet_location(source)
     if streaming:
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**opts)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(location)
-    if opts:
-        return spark.read.schema(ENVELOPE_SCHEMA).parquet(source)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(location)
+        return reader.parquet(stream_location(source))
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(source)
 
 
 def read_expenses(

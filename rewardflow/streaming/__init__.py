@@ -10,18 +10,16 @@ from rewardflow.streaming.balances import (
 from rewardflow.streaming.current import read_current_records, snapshot_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, quarantined_lines, read_drops, stream_intake
 from rewardflow.streaming.lookup import answer_requests, read_answers, read_requests, stream_answers
-from rewardflow.streaming.ledger import fold_bucket, fold_rows, ledger_stream, stream_ledger
+from rewardflow.streaming.ledger import read_ledger, stream_ledger
 
 __all__ = [
     "answer_requests",
-    "fold_bucket",
-    "fold_rows",
-    "ledger_stream",
     "publish_rewards",
     "published_lines",
     "quarantined_lines",
     "read_answers",
     "read_drops",
+    "read_ledger",
     "read_requests",
     "published_balances",
     "read_current_records",

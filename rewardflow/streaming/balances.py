@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardflow.functions.wire import parse_balance
+from rewardflow.functions.wire import balance_is_valid, only_element, or_fail, parse_balance
 from rewardflow.operators.accrual import balances
 from rewardflow.operators.decode import decode_transactions, require_date, with_points
 from rewardflow.operators.feeds import encode_rewards, latest
@@ -107,7 +107,6 @@ def run_rewards(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
-    decode_partitions: int | None = None,
     rocksdb: bool = True,
 ) -> dict[str, StreamingQuery]:
     """The whole balance job: one ``expenses`` source, one query per grain.
@@ -115,10 +114,7 @@ def run_rewards(
     Each query reads the source on its own, so the grains keep their own offsets
     and one can be restarted without touching the others. ``sinks`` is a folder
     (each grain publishes to ``<folder>/<topic>``) or a map from grain name to
-    sink. Checkpoints go to ``<checkpoint_root>/<grain>``. ``decode_partitions``
-    spreads each micro-batch over that many tasks before decoding, for sources
-    with fewer splits than task slots (a few large files); a Kafka topic with
-    enough partitions needs none.
+    sink. Checkpoints go to ``<checkpoint_root>/<grain>``.
     """
     if rocksdb:
         use_rocksdb_state(spark)
@@ -133,8 +129,6 @@ def run_rewards(
             max_files_per_trigger=max_files_per_trigger,
             max_offsets_per_trigger=max_offsets_per_trigger,
         )
-        if decode_partitions:
-            stream = stream.repartition(decode_partitions)
         queries[name] = stream_rewards(
             decode_transactions(stream),
             g,
@@ -157,7 +151,11 @@ def published_balances(spark: SparkSession, feed: FolderFeed | str, grain: Grain
     """
     g = as_grain(grain)
     f = FolderFeed(feed) if isinstance(feed, str) else feed
-    records = f.read(spark, snapshot).select("key", "batch_id", parse_balance(F.col("value"), g).alias("_b"))
+    balance = only_element(parse_balance(F.col("value"), g))
+    ok = balance_is_valid(balance, g)
+    records = f.read(spark, snapshot).select(
+        "key", "batch_id", or_fail(balance, ok, f"undecodable {g.topic} record").alias("_b")
+    )
     current = latest(records, ["key"], ["batch_id"])
     cols = [F.col("key"), F.col("_b.accountId").alias("account_id")]
     if g.period:

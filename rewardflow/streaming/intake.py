@@ -1,72 +1,58 @@
 """Partner drop intake as a restartable stream over new drop rows.
 
 Drop rows (file_name, line_no, line, received_at) arrive as new Parquet files in a
-folder. Each file line is judged once, on its earliest received copy: a stateful
-step per drop file (``applyInPandasWithState``) keeps the numbers of the lines it
-has already published; in each micro-batch it keeps, per new line number, the
-copy received first, and drops lines published before, so a file received again
-adds nothing. The state survives restarts with the checkpoint.
+folder. Each file line is judged once, on its earliest received copy: a micro-batch keeps
+the copy received first and leaves out the lines that earlier batches have judged, so a
+file received again adds nothing.
 
 Each micro-batch writes its good lines as keyed records and its bad lines, with
 their reason, to a quarantine folder; a replayed batch replaces its own folders.
-The lines of one file within one micro-batch are handled by one Python worker,
-so bound the micro-batch (``max_files_per_trigger``).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rewardflow.operators.intake import accepted_lines, judge_lines, rejected_lines
-from rewardflow.sources.topics import parquet_location
+from rewardflow.operators.intake import accepted_lines, earliest_copies, judge_lines, rejected_lines
+from rewardflow.sources.topics import stream_location
 
 DROP_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
-PUBLISHED_STATE = "line_nos array<bigint>"
-
-
-def first_copies(file: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Lines of one drop file seen for the first time, each on its earliest copy."""
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.sort_values(["line_no", "received_at", "line"], kind="stable")
-    rows = rows.drop_duplicates("line_no", keep="first")
-    seen = set(state.get[0]) if state.exists else set()
-    new = rows[~rows["line_no"].isin(seen)]
-    if len(new):
-        state.update((sorted(seen.union(new["line_no"].tolist())),))
-        yield new[["file_name", "line_no", "line", "received_at"]]
 
 
 def read_drops(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """New drop rows of a folder (or of one ``.parquet`` file) as a streaming DataFrame."""
-    location, opts = parquet_location(source)
-    reader = spark.readStream.schema(DROP_SCHEMA).options(**opts)
+    reader = spark.readStream.schema(DROP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(location)
+    return reader.parquet(stream_location(source))
 
 
 def _publish(out_dir: str):
+    outcomes = (f"{out_dir}/accepted", f"{out_dir}/quarantine")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch).persist()
+        new = earliest_copies(batch)
+        for path in outcomes if batch_id else ():
+            judged_before = _judged(batch.sparkSession, path).where(F.col("batch_id") < batch_id)
+            new = new.join(judged_before, ["file_name", "line_no"], "left_anti")
+        judged = judge_lines(new).persist()
         try:
-            accepted_lines(judged).write.mode("overwrite").parquet(f"{out_dir}/accepted/batch_id={batch_id}")
-            rejected_lines(judged).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+            for path, lines in zip(outcomes, (accepted_lines(judged), rejected_lines(judged))):
+                lines.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         finally:
             judged.unpersist()
 
     return write
 
 
+def _judged(spark: SparkSession, path: str) -> DataFrame:
+    """The file lines with one outcome and the batch that judged them."""
+    schema = "file_name string, line_no bigint, batch_id bigint"
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def stream_intake(
     drops: DataFrame,
     out_dir: str,
@@ -81,13 +67,8 @@ def stream_intake(
     Good lines go to ``<out_dir>/accepted``, bad lines to
     ``<out_dir>/quarantine``, one folder per micro-batch.
     """
-    # Ship the per-file step by value, so Python workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    new_lines = drops.groupBy("file_name").applyInPandasWithState(
-        first_copies, DROP_SCHEMA, PUBLISHED_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     writer = (
-        new_lines.writeStream.queryName(query_name)
+        drops.writeStream.queryName(query_name)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publish(out_dir))
     )

@@ -1,170 +1,89 @@
 """Running ledgers as streams: one row per record, appended as the ``expenses``
 topic streams in, for any grain (lifetime, daily or monthly balance keys).
 
-A stateful fold keeps every balance key's balance across micro-batches
-(``applyInPandasWithState``). Balance keys are hashed into a fixed number of
-state buckets; one call folds all records of a bucket in a micro-batch with
-vectorised numpy, and the bucket's state maps its keys to their balances. One
-call per bucket instead of one per key keeps the Python overhead per micro-batch
-bounded by the bucket count, however many keys the batch touches. The bucket
-count is fixed by the checkpoint; choose it so a bucket holds a few thousand keys.
-
-Within a micro-batch the records of a key are folded in topic order, (partition,
-offset); across micro-batches in the order the stream delivers them. Each output
-row carries the points and the balance before and after the record. Rows go to a
-Parquet file sink, whose commit log makes the output exactly once across restarts.
-
-The records of one bucket within one micro-batch are folded by one Python worker,
-so bound the micro-batch size (``max_files_per_trigger`` or
-``max_offsets_per_trigger``) to keep that group within worker memory.
+Each micro-batch gets its running balances from the batch ledger's segmented sums,
+which split the records of a busy key over many tasks, and adds the balance that each
+key had after the batches before it. Those balances are kept as a table beside the
+ledger. Within a micro-batch the records of a key follow topic order, (partition,
+offset); across micro-batches the order in which the stream delivers them.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rewardflow.functions.columns import balance_key, period_of
 from rewardflow.operators.decode import require_date, with_points
+from rewardflow.operators.ledger import running_balance
 from rewardflow.schemas import TOTAL, Grain, grain as as_grain
+from rewardflow.streaming.batch_state import BatchTable
 
 LEDGER_SCHEMA = (
     "partition int, offset bigint, key string, points bigint, balance_before bigint, balance_after bigint"
 )
-STATE_SCHEMA = "keys array<string>, balances array<bigint>"
-DEFAULT_STATE_BUCKETS = 1024
-
-
-def fold_rows(rows: pd.DataFrame, start_balance) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """Running balances of records of several keys.
-
-    ``rows`` has key, partition, offset and points; ``start_balance(key)`` gives
-    a key's balance before these records. Returns the ledger rows, the distinct
-    keys and each key's final balance.
-    """
-    rows = rows.sort_values(["key", "partition", "offset"], kind="stable")
-    keys = rows["key"].to_numpy()
-    pts = rows["points"].to_numpy(dtype=np.int64)
-    n = len(pts)
-    if n == 0:
-        empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                              [("partition", "int32"), ("offset", "int64"), ("key", "object"), ("points", "int64"),
-                               ("balance_before", "int64"), ("balance_after", "int64")]})
-        return empty, keys, pts
-    starts = np.ones(n, dtype=bool)
-    starts[1:] = keys[1:] != keys[:-1]
-    group = np.cumsum(starts) - 1
-    first = np.flatnonzero(starts)
-    running = np.cumsum(pts)
-    within = running - (running[first] - pts[first])[group]
-    distinct = keys[first]
-    base = np.fromiter((start_balance(k) for k in distinct), dtype=np.int64, count=len(distinct))
-    _check_range(base, group, pts)
-    after = base[group] + within
-    last = np.append(first[1:] - 1, n - 1)
-    ledger = pd.DataFrame(
-        {
-            "partition": rows["partition"].to_numpy(dtype=np.int32),
-            "offset": rows["offset"].to_numpy(dtype=np.int64),
-            "key": keys,
-            "points": pts,
-            "balance_before": after - pts,
-            "balance_after": after,
-        }
-    )
-    return ledger, distinct, after[last]
 
 
-def _check_range(base: np.ndarray, group: np.ndarray, pts: np.ndarray) -> None:
-    """Fail, as the batch ledgers do, when a running balance leaves 64 bits.
-
-    The bound |start| + sum(|points|) is cheap; only when it comes near 2^63 are
-    the running balances recomputed exactly with Python integers.
-    """
-    bound = float(np.abs(base.astype(np.float64)).max(initial=0.0)) + float(np.abs(pts.astype(np.float64)).sum())
-    if bound < 2.0**62:
-        return
-    balances = [int(b) for b in base.tolist()]
-    for g, p in zip(group.tolist(), pts.tolist()):
-        balances[g] += p
-        if not -(2**63) <= balances[g] < 2**63:
-            raise OverflowError("balance beyond the 64-bit point range")
-
-
-def fold_bucket(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one state bucket's records of a micro-batch into its keys' balances."""
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    balances = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-    ledger, keys, finals = fold_rows(rows, lambda k: balances.get(k, 0))
-    balances.update(zip(keys.tolist(), finals.tolist()))
-    state.update((list(balances.keys()), list(balances.values())))
-    yield ledger
-
-
-def ledger_stream(transactions: DataFrame, grain: Grain | str = TOTAL,
-                  state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Streaming ledger rows of decoded transactions for ``grain``.
+def keyed_points(transactions: DataFrame, grain: Grain | str) -> DataFrame:
+    """The points of each transaction under its balance key.
 
     Lifetime ledgers skip keyless records; period ledgers key records as
     ``<key text>#<period>`` with ``null`` for a missing key, and fail on a record
     without a date.
     """
     g = as_grain(grain)
-    # Ship the fold by value, so Python workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     if g.period is None:
-        rows = with_points(transactions).where(F.col("key").isNotNull()).select(
-            "partition", "offset", "key", "points"
-        )
-    else:
-        rows = with_points(require_date(transactions)).select(
-            "partition", "offset", balance_key(g, "key", period_of(g, "ts")).alias("key"), "points"
-        )
-    bucket = F.pmod(F.xxhash64("key"), F.lit(state_buckets)).alias("_bucket")
-    return (
-        rows.select(bucket, "partition", "offset", "key", "points")
-        .groupBy("_bucket")
-        .applyInPandasWithState(fold_bucket, LEDGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        return with_points(transactions).where(F.col("key").isNotNull()).select("partition", "offset", "key", "points")
+    return with_points(require_date(transactions)).select(
+        "partition", "offset", balance_key(g, "key", period_of(g, "ts")).alias("key"), "points"
     )
 
 
+def append_ledger(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch of keyed points to the ledger at ``path``."""
+    spark = rows.sparkSession
+    table = BatchTable(f"{path}/balances", "key string, balance bigint", ("key",))
+    opening = table.before(spark, batch_id)
+    start = F.coalesce("balance", F.lit(0))
+    ledger = running_balance(rows, ["key"]).join(opening, "key", "left").select(
+        "partition", "offset", "key", "points",
+        (F.col("balance_before") + start).alias("balance_before"),
+        (F.col("balance_after") + start).alias("balance_after"),
+    )
+    own = f"{path}/ledger/batch_id={batch_id}"
+    ledger.write.mode("overwrite").parquet(own)
+    added = spark.read.schema(LEDGER_SCHEMA).parquet(own).groupBy("key").agg(F.sum("points").alias("added"))
+    table.write(added.join(opening, "key", "left").select("key", (F.col("added") + start).alias("balance")), batch_id)
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a ledger: partition, offset, key, points, balance_before, balance_after."""
+    rows = spark.read.schema(f"{LEDGER_SCHEMA}, batch_id bigint").option("basePath", f"{path}/ledger")
+    return rows.parquet(f"{path}/ledger").drop("batch_id")
+
+
 def stream_ledger(
     transactions: DataFrame,
-    ledger_path: str,
+    path: str,
     checkpoint: str,
     *,
     grain: Grain | str = TOTAL,
-    state_buckets: int = DEFAULT_STATE_BUCKETS,
     query_name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append the running ledger of ``grain`` of a transaction stream to ``ledger_path``.
+    """Append the running ledger of ``grain`` of a transaction stream to the ledger at ``path``.
 
-    Read the source with a bound on each micro-batch (``maxOffsetsPerTrigger``
-    for Kafka, ``maxFilesPerTrigger`` for files): a first run from the earliest
-    offsets would otherwise fold the whole topic in one micro-batch.
-    ``state_buckets`` is fixed by the checkpoint and cannot change on restart.
+    Read the source with a bound on each micro-batch (``maxOffsetsPerTrigger`` for Kafka,
+    ``maxFilesPerTrigger`` for files) to have the first rows soon.
     """
     g = as_grain(grain)
     writer = (
-        ledger_stream(transactions, g, state_buckets)
+        keyed_points(transactions, g)
         .writeStream.queryName(query_name or f"{g.name}_ledger_stream")
-        .format("parquet")
-        .outputMode("append")
-        .option("path", ledger_path)
         .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda rows, batch_id: append_ledger(rows, path.rstrip("/"), batch_id))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

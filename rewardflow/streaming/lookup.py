@@ -18,18 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardflow.sources.topics import parquet_location
+from rewardflow.sources.topics import stream_location
 
 REQUEST_SCHEMA = "request_id bigint, account_id string, requested_at timestamp"
 
 
 def read_requests(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """New balance requests of a folder (or of one ``.parquet`` file) as a stream."""
-    location, opts = parquet_location(source)
-    reader = spark.readStream.schema(REQUEST_SCHEMA).options(**opts)
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(location)
+    return reader.parquet(stream_location(source))
 
 
 def answer_requests(requests: DataFrame, balances: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def test_each_branch_parses_once(spark, data_dir, job):
 def test_total_points_prunes_and_aggregates_partially(spark, data_dir):
     plan = plan_of(balances.total_points(spark, data_dir))
     assert "ReadSchema: struct<key:binary,value:binary,partition:int,offset:bigint>" in plan
-    assert "PushedFilters: [IsNotNull(key)]" in plan
+    assert "RoundRobinPartitioning" not in plan
     assert "partial_sum" in plan
     assert plan.count("Exchange hashpartitioning") == 1
 

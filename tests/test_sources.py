@@ -1,12 +1,14 @@
-"""Sources, sinks and storage: Kafka option maps, Parquet locations, scan spreading,
-the shared checkpoint folder."""
+"""Sources, sinks and storage: Kafka option maps, Parquet locations, the shared checkpoint folder."""
+
+import shutil
 
 import pytest
 
 from rewardflow.sources import KafkaTopic, checkpoint_root, read_topic, work_dir
 from rewardflow.sources.feeds import FolderFeed, KafkaFeed, as_feed
-from rewardflow.sources.tables import spread_scan, table_path
-from rewardflow.sources.topics import parquet_location, read_expenses
+from rewardflow.sources.storage import dataset_dir
+from rewardflow.sources.tables import table_path
+from rewardflow.sources.topics import read_expenses, stream_location
 
 
 def test_kafka_read_options_start_from_earliest():
@@ -49,9 +51,23 @@ def test_sinks_from_paths_and_topics():
     assert FolderFeed("/x/feed/").batch_path(4) == "/x/feed/batch_id=4"
 
 
-def testparquet_locations():
-    assert parquet_location("/d/expenses.parquet") == ("/d", {"pathGlobFilter": "expenses.parquet"})
-    assert parquet_location("/d/topic/") == ("/d/topic", {})
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_streams_read_tables_stored_as_a_file_or_a_folder(spark, workdir, data_root, as_folder):
+    rows = spark.read.parquet(table_path(f"{data_root}/sf0.001", "expenses"))
+    if as_folder:
+        rows.repartition(3).write.parquet(f"{workdir}/expenses.parquet")
+    else:
+        shutil.copyfile(table_path(f"{data_root}/sf0.001", "expenses"), f"{workdir}/expenses.parquet")
+    rows.limit(5).write.parquet(f"{workdir}/expenses.parquet_old")  # a neighbour that isn't read
+    stream = read_topic(spark, f"{workdir}/expenses.parquet", streaming=True)
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{workdir}/c").trigger(availableNow=True).start(
+        f"{workdir}/out"
+    ).awaitTermination()
+    assert spark.read.parquet(f"{workdir}/out").count() == rows.count()
+
+
+def test_locations():
+    assert stream_location("/d/topic/") == "/d/topic"
     assert table_path("/d/", "expenses") == "/d/expenses.parquet"
 
 
@@ -62,14 +78,6 @@ def test_stored_topic_reads_as_an_envelope(spark, data_root):
     assert stream.isStreaming
 
 
-def test_spread_scan_only_when_short_of_splits(spark):
-    slots = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_scan(small).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 1000, 1, slots * 2)
-    assert spread_scan(wide) is wide
-
-
 def test_outputs_go_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     assert work_dir(spark, "tables", "x") == f"{root}/rewardflow/tables/x"
@@ -84,3 +92,7 @@ def test_kafka_reader_reaches_the_connector(spark):
         assert "kafka" in str(exc).lower()
     else:
         assert env.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
+
+
+def test_datasets_have_output_folders_of_their_own(spark):
+    assert dataset_dir(spark, "/a/sf1/", "t") == dataset_dir(spark, "/a/sf1", "t") != dataset_dir(spark, "/b/sf1", "t")

@@ -12,6 +12,7 @@ from rewardflow.sources.topics import read_expenses, read_topic
 from rewardflow.streaming import (
     published_balances,
     read_current_records,
+    read_ledger,
     run_rewards,
     stream_current_records,
     stream_ledger,
@@ -105,15 +106,14 @@ def test_bad_record_fails_the_stream(spark, workdir):
         q.awaitTermination()
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 1024])
-def test_ledger_stream_chains_across_restarts(spark, workdir, buckets):
+def test_ledger_stream_chains_across_restarts(spark, workdir):
     source, out, ckpt = f"{workdir}/source", f"{workdir}/ledger", f"{workdir}/ckpt"
     for batch in (1, 2):
         _stage(spark, source, batch)
         tx = decode_transactions(read_expenses(spark, source, streaming=True))
-        q = stream_ledger(tx, out, ckpt, state_buckets=buckets, available_now=True)
+        q = stream_ledger(tx, out, ckpt, available_now=True)
         _await_all([q])
-    got = spark.read.parquet(out)
+    got = read_ledger(spark, out)
     assert got.count() == 11
     want = rewards_ledger(with_points(decode_transactions(f1_envelope(spark))), TOTAL)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
@@ -176,29 +176,6 @@ def test_intake_stream_publishes_each_line_once(spark, workdir):
     assert [(r["line_no"], r["reason"]) for r in bad] == [(2, "not_json")]
 
 
-def test_fold_rows_against_a_running_sum():
-    import random
-
-    import pandas as pd
-
-    from rewardflow.streaming import fold_rows
-
-    rnd = random.Random(3)
-    rows = pd.DataFrame(
-        [(rnd.choice("abc"), rnd.randint(0, 2), o, rnd.randint(-9, 9)) for o in range(60)],
-        columns=["key", "partition", "offset", "points"],
-    )
-    start = {"a": 100, "b": -5}
-    ledger, keys, finals = fold_rows(rows, lambda k: start.get(k, 0))
-    running = dict(start)
-    for r in rows.sort_values(["partition", "offset"]).itertuples():
-        got = ledger[(ledger.partition == r.partition) & (ledger.offset == r.offset)].iloc[0]
-        before = running.get(r.key, 0)
-        assert (got.balance_before, got.balance_after) == (before, before + r.points)
-        running[r.key] = before + r.points
-    assert dict(zip(keys.tolist(), finals.tolist())) == {k: running[k] for k in keys.tolist()}
-
-
 def test_publish_rewards_once(spark, workdir):
     from rewardflow.streaming import publish_rewards
 
@@ -277,21 +254,6 @@ def test_final_balances_do_not_depend_on_batch_boundaries(spark, workdir, seed):
         assert {r["key"]: (r["account_id"], r["rewards_point"]) for r in got} == expected
 
 
-def test_fold_rows_refuses_balances_beyond_64_bits():
-    import pandas as pd
-
-    from rewardflow.streaming import fold_rows
-
-    big = 2**62
-    rows = pd.DataFrame([("a", 0, 0, big), ("a", 0, 1, big)], columns=["key", "partition", "offset", "points"])
-    with pytest.raises(OverflowError):
-        fold_rows(rows, lambda k: 0)
-    swing = pd.DataFrame([("a", 0, 0, big), ("a", 0, 1, -big), ("a", 0, 2, big)],
-                         columns=["key", "partition", "offset", "points"])
-    ledger, _, finals = fold_rows(swing, lambda k: 0)
-    assert finals.tolist() == [big]
-
-
 def test_a_failed_micro_batch_is_replayed_once(spark, workdir):
     import os
 
@@ -379,11 +341,25 @@ def test_ledger_stream_chains_whatever_the_batches(spark, workdir, seed):
     for part in (rows[:cuts[0]], rows[cuts[0]:cuts[1]], rows[cuts[1]:]):
         spark.createDataFrame(envelope_rows(part), ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
     tx = decode_transactions(read_expenses(spark, source, streaming=True, max_files_per_trigger=1))
-    _await_all([stream_ledger(tx, out, f"{workdir}/ckpt", state_buckets=2, available_now=True)])
-    got = spark.read.parquet(out).collect()
+    _await_all([stream_ledger(tx, out, f"{workdir}/ckpt", available_now=True)])
+    got = read_ledger(spark, out).collect()
     want = rewards_ledger(with_points(decode_transactions(f1_envelope(spark))), TOTAL)
-    assert sorted(got) == sorted(want.select(*spark.read.parquet(out).columns).collect())
+    assert sorted(got) == sorted(want.select(*read_ledger(spark, out).columns).collect())
     for key, total in F1_TOTAL.items():
         chain = sorted((r for r in got if r["key"] == key), key=lambda r: r["offset"])
         assert chain[0]["balance_before"] == 0 and chain[-1]["balance_after"] == total[1]
         assert all(b["balance_before"] == a["balance_after"] for a, b in zip(chain, chain[1:]))
+
+
+def test_batch_table_keeps_the_latest_rows(spark, workdir):
+    from rewardflow.streaming.batch_state import BatchTable
+
+    table = BatchTable(f"{workdir}/t", "key string, balance bigint", ("key",), full_every=2)
+    steps = [{"a": 1}, {"b": 2}, {"a": 3}, {"c": 4}, {"b": 5}, {"a": 6}]
+    want = {}
+    for k, changed in enumerate(steps):
+        for _ in range(2):  # every batch is run again once
+            assert dict(table.before(spark, k).collect()) == want
+            table.write(spark.createDataFrame(list(changed.items()), table.schema), k)
+        want |= changed
+    assert dict(table.before(spark, len(steps)).collect()) == want

@@ -21,7 +21,6 @@ from rewardflow.operators import (
     with_points,
 )
 from rewardflow.schemas import DAILY, MONTHLY, TOTAL
-from rewardflow.sources.tables import spread_scan
 from tests.fixtures import envelope
 
 # Errors a failed Spark job surfaces as in Python.
@@ -66,6 +65,15 @@ def test_accepted_payloads(spark, value, points, account):
         "null",
         "",
         None,
+        SAMPLE + " xyz",
+        SAMPLE + SAMPLE,
+        SAMPLE + "," + SAMPLE,
+        '{"accountId":"A","amount":"1,234.56"}',
+        '{"accountId":"A","amount":true}',
+        '{"accountId":{"id":"A"},"amount":1}',
+        '{"accountId":["A"],"amount":1}',
+        '{"accountId":true,"amount":1}',
+        '{"accountId":"A","amount":1e10000000}',
         '{"date":"2024-01-31 09:00:00","accountId":"A","amount":9223372036854775808.5}',
     ],
 )
@@ -82,9 +90,15 @@ def test_missing_date_fails_only_period_grains(spark):
         balances(with_points(require_date(decode_transactions(env))), DAILY).collect()
 
 
-def test_keyless_bad_record_does_not_stop_totals(spark):
+def test_keyless_bad_record_stops_totals_too(spark):
     env = envelope(spark, [(0, 0, None, "not json"), (0, 1, "A", SAMPLE)])
-    assert balances(with_points(decode_transactions(env)), TOTAL).first()["rewards_point"] == 10
+    with pytest.raises(JOB_FAILED):
+        balances(with_points(decode_transactions(env)), TOTAL).collect()
+
+
+def test_points_are_cut_off_from_the_exact_amount(spark):
+    assert _decode_one(spark, '{"accountId":"A","amount":0.9999999999999999999}')["points"] == 0
+    assert _decode_one(spark, '{"accountId":"A","amount":"-7.99999999999999999999999"}')["points"] == -7
 
 
 def test_invalid_utf8_is_replaced(spark):
@@ -138,9 +152,18 @@ def test_balance_round_trip(spark, grain):
         assert any(r["value"] == '{"accountId":"X","date":"2024-02-29","rewardsPoint":-3}' for r in records)
 
 
-def test_bad_feed_value_fails(spark):
+@pytest.mark.parametrize(
+    "value",
+    [
+        '{"accountId":"A","rewardsPoint":"many"}',
+        '{"accountId":"A","rewardsPoint":5} xyz',
+        '{"accountId":{"id":"A"},"rewardsPoint":5}',
+        '{"accountId":"A"}',
+    ],
+)
+def test_bad_feed_value_fails(spark, value):
     feed = spark.createDataFrame(
-        [(b"A", b'{"accountId":"A","rewardsPoint":"many"}', "total_points", 0, 0, dt.datetime(2024, 1, 1), 0)],
+        [(b"A", value.encode(), "total_points", 0, 0, dt.datetime(2024, 1, 1), 0)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int",
     )
     with pytest.raises(JOB_FAILED):
@@ -148,7 +171,7 @@ def test_bad_feed_value_fails(spark):
 
 
 def test_decode_parses_each_record_once(spark):
-    env = spread_scan(envelope(spark, [(0, 0, "A", SAMPLE)]))
+    env = envelope(spark, [(0, 0, "A", SAMPLE)])
     tx = decode_transactions(env).where(F.col("key") != F.col("account_id"))
     plan = tx._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
