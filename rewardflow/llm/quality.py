@@ -20,15 +20,15 @@ _SPACES = r"[\x20\x09-\x0D]+"
 
 #: For each rule a measure of a document and the limits up to which it votes for the
 #: document and from which on it votes against it.
-RULES: dict[str, tuple[Column, float, float]] = {
-    "symbols per word": (F.col("n_symbols") / F.col("n_words"), 0.02, 0.1),
-    "share of words that end in a symbol": (F.col("n_marked_words") / F.col("n_words"), 0.02, 0.1),
-    "share of words in repeated phrases": (F.col("n_repeat_words") / F.col("n_words"), 0.1, 0.3),
-    "repeated lines per line": (F.col("n_dup_lines") / F.col("n_lines"), 0.1, 0.5),
-    "share of capital letters": (F.col("n_capitals") / F.col("word_chars"), 0.1, 0.3),
-    "exclamation marks per word": (F.col("n_shouts") / F.col("n_words"), 0.02, 0.1),
-    "distance from a usual word length": (F.abs(F.col("word_chars") / F.col("n_words") - 6.5), 2.5, 5.5),
-    "words per different word": (F.col("n_words") / F.col("n_different_words") / F.log2(F.col("n_words") + 1), 0.7, 1.5),
+RULES: dict[str, tuple[str, float, float]] = {
+    "symbols per word": ("n_symbols / n_words", 0.02, 0.1),
+    "share of words that end in a symbol": ("n_marked_words / n_words", 0.02, 0.1),
+    "share of words in repeated phrases": ("n_repeat_words / n_words", 0.1, 0.3),
+    "repeated lines per line": ("n_dup_lines / n_lines", 0.1, 0.5),
+    "share of capital letters": ("n_capitals / word_chars", 0.1, 0.3),
+    "exclamation marks per word": ("n_shouts / n_words", 0.02, 0.1),
+    "distance from a usual word length": ("abs(word_chars / n_words - 6.5)", 2.5, 5.5),
+    "words per different word": ("n_words / n_different_words / log2(n_words + 1)", 0.7, 1.5),
 }
 
 
@@ -65,7 +65,7 @@ def measure(docs: DataFrame) -> DataFrame:
     frame = docs.withColumn("__text", text).withColumn(
         "__words", F.when(F.col("__text") == "", F.split(F.lit(None), " ")).otherwise(F.split("__text", _SPACES))
     ).withColumn("__words", F.coalesce("__words", F.array().cast("array<string>")))
-    frame = frame.withColumn("__lines", F.filter(F.split("__text", "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != ""))
+    frame = frame.withColumn("__lines", F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != ""))
     next_word = lambda k: F.get("__words", k)
     windows = F.transform("__words", lambda word, k: F.xxhash64(word, next_word(k + 1), next_word(k + 2)))
     frame = _repeated_phrase_words(F.slice(windows, 1, F.greatest(F.size("__words") - 2, F.lit(0))), "n_repeat_words", frame)
@@ -87,7 +87,7 @@ def votes() -> Column:
     """One vote per rule: 1 for the document, -1 against it, 0 for none."""
     return F.array(
         *(
-            F.when(measured <= good, 1).when(measured >= bad, -1).otherwise(0).cast("byte")
+            F.when(F.expr(measured) <= good, 1).when(F.expr(measured) >= bad, -1).otherwise(0).cast("byte")
             for measured, good, bad in RULES.values()
         )
     )
