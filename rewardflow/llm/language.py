@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: N-grams of three letters are counted in this many classes.
@@ -94,14 +94,16 @@ def _shares(likely: np.ndarray, rounds: int = 30) -> np.ndarray:
 def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
     """Learn from documents with a ``lang`` that isn't null.
 
-    At most ``sample`` documents of each language are read, the same ones at every run:
-    those whose ``doc_id`` has the lowest hash. Their whole texts count. ``lang`` should
-    have few values, since the model holds a table for each.
+    About ``sample`` documents of each language are read, the same ones at every run: those
+    whose ``doc_id`` has the lowest hashes. Their whole texts count. ``lang`` should have few
+    values, since the model holds a table for each.
     """
-    known = docs.filter("lang is not null and text is not null")
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.select("doc_id", "lang", F.row_number().over(draw).alias("place")).filter(F.col("place") <= sample)
-    texts = known.select("doc_id", "text").join(drawn.select("doc_id", "lang"), "doc_id").select("lang", "text")
+    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = known.groupBy("lang").count().collect()
+    share = F.lit(0.0)
+    for lang, size in sizes:
+        share = F.when(F.col("lang") == lang, min(1.0, sample / size)).otherwise(share)
+    texts = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
