@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardflow.llm.storage import Scratch
+from rewardflow.llm.pieces import text_batches
 from rewardflow.llm.tokenizer import encoder
 
 BINS = 256
@@ -122,7 +123,7 @@ def pack_documents(docs: DataFrame, scratch: Scratch, vocabulary: str, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, met = encoder(vocabulary), TaskContext.get().partitionId(), np.zeros(BINS + 1, np.int64)
-        for batch in batches:
+        for batch in text_batches(batches):
             ids, tokens = model.encode([t or "" for t in batch["text"].to_pylist()])
             ids = np.insert(ids, np.cumsum(tokens), end_id).astype("<u4")
             tokens = tokens + 1

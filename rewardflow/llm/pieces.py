@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space other than the blank and the line feed; texts with it are cut slowly.
 _RARE_SPACE = re.compile("[\x00\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
@@ -107,7 +109,7 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
 
 
-def portions(texts: Iterable[str], size: int = 4_000_000) -> Iterator[list[str]]:
+def portions(texts: Iterable[str], size: int = 1_000_000) -> Iterator[list[str]]:
     """Texts in lists of about ``size`` characters; a longer text makes its own list."""
     own, held = [], 0
     for text in texts:
@@ -118,3 +120,18 @@ def portions(texts: Iterable[str], size: int = 4_000_000) -> Iterator[list[str]]
             own, held = [], 0
     if own:
         yield own
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each has about ``size`` bytes of ``text``, or one row.
+
+    What a task holds at a time then depends on the longest text, not on how many long ones
+    happen to arrive together.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
+        for a, b in zip(firsts, [*firsts[1:], batch.num_rows]):
+            yield batch.slice(a, b - a)

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rewardflow.llm.pieces import text_batches
 from rewardflow.llm.tokenizer import encoder
 
 BLOCK = 1 << 16
@@ -57,7 +58,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, offset = encoder(vocabulary), TaskContext.get().partitionId(), 0
         bits = max(model.size - 1, end_id, 1).bit_length()
-        for batch in batches:
+        for batch in text_batches(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             ids, lengths = model.encode(texts)
             ends = np.cumsum(lengths)

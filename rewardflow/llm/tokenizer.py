@@ -34,7 +34,7 @@ class TextEncoder:
         # A token that stands between words encoded together and occurs in none of them.
         self._between = "\n" if self._keeps_space else "0"
         self._mark = int(self._library([self._between])[0][0])
-        self._table = PieceTable(self._encode)
+        self._table = PieceTable(self._encode, limit=300_000)
 
     def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
