@@ -108,9 +108,9 @@ def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 own = counts.setdefault(lang, np.zeros(CLASSES, np.int64))
-                np.add(own, np.bincount(_grams(text), minlength=CLASSES), out=own)
+                np.add(own, np.bincount(_grams(text.as_py()), minlength=CLASSES), out=own)
         for lang, own in counts.items():
             met = np.flatnonzero(own)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(met), "gram": met, "n": own[met]})

@@ -77,7 +77,7 @@ def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     @F.arrow_udf("string")
     def without(texts: pa.Array, lines: pa.Array) -> pa.Array:
         kept = []
-        for text, drop in zip(texts.to_pylist(), lines.to_pylist()):
+        for text, drop in zip((t.as_py() for t in texts), lines.to_pylist()):
             if text is not None and drop:
                 gone = set(drop)
                 text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
