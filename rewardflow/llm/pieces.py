@@ -126,7 +126,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> It
     """Cut record batches so that each has about ``size`` bytes of ``text``, or one row.
 
     What a task holds at a time then depends on the longest text, not on how many long ones
-    happen to arrive together.
+    happen to arrive together. After the last batch, memory that Arrow keeps in reserve is freed.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -135,3 +135,4 @@ def text_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> It
         firsts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
         for a, b in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # the worker outlives its task
