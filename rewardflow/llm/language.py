@@ -4,6 +4,9 @@ A text is taken as a mixture: each short stretch is in one language, and the sha
 languages are unknown. Expectation-maximisation estimates the shares from how likely each
 language is to write the stretches' n-grams. More languages always explain a text at least
 as well, so a set of languages pays a price for its size, and the best set wins.
+
+That only compares the learned languages with each other. Whether a text is in any of them
+is told by how likely they make its stretches, against those of labelled texts.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ STRETCH = 24
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
+#: Labelled texts have this share of their stretches within the limit of surprise.
+_WITHIN = 0.99
 
 
 def _grams(text: str) -> np.ndarray:
@@ -35,12 +40,18 @@ def _grams(text: str) -> np.ndarray:
     return (mixed * np.uint32(2654435761)) >> np.uint32(16)
 
 
+#: The class of n-grams without letters, which tell nothing.
+_BLANK = _grams(" ")[0]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language the logarithm of the share of every n-gram class."""
+    """For each language the logarithm of the share of every n-gram class, and the number of
+    n-grams that the shares are from."""
 
     languages: list[str]
     weights: np.ndarray
+    sizes: np.ndarray
 
     def mixture(self, text: str | None) -> tuple[dict[str, float], float]:
         """The languages of a text with their shares, and how sure the main one is.
@@ -72,6 +83,33 @@ class LanguageModel:
         return {self.languages[k]: float(s) for k, s in zip(chosen, shares)}, score
 
 
+def _surprise(likely: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """How far each stretch is less likely than a language's usual text, in units that grow
+    with the stretch as chance does. Takes the logarithms of its n-grams' shares."""
+    starts = np.arange(0, max(len(likely) - STRETCH // 2, 1), STRETCH)  # a short rest joins the stretch before it
+    lengths = np.diff(starts, append=len(likely))
+    return np.add.reduceat(usual - likely, starts) / np.sqrt(lengths)[:, None]
+
+
+@dataclass(frozen=True)
+class KnownText:
+    """Tells stretches in one of the model's languages from others. For each language,
+    ``usual`` is the mean logarithm of its n-grams' shares and ``limits`` the surprise that
+    few stretches of its labelled texts exceed."""
+
+    model: LanguageModel
+    usual: np.ndarray
+    limits: np.ndarray
+
+    def share(self, text: str | None) -> float:
+        """The share of a text's stretches that are in any of the languages; 0 without letters."""
+        if not self.model.languages or not text or not _LETTER.search(text):
+            return 0.0
+        grams = _grams(text)
+        found = _surprise(self.model.weights[grams[grams != _BLANK]], self.usual)
+        return float((found <= self.limits).any(1).mean())
+
+
 def _log_sum(x: np.ndarray) -> np.ndarray:
     top = x.max(1, keepdims=True)
     return (top + np.log(np.exp(x - top).sum(1, keepdims=True)))[:, 0]
@@ -91,6 +129,16 @@ def _shares(likely: np.ndarray, rounds: int = 30) -> np.ndarray:
     return shares
 
 
+def _labelled(docs: DataFrame, sample: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``sample`` documents of each language."""
+    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = known.groupBy("lang").count().collect()
+    share = F.lit(0.0)
+    for lang, size in sizes:
+        share = F.when(F.col("lang") == lang, min(1.0, sample / size)).otherwise(share)
+    return known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+
+
 def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
     """Learn from documents with a ``lang`` that isn't null.
 
@@ -98,12 +146,7 @@ def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
     whose ``doc_id`` has the lowest hashes. Their whole texts count. ``lang`` should have few
     values, since the model holds a table for each.
     """
-    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = known.groupBy("lang").count().collect()
-    share = F.lit(0.0)
-    for lang, size in sizes:
-        share = F.when(F.col("lang") == lang, min(1.0, sample / size)).otherwise(share)
-    texts = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    texts = _labelled(docs, sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -122,7 +165,41 @@ def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
     place = {lang: k for k, lang in enumerate(languages)}
     rows = np.fromiter((place[lang] for lang in found["lang"].to_pylist()), np.int64, len(found))
     counts[found["gram"].to_numpy(), rows] += found["n"].to_numpy()
-    return LanguageModel(languages, np.log(counts / counts.sum(0)).astype(np.float32))
+    return LanguageModel(languages, np.log(counts / counts.sum(0)).astype(np.float32), counts.sum(0))
+
+
+def learn_limits(docs: DataFrame, model: LanguageModel, sample: int = 1000) -> KnownText:
+    """Learn how likely a language makes its own texts, from the documents and the ``sample``
+    that ``model`` was trained with. Each text is judged by what the others teach."""
+    usual = (np.exp(model.weights) * model.weights).sum(0)
+    place = {lang: k for k, lang in enumerate(model.languages)}
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                grams, k = _grams(text.as_py()), place[lang]
+                own = np.bincount(grams, minlength=CLASSES)
+                met = grams[grams != _BLANK]
+                if not len(met):
+                    continue
+                others = np.maximum(np.exp(model.weights[met, k].astype(float)) * model.sizes[k] - own[met], 0.5)
+                found = _surprise(np.log(others / (model.sizes[k] - len(grams)))[:, None], usual[k])[:, 0]
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "surprise": found})
+
+    judged = _labelled(docs, sample).mapInArrow(judge, "lang string, surprise double")
+    rows = judged.groupBy("lang").agg(F.percentile_approx("surprise", _WITHIN)).collect()
+    found = dict(map(tuple, rows))
+    return KnownText(model, usual, np.array([found.get(lang, 0.0) for lang in model.languages]))
+
+
+def known_share(text: Column, known: KnownText) -> Column:
+    """The share of a text that is in any learned language, 0 to 1 (see ``KnownText``)."""
+
+    @F.arrow_udf("double")
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([known.share(text.as_py()) for text in texts], pa.float64())
+
+    return find(text)
 
 
 def detect(text: Column, model: LanguageModel) -> Column:
