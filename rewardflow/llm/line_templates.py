@@ -1,16 +1,21 @@
 """Lines that documents share, recognised by template as log parsers do.
 
-A line's template is the leaf that it reaches in a tree of fixed depth (He et al., "Drain:
-An Online Log Parsing Approach with Fixed Depth Tree"): the first level is its number of
-words, the next ones are its leading words, and what lies deeper may vary. Words with a
-digit vary from line to line (dates, numbers, versions) and count as equal at every level.
-A template that several documents have is boilerplate or copied text; it stays in the
-first of them and is dropped from the others.
+A line's template is found in a tree of fixed depth (He et al., "Drain: An Online Log Parsing
+Approach with Fixed Depth Tree"): the first level is its number of words, the next ones are
+its leading words. Words with a digit vary from line to line (dates, numbers, versions) and
+count as equal, except in lines that are made mostly of them. Lines that reach the same leaf
+share a template if all their words are equal, or enough of them equal those of the leaf's
+first line.
+
+A template that several documents have is boilerplate or copied text; it stays in the first
+of them and is dropped from the others.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
@@ -19,50 +24,104 @@ from pyspark.sql import functions as F
 
 from rewardflow.llm.storage import Scratch
 
-#: Leading words that a template holds; whole lines up to this length.
+#: Leading words that lead to a leaf; whole lines up to this length.
 DEPTH = 8
 #: Lines with fewer words are too common by themselves to tell anything.
 LEAST_WORDS = 5
+#: The share of words that a line has in common with the first one of its template.
+ALIKE = 0.7
 
 _DIGIT = re.compile(r"\d")
 
 
-def template(line: str) -> str | None:
-    """The template of a line, as text; None for a line that is too short."""
-    words = line.split()
-    if len(words) < LEAST_WORDS:
-        return None
-    return " ".join([str(len(words)), *("<*>" if _DIGIT.search(w) else w for w in words[:DEPTH])])
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _templates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0) and the hash of its ``template`` for each line that has one."""
+def _general(words: list[str]) -> tuple[list[str], bool]:
+    """The words with those that vary made equal, and whether the line has a template. A line
+    made mostly of words that vary has none and stays as it is."""
+    general = ["<*>" if _DIGIT.search(w) else w for w in words]
+    return (words, False) if 2 * general.count("<*>") > len(words) else (general, True)
 
-    @F.arrow_udf("array<struct<line:int,template:long>>")
+
+def _units(text: str) -> Iterator[tuple[int, list[str], bool]]:
+    """The lines of a text that are compared, numbered from 0, each with its general words and
+    whether it has a template."""
+    digits = [m.start() for m in _DIGIT.finditer(text)]
+    digits.append(len(text))
+    start = 0
+    for k, line in enumerate(text.split("\n")):
+        end = start + len(line)
+        if len(words := line.split()) >= LEAST_WORDS:
+            yield k, *(_general(words) if digits[bisect_left(digits, start)] < end else (words, True))
+        start = end + 1
+
+
+def _find_units(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``unit``, and the hashes of its ``leaf`` and of all its words (``content``)."""
+
+    @F.arrow_udf("array<struct<unit:int,leaf:long,content:long>>")
     def find(texts: pa.Array) -> pa.Array:
-        lines, hashes, ends = [], [], [0]
+        units, leaves, contents, ends = [], [], [], [0]
         for text in texts:
-            for k, line in enumerate((text.as_py() or "").split("\n")):
-                if found := template(line):
-                    lines.append(k)
-                    hashes.append(xxhash.xxh64_intdigest(found.encode("utf-8", "surrogatepass")) - (1 << 63))
-            ends.append(len(lines))
-        items = pa.StructArray.from_arrays([pa.array(lines, pa.int32()), pa.array(hashes, pa.int64())], ["line", "template"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)
+            for unit, words, templated in _units(text.as_py() or ""):
+                content = _hash(" ".join(words))
+                units.append(unit)
+                contents.append(content)
+                leaves.append(_hash(" ".join([str(len(words)), *words[:DEPTH]])) if templated and len(words) > DEPTH else content)
+            ends.append(len(units))
+        items = [pa.array(units, pa.int32()), pa.array(leaves, pa.int64()), pa.array(contents, pa.int64())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(items, ["unit", "leaf", "content"]))
 
     return docs.select("doc_id", F.inline(find("text")))
 
 
-def shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines to drop of each document that has any: ``doc_id`` and ``lines`` (from 0).
-
-    These are the lines whose template also occurs in a document with a smaller ``doc_id``.
-    """
-    found = scratch.save(_templates(docs.select("doc_id", "text").filter("doc_id is not null")), "templates")
-    first = found.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = scratch.save(first.filter("first_id < last_id").select("template", "first_id"), "shared")
-    again = found.join(shared, "template").filter("doc_id > first_id")
-    return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
+    """``content``, ``last_id`` and ``first_id`` for contents that are like the first one of
+    their leaf, which document ``first_id`` has. Only leaves with several contents are looked at."""
+
+    @F.arrow_udf("array<struct<content:long,words:array<string>>>")
+    def read(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, some in zip(texts, wanted.to_pylist()):
+            some, found = set(some), {}
+            for _, words, _ in _units(text.as_py() or ""):
+                if len(words) > DEPTH and (content := _hash(" ".join(words))) in some:
+                    found[content] = words
+            rows.append([{"content": c, "words": w} for c, w in found.items()])
+        return pa.array(rows, pa.list_(pa.struct([("content", pa.int64()), ("words", pa.list_(pa.string()))])))
+
+    contents = contents.filter("leaf != content")  # the others are alone in their leaf
+    leaves = contents.groupBy("leaf").agg(F.min("first_id").alias("head_id"), F.max("last_id").alias("end_id"), F.count("*").alias("n"))
+    forked = contents.join(leaves.filter("n > 1 and head_id < end_id").select("leaf", "head_id"), "leaf")
+    forked = scratch.save(forked.select("leaf", "content", "first_id", "last_id", "head_id"), "forked")
+    wanted = forked.groupBy("first_id").agg(F.collect_set("content").alias("wanted"))
+    texts = docs.join(wanted, docs["doc_id"] == wanted["first_id"])
+    words = texts.select(F.inline(read("text", "wanted"))).dropDuplicates(["content"])
+    known = scratch.save(forked.join(words, "content"), "words")
+    heads = known.filter("first_id = head_id").groupBy("leaf").agg(F.min("content").alias("content"))
+    heads = heads.join(known.select("content", F.col("words").alias("head_words")), "content").select("leaf", "head_words")
+    equal = F.size(F.filter(F.zip_with("words", "head_words", lambda a, b: a == b), lambda same: same))
+    return known.join(heads, "leaf").filter(equal >= ALIKE * F.size("words")).select("content", "last_id", F.col("head_id").alias("first_id"))
+
+
+def shared_units(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines of each document that a document with a smaller ``doc_id`` also has:
+    ``doc_id`` and ``units`` (lines from 0)."""
+    docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    found = scratch.save(_find_units(docs), "units")
+    contents = found.groupBy("leaf", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    contents = scratch.save(contents, "contents")
+    several = contents.select("content", "last_id", "first_id").union(_alike(docs, contents, scratch)).filter("first_id < last_id")
+    shared = scratch.save(several.groupBy("content").agg(F.min("first_id").alias("first_id")), "shared")
+    again = found.join(shared, "content").filter("doc_id > first_id")
+    return again.groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
+
+
+def _without(text: str, shared: set[int]) -> tuple[str, int]:
+    """A text without its shared lines, and how many there were."""
+    return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in shared), len(shared)
 
 
 def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -70,22 +129,21 @@ def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     and ``lines_dropped``, their number.
 
     Lines of fewer than ``LEAST_WORDS`` words stay, and so do lines that only repeat within
-    their document. Rows that share a ``doc_id`` are one document. A null text stays null,
-    and rows without ``doc_id`` stay as they are. A document can end up empty.
+    their document. Rows that share a ``doc_id`` are one document. A null text stays
+    null, and rows without ``doc_id`` stay as they are. A document can end up empty.
     """
 
-    @F.arrow_udf("string")
-    def without(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        kept = []
-        for text, drop in zip((t.as_py() for t in texts), lines.to_pylist()):
-            if text is not None and drop:
-                gone = set(drop)
-                text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+    @F.arrow_udf("struct<text:string,changed:int>")
+    def without(texts: pa.Array, units: pa.Array) -> pa.Array:
+        kept, changed = [], []
+        for text, shared in zip((t.as_py() for t in texts), units.to_pylist()):
+            text, count = _without(text, set(shared)) if text is not None and shared else (text, 0)
             kept.append(text)
-        return pa.array(kept, pa.string())
+            changed.append(count)
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(changed, pa.int32())], ["text", "changed"])
 
-    drops = shared_lines(docs, scratch).select(F.col("doc_id").alias("__doc_id"), F.col("lines").alias("__lines"))
+    drops = shared_units(docs, scratch).select(F.col("doc_id").alias("__doc_id"), F.col("units").alias("__units"))
     joined = docs.join(drops, docs["doc_id"] == drops["__doc_id"], "left")
-    count = F.coalesce(F.size("__lines"), F.lit(0)).alias("lines_dropped")
-    columns = [without("text", "__lines").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, count)
+    left = without("text", "__units")
+    columns = [left["text"].alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    return joined.select(*columns, left["changed"].alias("lines_dropped"))

@@ -112,6 +112,15 @@ def test_shared_lines_stay_in_the_first_document(spark, documents):
     assert [got[k]["lines_dropped"] for k in range(7)] == [0, 1, 0, 0, 0, 0, 2]
 
 
+def test_different_lines_with_the_same_opening_stay(spark, documents):
+    opening, rest = " ".join(prose(8, 1)), prose(30, 2)
+    tables = ["\n".join(" ".join(str(doc * 1000 + row * 10 + k) for k in range(6)) for row in range(5)) for doc in (1, 2)]
+    changed = " ".join(["changed", *rest[1:]])
+    texts = [f"{opening} {' '.join(rest)}", f"{opening} {' '.join(prose(30, 4))}", *tables, f"{opening} {changed}", tables[0]]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_shared_lines(documents(texts), Scratch(spark, "t")).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: texts[3], 4: "", 5: ""}
+
+
 def test_shards_are_even_and_stay_when_one_joins(documents):
     names = [f"s{k}" for k in range(10)]
     table, wider = sharding.lookup_table(names, 1009), sharding.lookup_table([*names, "new"], 1009)
