@@ -1,4 +1,4 @@
-"""Lines that documents share, recognised by template as log parsers do.
+"""Lines and passages that documents share, recognised by template as log parsers do.
 
 A line's template is found in a tree of fixed depth (He et al., "Drain: An Online Log Parsing
 Approach with Fixed Depth Tree"): the first level is its number of words, the next ones are
@@ -7,8 +7,9 @@ count as equal, except in lines that are made mostly of them. Lines that reach t
 share a template if all their words are equal, or enough of them equal those of the leaf's
 first line.
 
-A template that several documents have is boilerplate or copied text; it stays in the first
-of them and is dropped from the others.
+Sentences go through the same tree, so a passage is found wherever it stands in a paragraph
+and however its lines are broken. What several documents have is boilerplate or copied text;
+it stays in the first of them and is dropped from the others.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ from rewardflow.llm.storage import Scratch
 DEPTH = 8
 #: Lines with fewer words are too common by themselves to tell anything.
 LEAST_WORDS = 5
+#: Shared sentences that follow each other are a passage from this many words on.
+LEAST_PASSAGE = 20
 #: The share of words that a line has in common with the first one of its template.
 ALIKE = 0.7
 
 _DIGIT = re.compile(r"\d")
+_END = re.compile(r"[.!?…\n](?:(?<=\n)\s*\n|(?<!\n)[\"')\]»”’]*\s+)")
 
 
 def _hash(text: str) -> int:
@@ -45,9 +49,15 @@ def _general(words: list[str]) -> tuple[list[str], bool]:
     return (words, False) if 2 * general.count("<*>") > len(words) else (general, True)
 
 
+def _sentences(text: str) -> list[tuple[int, int]]:
+    """Where each sentence starts and ends. It can go on over a line break, not a blank line."""
+    ends = [m.end() for m in _END.finditer(text)]
+    return list(zip([0, *ends], [*ends, len(text)]))
+
+
 def _units(text: str) -> Iterator[tuple[int, list[str], bool]]:
-    """The lines of a text that are compared, numbered from 0, each with its general words and
-    whether it has a template."""
+    """The lines (numbered from 0) and sentences (from -1 downwards) of a text that are
+    compared, each with its general words and whether it has a template."""
     digits = [m.start() for m in _DIGIT.finditer(text)]
     digits.append(len(text))
     start = 0
@@ -56,6 +66,9 @@ def _units(text: str) -> Iterator[tuple[int, list[str], bool]]:
         if len(words := line.split()) >= LEAST_WORDS:
             yield k, *(_general(words) if digits[bisect_left(digits, start)] < end else (words, True))
         start = end + 1
+    for k, (start, end) in enumerate(_sentences(text)):
+        if words := text[start:end].split():
+            yield -1 - k, *(_general(words) if digits[bisect_left(digits, start)] < end else (words, True))
 
 
 def _find_units(docs: DataFrame) -> DataFrame:
@@ -107,8 +120,8 @@ def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def shared_units(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines of each document that a document with a smaller ``doc_id`` also has:
-    ``doc_id`` and ``units`` (lines from 0)."""
+    """The lines and sentences of each document that a document with a smaller ``doc_id``
+    also has: ``doc_id`` and ``units`` (lines from 0, sentences from -1 downwards)."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     found = scratch.save(_find_units(docs), "units")
     contents = found.groupBy("leaf", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -119,17 +132,50 @@ def shared_units(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return again.groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
 
 
+def _passages(text: str, shared: set[int]) -> list[tuple[int, int]]:
+    """Where the shared sentences stand that are long enough together."""
+    found, run, size = [], [], 0
+    for k, (start, end) in enumerate([*_sentences(text), (0, 0)]):
+        words = len(text[start:end].split())
+        if -1 - k in shared:
+            run.append((start, end))
+            size += words
+        elif words or start == end:
+            found += run if size >= LEAST_PASSAGE else []
+            run, size = [], 0
+    return found
+
+
 def _without(text: str, shared: set[int]) -> tuple[str, int]:
-    """A text without its shared lines, and how many there were."""
-    return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in shared), len(shared)
+    """A text without its shared lines and passages, and how many lines that changes."""
+    passages, next_one = _passages(text, shared), 0
+    kept, changed, start = [], 0, 0
+    for k, line in enumerate(text.split("\n")):
+        end, at, parts = start + len(line), start, []
+        while next_one < len(passages) and passages[next_one][0] < end:
+            parts.append(text[at : max(at, passages[next_one][0])])
+            at = min(passages[next_one][1], end)
+            if passages[next_one][1] > end:
+                break  # it goes on in the next line
+            next_one += 1
+        if k in shared or parts:
+            changed += 1
+            line = "" if k in shared else ("".join(parts) + text[at:end]).rstrip()
+            if line:
+                kept.append(line)
+        else:
+            kept.append(line)
+        start = end + 1
+    return "\n".join(kept), changed
 
 
 def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """All columns of ``docs``, with ``text`` free of lines that earlier documents have,
-    and ``lines_dropped``, their number.
+    """All columns of ``docs``, with ``text`` free of lines and passages that earlier documents
+    have, and ``lines_dropped``, the number of lines that went or lost a part.
 
-    Lines of fewer than ``LEAST_WORDS`` words stay, and so do lines that only repeat within
-    their document. Rows that share a ``doc_id`` are one document. A null text stays
+    Lines of fewer than ``LEAST_WORDS`` words stay unless they belong to a passage, and so does
+    what only repeats within its document. A passage is one or more sentences in a row with
+    ``LEAST_PASSAGE`` words. Rows that share a ``doc_id`` are one document. A null text stays
     null, and rows without ``doc_id`` stay as they are. A document can end up empty.
     """
 

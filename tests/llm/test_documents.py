@@ -112,6 +112,22 @@ def test_shared_lines_stay_in_the_first_document(spark, documents):
     assert [got[k]["lines_dropped"] for k in range(7)] == [0, 1, 0, 0, 0, 0, 2]
 
 
+def test_shared_passages_go_from_the_middle_of_paragraphs(spark, documents):
+    words = prose(60, 3)
+    sentences = [" ".join(words[k : k + 12]) + "." for k in range(0, 60, 12)]
+    own = [" ".join(prose(15, seed)) + "." for seed in range(10, 16)]
+    texts = [
+        f"{own[0]} {' '.join(sentences)} {own[1]}",
+        f"{own[2]} {' '.join(sentences)} {own[3]}",
+        f"{own[4]}\n{' '.join(sentences).replace(words[30], words[30] + chr(10), 1)} {own[5]}",
+        f"{own[0][:-1]} and more. {sentences[0]} {own[1][:-1]} and more.",  # one short sentence is no passage
+    ]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_shared_lines(documents(texts), Scratch(spark, "t")).collect()}
+    assert got[0] == texts[0] and got[3] == texts[3]
+    assert got[1] == f"{own[2]} {own[3]}"
+    assert got[2].split() == f"{own[4]} {own[5]}".split()
+
+
 def test_different_lines_with_the_same_opening_stay(spark, documents):
     opening, rest = " ".join(prose(8, 1)), prose(30, 2)
     tables = ["\n".join(" ".join(str(doc * 1000 + row * 10 + k) for k in range(6)) for row in range(5)) for doc in (1, 2)]
