@@ -124,7 +124,7 @@ WORDS = regex.compile(
 )
 
 
-def _byte_letters() -> dict[str, str]:
+def byte_letters() -> dict[str, str]:
     """The letters by which byte-level vocabulary files write bytes: printable bytes as
     themselves, the others from U+0100 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -138,7 +138,7 @@ class ByteLevelTable:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             found = json.load(file)
-        letters = str.maketrans(_byte_letters())
+        letters = str.maketrans(byte_letters())
         ids = found["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in found["model"]["merges"]]
         ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}

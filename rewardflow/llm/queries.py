@@ -1,7 +1,7 @@
-"""The corpus operators applied to the ``documents`` table of a dataset folder.
+"""The corpus operators applied to the ``documents`` and ``embeddings`` of a dataset folder.
 
-Each function takes the session and the folder and returns one row per document, or per
-piece of one. Vocabulary files lie in the folder that ``TOKENIZER_DIR`` names.
+Each function takes the session and the folder and returns one row per document or vector,
+or per piece of one. Vocabulary files lie in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.llm import (
+    alignment,
     language,
     line_templates,
+    neighbours,
     packing,
     quality,
     sentence_pieces,
@@ -22,8 +24,10 @@ from rewardflow.llm import (
     syncmers,
     token_counts,
     token_files,
+    whitening,
 )
 from rewardflow.llm.storage import Scratch
+from rewardflow.llm.vectors import sound_vectors
 from rewardflow.sources.tables import read_table
 
 #: Shards of a training run, one for each reader.
@@ -32,6 +36,8 @@ SHARDS = [f"shard-{k:03d}" for k in range(64)]
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 TOKEN_LIMIT = 512
+#: Whitened components kept of each vector.
+COMPONENTS = 32
 
 
 def vocabulary(name: str) -> str:
@@ -110,3 +116,46 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's sentence-piece ids and of the text decoded from them."""
     return sentence_pieces.round_trip_digests(_documents(spark, data_dir), vocabulary("piece_bpe_32k.model"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document.
+
+    Returns ``doc_id``, the tokens of each (``n_a``, ``n_b``), ``n_groups``, ``n_links``, and how
+    well the links agree with the corpus (see ``alignment.alignment_strength``). Each group
+    has one link, between the tokens that end it.
+    """
+    scratch = Scratch(spark, "token_alignment")
+    aligned, links = alignment.align_documents(
+        _documents(spark, data_dir), scratch, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    )
+    found = alignment.alignment_strength(aligned, links).withColumn("n_links", F.col("n_groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector, among all others: ``query_id``,
+    ``rank``, ``vec_id``, ``score`` (see ``neighbours.nearest_neighbours``)."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    is_query = F.col("vec_id") % 100 == 0
+    return neighbours.nearest_neighbours(vectors, "vec_id", "embedding", is_query, 10, Scratch(spark, "nearest_vectors"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ``COMPONENTS`` whitened components of every vector, a row for each.
+
+    Entries are taken as whole 64ths from -1,000,000 on, so that sums of them are exact:
+    ``deviation`` can be compared between runs to the last digit.
+    """
+    vectors = sound_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    stored = Scratch(spark, "whitened_vectors").save(vectors.select("vec_id", fixed.alias("entries")))
+    model = whitening.fit_whitening(stored, "entries", COMPONENTS)
+    error = whitening.identity_error(stored, "entries", model)
+    explained = F.array(*map(F.lit, (model.variances / model.total_variance).tolist())).cast("array<double>")
+    found = whitening.whiten(stored, "entries", model)
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
