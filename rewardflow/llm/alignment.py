@@ -8,19 +8,16 @@ other.
 A stretch of text gives a ``Fragment``: the tokens before the first common end, the closed
 groups, and the tokens after the last common end. Joining fragments is associative, so a
 long text is cut into byte ranges that separate tasks encode, and their fragments are joined
-in a tree of grouped stages. The words of a text are its smallest fragments, and each
-distinct word is encoded once in a worker.
+in a tree of grouped stages.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardflow.llm.pieces import gather, sums, text_batches
-from rewardflow.llm.prefixes import byte_letters
+from rewardflow.llm.pieces import sums, text_batches
+from rewardflow.llm.prefixes import WORDS, byte_letters
 from rewardflow.llm.storage import Scratch
 
 #: Characters of a byte range; longer texts are divided among tasks.
 RANGE = 1 << 15
 #: Fragments that one call joins.
 FAN_IN = 16
-#: Words that a worker remembers, and their characters.
-MOST_WORDS, MOST_LETTERS = 300_000, 10_000_000
+#: Bytes of text that a worker aligns at a time.
+PORTION = 1_000_000
 
 #: A blank after another sign. No token of either vocabulary reaches across its start.
 _WORD_START = re.compile(r" (?<=\S )")
@@ -70,12 +67,6 @@ class Fragment(NamedTuple):
         body = ";".join(filter(None, (self.body, f"{open_a}|{open_b}", other.body)))
         return Fragment(True, self.head_a, self.head_b, body, other.tail_a, other.tail_b)
 
-    @staticmethod
-    def closed(groups: str) -> Fragment:
-        """The fragment of a stretch that starts and stops at common ends."""
-        first, _, rest = groups.partition(";")
-        return Fragment(True, *first.split("|"), rest) if groups else Fragment()
-
     def groups(self) -> str:
         """All groups of a whole text."""
         return ";".join(filter(None, (f"{self.head_a}|{self.head_b}", self.body))) if self.ends else ""
@@ -90,101 +81,86 @@ class Aligner:
     model that puts a blank before each text. Special strings in texts are plain text."""
 
     def __init__(self, byte_level: str, pieces: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_file(byte_level)
-        self._a.encode_special_tokens = True
+        import tiktoken
+
+        with open(byte_level, encoding="utf-8") as file:
+            found = json.load(file)
+        letters, special = {k: ord(v) for k, v in byte_letters().items()}, {t["content"] for t in found["added_tokens"]}
+        # Ids rise in the order of the merges, so they can serve as ranks.
+        ranks = {bytes(map(letters.__getitem__, s)): k for s, k in found["model"]["vocab"].items() if s not in special}
+        self._a = tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        letters = {letter: ord(byte) for letter, byte in byte_letters().items()}
-        self._a_bytes = {k: bytes(letters.get(c, 0) for c in s) for s, k in self._a.get_vocab().items()}
+        self._a_bytes = {k: own for own, k in ranks.items()}
         names = map(self._b.id_to_piece, range(self._b.get_piece_size()))
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(names)]
         self._blank = self._b.piece_to_id("▁")
-        self._forget()
+        self._sizes = [np.zeros(max(ranks.values()) + 1, np.int64), np.array(list(map(len, self._b_bytes)))]
+        self._sizes[0][list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
+        # How ids are written: within a group, and as the last ones of their side.
+        self._written = [f"{k}{sign}" for size, signs in zip(map(len, self._sizes), (",|", ",;")) for k in range(size) for sign in signs]
 
-    def _forget(self) -> None:
-        self._index: dict[str, int] = defaultdict(None)
-        self._index.default_factory = self._index.__len__  # a new word gets the next number
-        self._groups: list[str] = []
-        self._links, self._facts, self._letters = np.empty(0, np.int64), np.empty((0, 4), np.int64), 0
-
-    def link(self, a: int, b: int) -> int:
+    def link(self, a: int | np.ndarray, b: int | np.ndarray) -> int | np.ndarray:
         return a * len(self._b_bytes) + b
 
-    def _tokens(self, words: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int], bool]]:
-        """The tokens of each word, given without its blank, the bytes where they end, and
-        whether both sides spell the word."""
-        found = self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, found, self._b.encode(words, num_threads=1)):
-            a, b = a.ids, b if word else [self._blank]
-            a_bytes, b_bytes = [self._a_bytes[k] for k in a], [self._b_bytes[k] for k in b]
-            same = b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode()
-            yield a, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes))), same
-
-    def _part(self, tokens: tuple, after: int, upto: int) -> tuple[Fragment, list[int], int, int]:
-        """The fragment, links and numbers of tokens of a word for those that end in a byte range."""
-        a, a_ends, b, b_ends, _ = tokens
-        a_ends = {end: k for k, end in enumerate(a_ends) if after < end <= upto}
-        b_ends = {end: k for k, end in enumerate(b_ends) if after < end <= upto}
-        shared = [end for end in a_ends if end in b_ends]
-        links = [self.link(a[a_ends[end]], b[b_ends[end]]) for end in shared]
-        texts = []
-        for ids, ends in ((a, a_ends), (b, b_ends)):
-            bounds = [min(ends.values(), default=0), *(ends[end] + 1 for end in shared), max(ends.values(), default=-1) + 1]
-            texts.append([",".join(map(str, ids[x:y])) for x, y in zip(bounds, bounds[1:])])
-        (head_a, *rest_a), (head_b, *rest_b) = texts
-        if not shared:
-            return Fragment(False, head_a, head_b), links, len(a_ends), len(b_ends)
-        body = ";".join(f"{x}|{y}" for x, y in zip(rest_a[:-1], rest_b[:-1]))
-        return Fragment(True, head_a, head_b, body, rest_a[-1], rest_b[-1]), links, len(a_ends), len(b_ends)
-
-    def _learn(self, words: list[str]) -> None:
-        links, facts = [], []
-        for word, tokens in zip(words, self._tokens(words)):
-            fragment, own, n_a, n_b = self._part(tokens, 0, len(word.encode()) + 1)
-            self._groups.append(fragment.groups())
-            links += own
-            facts.append((n_a, n_b, len(own), tokens[-1]))
-            self._letters += len(word)
-        self._links = np.concatenate([self._links, np.array(links, np.int64)])
-        self._facts = np.concatenate([self._facts, np.array(facts, np.int64)])
-
-    def words(self, texts: list[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """For texts given as lists of words: their groups, their links in a row, and a row of
-        facts each: tokens of both sides, links, and words that one side doesn't spell."""
-        if len(self._index) > MOST_WORDS or self._letters > MOST_LETTERS:
-            self._forget()
-        known, number = len(self._index), self._index.__getitem__
-        numbers = [list(map(number, words)) for words in texts]
-        if len(self._index) > known:
-            self._learn(list(islice(self._index, known, None)))
-        groups = [";".join(map(self._groups.__getitem__, own)) for own in numbers]
-        flat, counts = np.array([k for own in numbers for k in own], np.int64), np.array(list(map(len, numbers)), np.int64)
-        facts = self._facts[flat]
-        starts = (np.cumsum(self._facts[:, 2]) - self._facts[:, 2])[flat]
-        own_facts = np.stack([sums(facts[:, k], counts) for k in range(3)] + [counts - sums(facts[:, 3], counts)], axis=1)
-        return groups, gather(self._links, starts, facts[:, 2]), own_facts
-
-    def byte_range(self, text: str, after: int, upto: int) -> tuple[Fragment, np.ndarray, np.ndarray]:
-        """The fragment, links and facts of a stretch that starts with a blank, for tokens
-        that end after byte ``after`` of its first word and up to byte ``upto`` of the text."""
-        first, *inner = _WORD_START.split(text[1:])
-        inner, last = inner[:-1], inner[-1:]
-        before_last = len(text.encode()) - len(last[0].encode()) - 1 if last else 0
-        found = []
-        for k, (word, tokens) in enumerate(zip([first, *last], self._tokens([first, *last]))):
-            size = len(word.encode()) + 1
-            found.append((*self._part(tokens, 0 if k else after, min(size, upto - before_last * k)), tokens[-1]))
-        parts, links = [f[0] for f in found], [np.array(f[1], np.int64) for f in found]
-        facts = sum(np.array([n_a, n_b, len(own), not same]) for _, own, n_a, n_b, same in found)
-        if inner:
-            (groups,), own, more = self.words([inner])
-            parts.insert(1, Fragment.closed(groups))
-            links.insert(1, own)
-            facts = facts + more[0]
-        return reduce(Fragment.__add__, parts), np.concatenate(links), facts
+    def _encode(self, spaced: str) -> tuple[list[int], list[int], bool]:
+        """The tokens of a text given with its blank, and whether both sides spell it."""
+        a, b = self._a.encode_ordinary(spaced), self._b.encode(spaced[1:]) or [self._blank]
+        same = b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b)) == spaced.encode()
+        return a, b, same
+
+    def _last(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes where the tokens of both sides end, and whether they end a group."""
+        a_ends, b_ends = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+        ends = np.zeros((2, max(a_ends[-1:].sum(), b_ends[-1:].sum()) + 1), bool)
+        ends[0, a_ends] = ends[1, b_ends] = True
+        return a_ends, b_ends, ends[1, a_ends], ends[0, b_ends]
+
+    def _write(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> np.ndarray:
+        """Tokens of closed groups in the order in which they are written, as places in ``_written``."""
+        a_bounds, b_bounds = np.flatnonzero(a_last) + 1, np.concatenate([[0], np.flatnonzero(b_last) + 1])
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + b_bounds[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        order[np.arange(len(b)) + a_bounds[np.cumsum(b_last) - b_last]] = 2 * (len(self._sizes[0]) + b) + b_last
+        return order
+
+    def _text(self, order: np.ndarray) -> str:
+        return "".join(map(self._written.__getitem__, order.tolist()))[:-1]
+
+    def whole(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The groups of each text, the links of all texts in a row, and a row of numbers for
+        each text: tokens of both sides and links. Texts without tokens have no groups."""
+        found = [self._encode(" " + text) if text else ([], [], True) for text in texts]
+        found = [(a, b) if same else ([], []) for a, b, same in found]
+        sizes = np.array([(len(a), len(b)) for a, b in found], np.int64).reshape(-1, 2)
+        a, b = (np.fromiter((k for pair in found for k in pair[side]), np.int64, sizes[:, side].sum()) for side in (0, 1))
+        _, _, a_last, b_last = self._last(a, b)
+        order, ends = self._write(a, b, a_last, b_last), np.cumsum(sizes.sum(axis=1))
+        groups = [self._text(order[end - size : end]) for end, size in zip(ends, sizes.sum(axis=1))]
+        return groups, self.link(a[a_last], b[b_last]), np.column_stack([sizes, sums(a_last, sizes[:, 0])])
+
+    def byte_range(self, text: str, after: int, upto: int) -> tuple[Fragment, np.ndarray, np.ndarray, bool]:
+        """The same for the tokens that end after byte ``after`` and up to byte ``upto`` of a
+        text that starts with a blank, and whether both sides spell it."""
+        a, b, same = self._encode(text)
+        if not same:
+            return Fragment(), np.empty(0, np.int64), np.zeros(3, np.int64), False
+        sides = [np.array(a), np.array(b)]
+        a_ends, b_ends, *last = self._last(*sides)
+        for k, ends in enumerate((a_ends, b_ends)):
+            own = slice(*np.searchsorted(ends, [after, upto], side="right"))
+            sides[k], last[k] = sides[k][own], last[k][own]
+        (a, b), shared = sides, [np.flatnonzero(own) + 1 for own in last]
+        if not len(shared[0]):
+            return Fragment(False, _ids(a), _ids(b)), np.empty(0, np.int64), np.array([len(a), len(b), 0]), True
+        closed = [slice(own[0], own[-1]) for own in shared]
+        body = self._write(a[closed[0]], b[closed[1]], last[0][closed[0]], last[1][closed[1]])
+        heads, tails = ([_ids(s[:c.start]) for s, c in zip(sides, closed)], [_ids(s[c.stop :]) for s, c in zip(sides, closed)])
+        return Fragment(True, *heads, self._text(body), *tails), self.link(a[last[0]], b[last[1]]), np.array([len(a), len(b), len(shared[0])]), True
+
+
+def _ids(tokens: np.ndarray) -> str:
+    return ",".join(map(str, tokens.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -228,31 +204,31 @@ def _cut(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _align(ranges: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """The fragments and links of byte ranges. A range without ``upto`` is a whole text,
-    given without the blank before it, of which only the digest of its groups is kept."""
-    schema = f"row long, doc_id long, part int, n_a long, n_b long, bad long, links array<long>, digest string, {_FRAGMENT}"
+    """The fragments and links of byte ranges. If they have no ``upto``, they are whole texts,
+    given without the blank before them, and only the digests of their groups are kept."""
+    schema = f"row long, doc_id long, part int, n_a long, n_b long, same boolean, links array<long>, digest string, {_FRAGMENT}"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(byte_level, pieces)
-        for batch in text_batches(batches):
-            texts, upto = batch["text"].to_pylist(), batch["upto"].to_pylist()
-            whole = [k for k, end in enumerate(upto) if end is None]
-            groups, links, facts = own.words([_WORD_START.split(texts[k]) if texts[k] else [] for k in whole])
-            good = facts[:, 3] == 0
-            links, facts[~good, :3] = links[np.repeat(good, facts[:, 2])], 0
-            digests = [hashlib.sha256(g.encode()).hexdigest() if ok and g else "" for g, ok in zip(groups, good)]
-            yield _batch(batch.take(pa.array(whole, pa.int64())), facts, links, digests, [Fragment()] * len(whole))
-            for k in set(range(len(texts))).difference(whole):
-                fragment, links, facts = own.byte_range(texts[k], batch["after"][k].as_py(), upto[k])
-                yield _batch(batch.slice(k, 1), facts[None], links, [None], [fragment])
+        for batch in text_batches(batches, PORTION):
+            if not batch["upto"].null_count:
+                for k, row in enumerate(batch.to_pylist()):
+                    fragment, links, numbers, same = own.byte_range(row["text"], row["after"], row["upto"])
+                    yield _batch(batch.slice(k, 1), numbers[None], links, [None], [fragment], same)
+                continue
+            groups, links, numbers = own.whole(batch["text"].to_pylist())
+            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+            yield _batch(batch, numbers, links, digests, [Fragment()] * len(groups), True)
 
     return ranges.mapInArrow(align, schema)
 
 
-def _batch(rows: pa.RecordBatch, facts: np.ndarray, links: np.ndarray, digests: list, fragments: list[Fragment]) -> pa.RecordBatch:
-    ends = np.concatenate([[0], np.cumsum(facts[:, 2])]).astype(np.int32)
+def _batch(
+    rows: pa.RecordBatch, numbers: np.ndarray, links: np.ndarray, digests: list, fragments: list[Fragment], same: bool
+) -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(numbers[:, 2])]).astype(np.int32)
     columns = {name: rows[name] for name in ("row", "doc_id", "part")}
-    columns |= {"n_a": pa.array(facts[:, 0]), "n_b": pa.array(facts[:, 1]), "bad": pa.array(facts[:, 3])}
+    columns |= {"n_a": numbers[:, 0], "n_b": numbers[:, 1], "same": [same] * rows.num_rows}
     columns |= {"links": pa.ListArray.from_arrays(ends, pa.array(links)), "digest": pa.array(digests, pa.string())}
     types = [pa.bool_(), *[pa.string()] * 5]
     columns |= {name: pa.array([f[k] for f in fragments], types[k]) for k, name in enumerate(Fragment._fields)}
@@ -304,13 +280,12 @@ def align_documents(
     whole = scratch.save(_align(short, byte_level, pieces).drop(*Fragment._fields, "part"), "whole")
     parts = scratch.save(_align(ranges, byte_level, pieces), "parts")
 
-    sizes = parts.groupBy("row", "doc_id").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"), F.sum("bad").alias("bad"))
+    sizes = parts.groupBy("row", "doc_id").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"), F.bool_and("same").alias("same"))
     links = parts.groupBy("row").agg(F.flatten(F.collect_list("links")).alias("links"))
-    good = F.col("bad") == 0
     joined = sizes.join(links, "row").join(_join_fragments(parts, scratch, fan_in), "row").select(
-        "row", "doc_id", *(F.when(good, F.col(c)).otherwise(0).alias(c) for c in ("n_a", "n_b")), "bad",
-        F.when(good, F.col("links")).otherwise(F.array().cast("array<long>")).alias("links"),
-        F.when(good, F.col("digest")).otherwise("").alias("digest"),
+        "row", "doc_id", *(F.when(F.col("same"), F.col(c)).otherwise(0).alias(c) for c in ("n_a", "n_b")), "same",
+        F.when(F.col("same"), F.col("links")).otherwise(F.array().cast("array<long>")).alias("links"),
+        F.when(F.col("same"), F.col("digest")).otherwise("").alias("digest"),
     )
     aligned = whole.unionByName(scratch.save(joined, "long")).select(
         "row", "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links", F.col("digest").alias("groups_sha256")

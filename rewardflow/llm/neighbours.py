@@ -56,8 +56,8 @@ def _with_one(rows: np.ndarray) -> np.ndarray:
 def _neighbours(rows: np.ndarray, count: int) -> np.ndarray:
     """The nearest other rows of each row, in blocks."""
     lengths, found = np.square(rows).sum(axis=1), []
-    for start in range(0, len(rows), 1024):
-        far = lengths - 2 * rows[start : start + 1024] @ rows.T
+    for start in range(0, len(rows), 256):
+        far = lengths - 2 * rows[start : start + 256] @ rows.T
         far[np.arange(len(far)), start + np.arange(len(far))] = np.inf
         found.append(np.argpartition(far, count - 1, axis=1)[:, :count])
     return np.concatenate(found)

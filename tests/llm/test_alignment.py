@@ -80,7 +80,7 @@ def test_borders_inside_words_leave_open_ends(files):
     text = "unbelievable misunderstandings internationally " * 4
     parts = [own.byte_range(*part)[0] for part in byte_ranges(text, 20)]
     assert len(parts) > 5 and any(part.tail_a or part.tail_b for part in parts)
-    (whole,), _, _ = own.words([text.split(" ")])
+    (whole,), _, _ = own.whole([text])
     rnd = random.Random(3)
     while len(parts) > 1:  # joined in any order of neighbours
         k = rnd.randrange(len(parts) - 1)
