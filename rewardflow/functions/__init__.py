@@ -18,9 +18,8 @@ from rewardflow.functions.wire import (
     encode_balance,
     encode_transaction,
     or_fail,
-    parse_balance,
+    parse_payload,
     parse_once,
-    parse_transaction,
     transaction_is_valid,
 )
 
@@ -34,9 +33,8 @@ __all__ = [
     "lateness_seconds",
     "month_of",
     "or_fail",
-    "parse_balance",
+    "parse_payload",
     "parse_once",
-    "parse_transaction",
     "period_key_text",
     "period_of",
     "points",

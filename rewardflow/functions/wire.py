@@ -7,7 +7,10 @@ uses ``to_json`` over a struct whose fields are in wire order, so the text is
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardflow.schemas import (
@@ -33,31 +36,63 @@ def parse_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def _one_object(text: Column, fields: str) -> Column:
-    """The JSON objects in ``text`` as an array; null if the text is malformed.
+@dataclass(frozen=True)
+class Payload:
+    """A kind of JSON object: the ``fields`` that are read, those that may be ``numbers``, and
+    how the read fields are converted."""
+
+    fields: str
+    numbers: tuple[str, ...]
+    convert: Callable[[Column], Column]
 
-    Parsing the text as the inside of an array shows what stands behind the first
-    object, which a plain parse would ignore: a good record gives one element.
-    """
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", options)
 
+def _numbers_as_text(text: Column, names: tuple[str, ...]) -> Column:
+    """Put the numbers of some fields in quotation marks, since a JSON parser would write them
+    anew. A field's name in quotation marks with a colon never stands inside a JSON string,
+    where the marks would follow a backslash."""
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    pattern = rf'(?<!\\)("(?:{"|".join(names)})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n]*[,}}])'
+    return F.regexp_replace(text, pattern, '$1"$2"')
 
-def _given(value: Column) -> Column:
-    return value.isNotNull() & ~F.coalesce(F.is_variant_null(value), F.lit(True))
+
+def parse_payload(rows: DataFrame, text: Column, payload: Payload, name: str) -> DataFrame:
+    """``rows`` with a column ``name`` of converted fields, null unless ``text`` is exactly one
+    JSON object.
+
+    The text is parsed as the first of two elements of an array. The second one holds a digest
+    of the text, so neither a second object nor a closing bracket in the text goes unseen.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), _numbers_as_text(text, payload.numbers), F.lit(',{"end of text":"'), mark, F.lit('"}]'))
+    objects = F.from_json(marked, f"array<struct<{payload.fields},`end of text`:string>>", options)
+    others = [F.col(f"`{c}`") for c in rows.columns]
+    parsed = rows.select(*others, parse_once(F.struct(objects.alias("objects"), mark.alias("mark"))).alias(name))
+    first, last = F.get(F.col(name)["objects"], F.lit(0)), F.get(F.col(name)["objects"], F.lit(1))
+    alone = (F.size(F.col(name)["objects"]) == 2) & (last["end of text"] == F.col(name)["mark"]) & first.isNotNull()
+    return parsed.select(*others, parse_once(F.when(alone, payload.convert(first))).alias(name))
 
 
-def _plain_text(value: Column) -> Column:
+def _text_or_number(value: Column) -> Column:
     """The text of a JSON string or number; null for other kinds of value."""
     nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|BOOLEAN|VOID)")
     return F.when(~nested, F.variant_get(value, "$", "string"))
 
 
-def exact_amount(text: Column) -> Column:
-    """A number's text as ``decimal(38,18)``, with later decimals cut off, not rounded, so
-    that its whole part stays exact. Null for other text and for numbers out of range."""
-    number = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$")
-    return F.when(number, F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")).try_cast("decimal(38,18)")
+def _number(text: Column) -> Column:
+    """``text`` if it is a number."""
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$"), text)
+
+
+def _whole_part(number: Column) -> Column:
+    """The part of a number's text before the decimal point as ``decimal(20,0)``, exact for any
+    number of digits and with exponents; null if it needs more than 20 digits."""
+    parts = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
+    sign, before, after, power = (F.regexp_extract(number, parts, k) for k in (1, 2, 3, 4))
+    size = F.length(before) + power.try_cast("int")
+    moved = F.concat(sign, F.when(size > 0, F.rpad(F.substring(F.concat(before, after), F.lit(1), size), size, "0")).otherwise("0"))
+    whole = F.when(number.rlike("[eE]"), moved).otherwise(F.substring_index(number, ".", 1))
+    return F.when(whole.isin("", "+", "-"), "0").otherwise(whole).try_cast("decimal(20,0)")
 
 
 def wall_clock(text: Column) -> Column:
@@ -67,32 +102,26 @@ def wall_clock(text: Column) -> Column:
     return F.when(shaped, text).try_cast("timestamp_ntz")
 
 
-def parse_transaction(text: Column) -> Column:
-    """The transactions in a payload: an array with one struct for a good record.
-
-    Its fields are ``transactionId``, ``date``, ``accountId`` and ``amount``, null where
-    the payload's value doesn't convert, and ``has_date``, ``has_account`` and
-    ``has_amount``, which tell whether the payload gives one. Amounts may be numbers or
-    numeric strings; account ids may be strings or numbers, which are kept as their text.
-    """
-    objects = _one_object(text, "transactionId:string,date:variant,accountId:variant,amount:variant")
-    return F.transform(
-        objects,
-        lambda tx: F.when(tx.isNotNull(), F.struct(
-            tx["transactionId"].alias("transactionId"),
-            wall_clock(_plain_text(tx["date"])).alias("date"),
-            _plain_text(tx["accountId"]).alias("accountId"),
-            exact_amount(_plain_text(tx["amount"])).alias("amount"),
-            _given(tx["date"]).alias("has_date"),
-            _given(tx["accountId"]).alias("has_account"),
-            _given(tx["amount"]).alias("has_amount"),
-        )),
+def _convert_transaction(tx: Column) -> Column:
+    return F.struct(
+        tx["transactionId"].alias("transactionId"),
+        wall_clock(tx["date"]).alias("date"),
+        _text_or_number(tx["accountId"]).alias("accountId"),
+        _number(tx["amount"]).try_cast("decimal(38,18)").alias("amount"),
+        _whole_part(_number(tx["amount"])).alias("whole"),
+        tx["date"].isNotNull().alias("has_date"),
+        (tx["accountId"].isNotNull() & ~F.is_variant_null(tx["accountId"])).alias("has_account"),
+        tx["amount"].isNotNull().alias("has_amount"),
     )
 
 
-def only_element(parsed: Column) -> Column:
-    """The one element of a parsed payload; null if it has none or several."""
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+#: Transactions. Converted fields are null where the payload's value doesn't convert;
+#: ``has_date``, ``has_account`` and ``has_amount`` tell whether it gives one. Amounts may be
+#: numbers or numeric strings, account ids strings or numbers, which keep their text. The
+#: amount is rounded to 18 decimals; ``whole`` is its exact part before the decimal point.
+TRANSACTION = Payload(
+    "transactionId:string,date:string,accountId:variant,amount:string", ("accountId", "amount"), _convert_transaction
+)
 
 
 def transaction_is_valid(tx: Column) -> Column:
@@ -145,16 +174,13 @@ def encode_balance(grain: Grain) -> Column:
     return F.to_json(F.struct(*fields), JSON_WRITE_OPTIONS)
 
 
-def parse_balance(text: Column, grain: Grain) -> Column:
-    """The published balances of ``grain`` in a value: an array with one struct for a good
-    record. A field that doesn't convert is null."""
-    period = f",{grain.json_period}:string" if grain.period else ""
-    objects = _one_object(text, f"accountId:variant,rewardsPoint:variant{period}")
+def balance_payload(grain: Grain) -> Payload:
+    """Published balances of ``grain``. A field that doesn't convert is null."""
 
-    def fields(balance: Column) -> Column:
-        point = _plain_text(balance["rewardsPoint"])
+    def convert(balance: Column) -> Column:
+        point = balance["rewardsPoint"]
         found = [
-            _plain_text(balance["accountId"]).alias("accountId"),
+            _text_or_number(balance["accountId"]).alias("accountId"),
             F.when(point.rlike("^-?[0-9]+$"), point).try_cast("long").alias("rewardsPoint"),
         ]
         if grain.period == "date":
@@ -162,9 +188,10 @@ def parse_balance(text: Column, grain: Grain) -> Column:
             found.append(F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day).try_cast("date").alias("date"))
         elif grain.period:
             found.append(balance[grain.json_period].alias(grain.json_period))
-        return F.when(balance.isNotNull(), F.struct(*found))
+        return F.struct(*found)
 
-    return F.transform(objects, fields)
+    period = f",{grain.json_period}:string" if grain.period else ""
+    return Payload(f"accountId:variant,rewardsPoint:string{period}", ("accountId", "rewardsPoint"), convert)
 
 
 def balance_is_valid(parsed: Column, grain: Grain) -> Column:

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from rewardflow.functions.columns import key_text, points, utf8_text
 from rewardflow.functions.wire import (
+    TRANSACTION,
     balance_is_valid,
-    only_element,
+    balance_payload,
     or_fail,
-    parse_balance,
-    parse_once,
-    parse_transaction,
+    parse_payload,
     transaction_is_valid,
 )
 from rewardflow.schemas import Grain
@@ -42,18 +41,13 @@ def decode_transactions(envelope: DataFrame) -> DataFrame:
     Columns: partition, offset, key (record key text, null kept), transaction_id,
     ts (payload wall-clock time, ``timestamp_ntz``; null when the payload has no
     date), account_id (payload text; numbers keep their text), amount
-    (``decimal(38,18)``), and the record ``timestamp`` when the envelope has one.
+    (``decimal(38,18)``, rounded), points (the exact amount truncated toward zero), and
+    the record ``timestamp`` when the envelope has one.
     Invalid UTF-8 bytes in the value become U+FFFD before parsing.
     """
     extra = [c for c in _PASS_THROUGH if c in envelope.columns]
-    parsed = envelope.select(
-        "partition",
-        "offset",
-        key_text("key").alias("key"),
-        parse_once(parse_transaction(utf8_text("value"))).alias("_tx"),
-        *extra,
-    )
-    parsed = parsed.withColumn("_tx", only_element(F.col("_tx")))
+    records = envelope.select("partition", "offset", key_text("key").alias("key"), "value", *extra)
+    parsed = parse_payload(records, utf8_text("value"), TRANSACTION, "_tx")
     ok = transaction_is_valid(F.col("_tx"))
     err = _record_error("undecodable expenses record")
     return parsed.select(
@@ -64,6 +58,7 @@ def decode_transactions(envelope: DataFrame) -> DataFrame:
         or_fail(F.col("_tx.date"), ok, err).alias("ts"),
         or_fail(F.col("_tx.accountId"), ok, err).alias("account_id"),
         or_fail(F.col("_tx.amount"), ok, err).alias("amount"),
+        points(or_fail(F.col("_tx.whole"), ok, err)).alias("points"),
         *extra,
     )
 
@@ -76,8 +71,9 @@ def require_date(tx: DataFrame) -> DataFrame:
 
 
 def with_points(tx: DataFrame) -> DataFrame:
-    """Add ``points``: the amount truncated toward zero, per transaction."""
-    return tx.withColumn("points", points("amount"))
+    """Add ``points``: the amount truncated toward zero, per transaction. Decoded
+    transactions have them already, taken from the exact amount."""
+    return tx if "points" in tx.columns else tx.withColumn("points", points("amount"))
 
 
 def transaction_points(tx: DataFrame) -> DataFrame:
@@ -85,22 +81,17 @@ def transaction_points(tx: DataFrame) -> DataFrame:
     return with_points(tx).select("partition", "offset", "key", "points")
 
 
-def decode_rewards(envelope: DataFrame, grain: Grain) -> DataFrame:
+def decode_rewards(envelope: DataFrame, grain: Grain, *extra: str) -> DataFrame:
     """Typed balances from the feed records of ``grain``, one row per record.
 
     Reads the envelopes whose topic is the grain's feed topic. Columns:
     partition, offset, key (text), account_id, the period column (``date`` or
-    ``month``) for period grains, rewards_point. Each record is a cumulative
+    ``month``) for period grains, rewards_point, and the envelope's ``extra`` columns. Each record is a cumulative
     balance and is copied as it is. A value that does not decode fails the query.
     """
     feed = envelope.where(F.col("topic") == F.lit(grain.topic))
-    parsed = feed.select(
-        "partition",
-        "offset",
-        key_text("key").alias("key"),
-        parse_once(parse_balance(utf8_text("value"), grain)).alias("_b"),
-    )
-    parsed = parsed.withColumn("_b", only_element(F.col("_b")))
+    records = feed.select("partition", "offset", key_text("key").alias("key"), "value", *extra)
+    parsed = parse_payload(records, utf8_text("value"), balance_payload(grain), "_b")
     ok = balance_is_valid(F.col("_b"), grain)
     err = _record_error(f"undecodable {grain.topic} record")
     cols = [
@@ -112,4 +103,4 @@ def decode_rewards(envelope: DataFrame, grain: Grain) -> DataFrame:
     if grain.period:
         cols.append(or_fail(F.col(f"_b.{grain.json_period}"), ok, err).alias(grain.period))
     cols.append(or_fail(F.col("_b.rewardsPoint"), ok, err).alias("rewards_point"))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *extra)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardflow.functions.columns import key_text, points, utf8_text
-from rewardflow.functions.wire import only_element, or_fail, parse_once, parse_transaction, transaction_is_valid
+from rewardflow.functions.wire import TRANSACTION, or_fail, parse_once, parse_payload, transaction_is_valid
 
 ISSUES = (
     "null_key",
@@ -53,12 +53,14 @@ def quality_report(envelope: DataFrame) -> DataFrame:
         "offset",
         key_text("key").alias("key"),
         F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
-        parse_once(F.struct(parse_transaction(text).alias("t"), F.from_json(text, _SHAPE_SCHEMA).alias("s"))).alias("_p"),
-    ).select("*", only_element(F.col("_p.t")).alias("_t"), F.col("_p.s").alias("_s")).drop("_p")
+        text.alias("_text"),
+        parse_once(F.from_json(text, _SHAPE_SCHEMA)).alias("_s"),
+    )
+    rows = parse_payload(rows, F.col("_text"), TRANSACTION, "_t")
     ok = transaction_is_valid(F.col("_t"))
     err = F.format_string("undecodable expenses record at topic position partition=%s offset=%s",
                           F.col("partition"), F.col("offset"))
-    pts = points(or_fail(F.col("_t.amount"), ok, err))
+    pts = points(or_fail(F.col("_t.whole"), ok, err))
     account = F.col("_t.accountId")
     account_kind = F.schema_of_variant(F.col("_s.accountId"))
     flags = rows.select(

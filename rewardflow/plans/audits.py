@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rewardflow.functions.columns import balance_key, month_of, points
+from rewardflow.functions.columns import balance_key, month_of
 from rewardflow.functions.wire import encode_transaction
 from rewardflow.operators.accrual import balances
 from rewardflow.operators.decode import decode_rewards, decode_transactions, require_date, with_points
@@ -114,9 +115,7 @@ def balance_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     time order day by day, and each day begins with what the days before it left, so an
     account with very many of them is spread over its days.
     """
-    feed = points_feed(spark, data_dir).where(F.col("topic") == TOTAL.topic)
-    times = feed.select("partition", "offset", "timestamp")
-    published = decode_rewards(feed, TOTAL).join(times, ["partition", "offset"]).select(
+    published = decode_rewards(points_feed(spark, data_dir), TOTAL, "timestamp").select(
         F.col("key").alias("account_id"), F.col("timestamp").alias("at"), F.lit(0).alias("is_request"),
         F.lit(None).cast("long").alias("request_id"),
         F.struct("partition", "offset", "rewards_point", F.col("timestamp").alias("published_at")).alias("balance"),
@@ -154,14 +153,20 @@ def extend_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     Where both hold a position, the archive's row stays. Written as a table, which another
     run over the same dataset replaces, and returned as read back.
     """
-    columns = TRANSACTION_SCHEMA.fieldNames()
-    archive = read_table(spark, data_dir, ARCHIVE).withColumn("amount", F.col("amount").cast("decimal(38,18)"))
+    return _extended_archive(spark, data_dir).select(*TRANSACTION_SCHEMA.fieldNames())
+
+
+def _extended_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extended archive with the points of each record, which a rounded amount can't give."""
+    schema = T.StructType([*TRANSACTION_SCHEMA.fields, T.StructField("points", T.LongType())])
+    columns = schema.fieldNames()
+    archive = archive_transactions(spark, data_dir).withColumn("amount", F.col("amount").cast("decimal(38,18)"))
     topic = topic_transactions(spark, data_dir, dated=True)
     rows = archive.select(*columns, F.lit(0).alias("from_topic")).unionByName(topic.select(*columns, F.lit(1).alias("from_topic")))
     kept = rows.groupBy("partition", "offset").agg(F.min_by(F.struct(*columns[2:]), "from_topic").alias("row"))
     path = dataset_dir(spark, data_dir, "tables", "extended_archive")
     write_table(kept.select("partition", "offset", "row.*"), path)
-    return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 EXTEND_ARCHIVE_SQL = f"""
@@ -179,8 +184,8 @@ def corrected_points(spark: SparkSession, data_dir: str) -> DataFrame:
     A transaction sent several times counts with its first record. Per text that is a record
     key or an account id: account_id, counted_points, correct_points, difference.
     """
-    records = extend_archive(spark, data_dir).select(
-        "transaction_id", "account_id", F.struct("partition", "offset").alias("place"), points("amount").alias("points")
+    records = _extended_archive(spark, data_dir).select(
+        "transaction_id", "account_id", F.struct("partition", "offset").alias("place"), "points"
     )
     sent_again = records.where("transaction_id is not null").groupBy("transaction_id").agg(
         F.min_by(F.struct("account_id", "points"), "place").alias("first")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardflow.functions.wire import balance_is_valid, only_element, or_fail, parse_balance
+from rewardflow.functions.wire import balance_is_valid, balance_payload, or_fail, parse_payload
 from rewardflow.operators.accrual import balances
 from rewardflow.operators.decode import decode_transactions, require_date, with_points
 from rewardflow.operators.feeds import encode_rewards, latest
@@ -151,11 +151,9 @@ def published_balances(spark: SparkSession, feed: FolderFeed | str, grain: Grain
     """
     g = as_grain(grain)
     f = FolderFeed(feed) if isinstance(feed, str) else feed
-    balance = only_element(parse_balance(F.col("value"), g))
-    ok = balance_is_valid(balance, g)
-    records = f.read(spark, snapshot).select(
-        "key", "batch_id", or_fail(balance, ok, f"undecodable {g.topic} record").alias("_b")
-    )
+    records = parse_payload(f.read(spark, snapshot), F.col("value"), balance_payload(g), "_b")
+    ok = balance_is_valid(F.col("_b"), g)
+    records = records.select("key", "batch_id", or_fail(F.col("_b"), ok, f"undecodable {g.topic} record").alias("_b"))
     current = latest(records, ["key"], ["batch_id"])
     cols = [F.col("key"), F.col("_b.accountId").alias("account_id")]
     if g.period:

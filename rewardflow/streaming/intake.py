@@ -3,7 +3,8 @@
 Drop rows (file_name, line_no, line, received_at) arrive as new Parquet files in a
 folder. Each file line is judged once, on its earliest received copy: a micro-batch keeps
 the copy received first and leaves out the lines that earlier batches have judged, so a
-file received again adds nothing.
+file received again adds nothing. Only what was judged of the batch's own files, and of those
+that share their part of the table, is read for it.
 
 Each micro-batch writes its good lines as keyed records and its bad lines, with
 their reason, to a quarantine folder; a replayed batch replaces its own folders.
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rewardflow.operators.intake import accepted_lines, earliest_copies, judge_lines, rejected_lines
 from rewardflow.sources.topics import stream_location
+from rewardflow.streaming.batch_state import BatchTable
 
 DROP_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 
@@ -29,30 +31,30 @@ def read_drops(spark: SparkSession, source: str, *, max_files_per_trigger: int |
     return reader.parquet(stream_location(source))
 
 
+def judged_lines(out_dir: str) -> BatchTable:
+    """The file lines that have been judged, divided by file."""
+    return BatchTable(f"{out_dir}/judged", "file_name string, line_no bigint", ("file_name", "line_no"), ("file_name",))
+
+
 def _publish(out_dir: str):
-    outcomes = (f"{out_dir}/accepted", f"{out_dir}/quarantine")
+    table = judged_lines(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = earliest_copies(batch)
-        for path in outcomes if batch_id else ():
-            judged_before = _judged(batch.sparkSession, path).where(F.col("batch_id") < batch_id)
-            new = new.join(judged_before, ["file_name", "line_no"], "left_anti")
-        judged = judge_lines(new).persist()
+        new = earliest_copies(batch).persist()
+        parts = table.touched(new)
+        known = table.before(batch.sparkSession, batch_id, parts)
+        judged = judge_lines(new.join(known, ["file_name", "line_no"], "left_anti")).persist()
         try:
-            for path, lines in zip(outcomes, (accepted_lines(judged), rejected_lines(judged))):
-                lines.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            for name, lines in (("accepted", accepted_lines(judged)), ("quarantine", rejected_lines(judged))):
+                lines.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+            table.write(judged.select("file_name", "line_no"), batch_id, parts)
         finally:
             judged.unpersist()
+            new.unpersist()
 
     return write
 
 
-def _judged(spark: SparkSession, path: str) -> DataFrame:
-    """The file lines with one outcome and the batch that judged them."""
-    schema = "file_name string, line_no bigint, batch_id bigint"
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
-
-
 def stream_intake(
     drops: DataFrame,
     out_dir: str,

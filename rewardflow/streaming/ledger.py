@@ -4,7 +4,7 @@ topic streams in, for any grain (lifetime, daily or monthly balance keys).
 Each micro-batch gets its running balances from the batch ledger's segmented sums,
 which split the records of a busy key over many tasks, and adds the balance that each
 key had after the batches before it. Those balances are kept as a table beside the
-ledger. Within a micro-batch the records of a key follow topic order, (partition,
+ledger, of which a micro-batch reads the parts that its keys belong to. Within a micro-batch the records of a key follow topic order, (partition,
 offset); across micro-batches the order in which the stream delivers them.
 """
 
@@ -40,21 +40,29 @@ def keyed_points(transactions: DataFrame, grain: Grain | str) -> DataFrame:
     )
 
 
+def opening_balances(path: str) -> BatchTable:
+    """The balance of each key of the ledger at ``path`` after its last micro-batch."""
+    return BatchTable(f"{path}/balances", "key string, balance bigint", ("key",))
+
+
 def append_ledger(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch of keyed points to the ledger at ``path``."""
-    spark = rows.sparkSession
-    table = BatchTable(f"{path}/balances", "key string, balance bigint", ("key",))
-    opening = table.before(spark, batch_id)
-    start = F.coalesce("balance", F.lit(0))
-    ledger = running_balance(rows, ["key"]).join(opening, "key", "left").select(
-        "partition", "offset", "key", "points",
-        (F.col("balance_before") + start).alias("balance_before"),
-        (F.col("balance_after") + start).alias("balance_after"),
-    )
-    own = f"{path}/ledger/batch_id={batch_id}"
-    ledger.write.mode("overwrite").parquet(own)
-    added = spark.read.schema(LEDGER_SCHEMA).parquet(own).groupBy("key").agg(F.sum("points").alias("added"))
-    table.write(added.join(opening, "key", "left").select("key", (F.col("added") + start).alias("balance")), batch_id)
+    spark, table = rows.sparkSession, opening_balances(path)
+    rows = rows.persist()
+    try:
+        parts = table.touched(rows)
+        opening = table.before(spark, batch_id, parts)
+        start = F.coalesce("balance", F.lit(0))
+        ledger = running_balance(rows, ["key"]).join(opening, "key", "left").select(
+            "partition", "offset", "key", "points",
+            (F.col("balance_before") + start).alias("balance_before"),
+            (F.col("balance_after") + start).alias("balance_after"),
+        )
+        ledger.write.mode("overwrite").parquet(f"{path}/ledger/batch_id={batch_id}")
+        added = rows.groupBy("key").agg(F.sum("points").alias("added"))
+        table.write(added.join(opening, "key", "left").select("key", (F.col("added") + start).alias("balance")), batch_id, parts)
+    finally:
+        rows.unpersist()
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -354,12 +354,29 @@ def test_ledger_stream_chains_whatever_the_batches(spark, workdir, seed):
 def test_batch_table_keeps_the_latest_rows(spark, workdir):
     from rewardflow.streaming.batch_state import BatchTable
 
-    table = BatchTable(f"{workdir}/t", "key string, balance bigint", ("key",), full_every=2)
-    steps = [{"a": 1}, {"b": 2}, {"a": 3}, {"c": 4}, {"b": 5}, {"a": 6}]
+    table, every = BatchTable(f"{workdir}/t", "key string, balance bigint", ("key",), parts=2, most_folders=2), {0, 1}
+    steps = [{"a": 1}, {"b": 2}, {"a": 3}, {"c": 4}, {"b": 5}, {"a": 6}, {"a": 7, "c": 8}]
     want = {}
     for k, changed in enumerate(steps):
+        rows = spark.createDataFrame(list(changed.items()), table.schema)
         for _ in range(2):  # every batch is run again once
-            assert dict(table.before(spark, k).collect()) == want
-            table.write(spark.createDataFrame(list(changed.items()), table.schema), k)
+            assert dict(table.before(spark, k, every).collect()) == want
+            table.write(rows, k, table.touched(rows))
         want |= changed
-    assert dict(table.before(spark, len(steps)).collect()) == want
+    assert dict(table.before(spark, len(steps), every).collect()) == want
+
+
+def test_ledger_batches_read_only_the_parts_of_their_keys(spark, workdir):
+    from rewardflow.streaming.ledger import append_ledger, opening_balances, read_ledger
+
+    rows = "partition int, offset bigint, key string, points bigint"
+    append_ledger(spark.range(5000).selectExpr("0 AS partition", "id AS offset", "concat('k', id) AS key", "id AS points").to(
+        spark.createDataFrame([], rows).schema), workdir, 0)
+    table, new = opening_balances(workdir), spark.createDataFrame([(0, 5000, "k7", 3), (0, 5001, "new", 4)], rows)
+    touched = table.touched(new)
+    read = table.before(spark, 1, touched)
+    assert len(touched) <= 2 and len(read.inputFiles()) == len(touched) and read.count() < 5000 * 3 / table.parts
+    append_ledger(new, workdir, 1)
+    last = {r["key"]: (r["balance_before"], r["balance_after"]) for r in read_ledger(spark, workdir).where("offset >= 5000").collect()}
+    assert last == {"k7": (7, 10), "new": (0, 4)}
+    assert not any("batch_id=1/" in f for f in table.before(spark, 2, set(range(table.parts)) - touched).inputFiles())

@@ -68,6 +68,11 @@ def test_accepted_payloads(spark, value, points, account):
         SAMPLE + " xyz",
         SAMPLE + SAMPLE,
         SAMPLE + "," + SAMPLE,
+        SAMPLE + "]xyz",
+        SAMPLE + ',{"end of text":"1"}]',
+        "[" + SAMPLE + "]",
+        '{"accountId":"A","amount":01}',
+        '{"accountId":"A","amount":1.}',
         '{"accountId":"A","amount":"1,234.56"}',
         '{"accountId":"A","amount":true}',
         '{"accountId":{"id":"A"},"amount":1}',
@@ -101,6 +106,32 @@ def test_points_are_cut_off_from_the_exact_amount(spark):
     assert _decode_one(spark, '{"accountId":"A","amount":"-7.99999999999999999999999"}')["points"] == -7
 
 
+@pytest.mark.parametrize("number", ["12.50", "1e3", "-0", "0.10", "12345678901234567890123456789012345678901", "1E+2"])
+def test_numeric_account_ids_keep_their_text(spark, number):
+    assert _decode_one(spark, f'{{"amount":1, "accountId" : {number} }}')["account_id"] == number
+    assert _decode_one(spark, f'{{"memo":"\\"accountId\\":7,","accountId":{number},"amount":1}}')["account_id"] == number
+
+
+@pytest.mark.parametrize(
+    "amount, points, rounded",
+    [
+        ("12345678901234567.89e1", 123456789012345678, "123456789012345678.9"),
+        ("1.9999999999999999999", 1, "2"),
+        ("19999999999999999999e-19", 1, "2"),
+        ("-0.9999999999999999999e0", 0, "-1"),
+        ("9223372036854775807.9", 9223372036854775807, "9223372036854775807.9"),
+        ("0.0001234e5", 12, "12.34"),
+        ("7e-3", 0, "0.007"),
+        ("1.0000000000000000005", 1, "1.000000000000000001"),
+        ('"-.5"', 0, "-0.5"),
+        ('"+12."', 12, "12"),
+    ],
+)
+def test_points_are_exact_and_amounts_rounded(spark, amount, points, rounded):
+    row = _decode_one(spark, f'{{"accountId":"A","amount":{amount}}}')
+    assert (row["points"], row["amount"]) == (points, Decimal(rounded))
+
+
 def test_invalid_utf8_is_replaced(spark):
     # Deliberately corrupted bytes inside an unknown field.
     raw = b'{"date":"2024-01-31 09:00:00","accountId":"A","amount":2,"terminal":"T\xff\xfe1"}'
@@ -157,6 +188,9 @@ def test_balance_round_trip(spark, grain):
     [
         '{"accountId":"A","rewardsPoint":"many"}',
         '{"accountId":"A","rewardsPoint":5} xyz',
+        '{"accountId":"A","rewardsPoint":5}]xyz',
+        '{"accountId":"A","rewardsPoint":5}{"accountId":"B","rewardsPoint":5}',
+        '{"accountId":"A","rewardsPoint":5.0}',
         '{"accountId":{"id":"A"},"rewardsPoint":5}',
         '{"accountId":"A"}',
     ],
