@@ -11,12 +11,12 @@ is told by how likely they make its stretches, against those of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ STRETCH = 24
 #: The answer for texts that say nothing about their language.
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Labelled texts have this share of their stretches within the limit of surprise.
 _WITHIN = 0.99
 

@@ -4,8 +4,9 @@ A line's template is found in a tree of fixed depth (He et al., "Drain: An Onlin
 Approach with Fixed Depth Tree"): the first level is its number of words, the next ones are
 its leading words. Words with a digit vary from line to line (dates, numbers, versions) and
 count as equal, except in lines that are made mostly of them. Lines that reach the same leaf
-share a template if all their words are equal, or enough of them equal those of the leaf's
-first line.
+share a template if enough of the words behind the leading ones are equal. A leaf can have
+many templates. Lines that are alike have some stretch of those words in common, so each line
+is compared with the first one that has the same stretch, and never with the whole leaf.
 
 Sentences go through the same tree, so a passage is found wherever it stands in a paragraph
 and however its lines are broken. What several documents have is boilerplate or copied text;
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardflow.llm.storage import Scratch
@@ -31,7 +32,7 @@ DEPTH = 8
 LEAST_WORDS = 5
 #: Shared sentences that follow each other are a passage from this many words on.
 LEAST_PASSAGE = 20
-#: The share of words that a line has in common with the first one of its template.
+#: The share of words behind the leading ones that a line has in common with its template.
 ALIKE = 0.7
 
 _DIGIT = re.compile(r"\d")
@@ -91,8 +92,8 @@ def _find_units(docs: DataFrame) -> DataFrame:
 
 
 def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
-    """``content``, ``last_id`` and ``first_id`` for contents that are like the first one of
-    their leaf, which document ``first_id`` has. Only leaves with several contents are looked at."""
+    """``content``, ``last_id`` and ``first_id`` for contents that are like another one of their
+    leaf, which document ``first_id`` has. Only leaves with several contents are looked at."""
 
     @F.arrow_udf("array<struct<content:long,words:array<string>>>")
     def read(texts: pa.Array, wanted: pa.Array) -> pa.Array:
@@ -107,16 +108,29 @@ def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
 
     contents = contents.filter("leaf != content")  # the others are alone in their leaf
     leaves = contents.groupBy("leaf").agg(F.min("first_id").alias("head_id"), F.max("last_id").alias("end_id"), F.count("*").alias("n"))
-    forked = contents.join(leaves.filter("n > 1 and head_id < end_id").select("leaf", "head_id"), "leaf")
-    forked = scratch.save(forked.select("leaf", "content", "first_id", "last_id", "head_id"), "forked")
+    forked = contents.join(leaves.filter("n > 1 and head_id < end_id").select("leaf"), "leaf")
+    forked = scratch.save(forked.select("leaf", "content", "first_id", "last_id"), "forked")
     wanted = forked.groupBy("first_id").agg(F.collect_set("content").alias("wanted"))
     texts = docs.join(wanted, docs["doc_id"] == wanted["first_id"])
     words = texts.select(F.inline(read("text", "wanted"))).dropDuplicates(["content"])
     known = scratch.save(forked.join(words, "content"), "words")
-    heads = known.filter("first_id = head_id").groupBy("leaf").agg(F.min("content").alias("content"))
-    heads = heads.join(known.select("content", F.col("words").alias("head_words")), "content").select("leaf", "head_words")
-    equal = F.size(F.filter(F.zip_with("words", "head_words", lambda a, b: a == b), lambda same: same))
-    return known.join(heads, "leaf").filter(equal >= ALIKE * F.size("words")).select("content", "last_id", F.col("head_id").alias("first_id"))
+    # With so many stretches, lines that differ in the allowed number of words agree in one.
+    rest, size = F.slice("words", DEPTH + 1, F.size("words")), F.size("words") - DEPTH
+    stretches = F.floor(size * round(1 - ALIKE, 9) + 1e-9).cast("int") + 1
+
+    def stretch(k: Column) -> Column:
+        start = F.floor(k * size / stretches).cast("int")
+        return F.xxhash64("leaf", k, F.slice(rest, start + 1, F.floor((k + 1) * size / stretches).cast("int") - start))
+
+    parts = known.filter(stretches > 1).select(
+        "content", "first_id", F.explode(F.transform(F.sequence(F.lit(0), stretches - 1), stretch)).alias("part")
+    )
+    heads = parts.groupBy("part").agg(F.min(F.struct("first_id", "content")).alias("head"), F.count("*").alias("n")).filter("n > 1")
+    pairs = parts.join(heads, "part").filter("content != head.content").select("content", F.col("head.content").alias("head")).distinct()
+    others = known.select(F.col("content").alias("head"), F.col("first_id").alias("head_id"), F.col("words").alias("head_words"))
+    both = pairs.join(known.select("content", "last_id", "words"), "content").join(others, "head")
+    equal = F.size(F.filter(F.zip_with("words", "head_words", lambda a, b: a == b), lambda same: same)) - DEPTH
+    return both.filter(equal >= ALIKE * size).select("content", "last_id", F.col("head_id").alias("first_id"))
 
 
 def shared_units(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -171,7 +185,8 @@ def _without(text: str, shared: set[int]) -> tuple[str, int]:
 
 def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """All columns of ``docs``, with ``text`` free of lines and passages that earlier documents
-    have, and ``lines_dropped``, the number of lines that went or lost a part.
+    have, and ``lines_dropped``, the number of lines that went or lost a part (in place of a
+    column of that name).
 
     Lines of fewer than ``LEAST_WORDS`` words stay unless they belong to a passage, and so does
     what only repeats within its document. A passage is one or more sentences in a row with
@@ -191,5 +206,5 @@ def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     drops = shared_units(docs, scratch).select(F.col("doc_id").alias("__doc_id"), F.col("units").alias("__units"))
     joined = docs.join(drops, docs["doc_id"] == drops["__doc_id"], "left")
     left = without("text", "__units")
-    columns = [left["text"].alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    columns = [left["text"].alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"]
     return joined.select(*columns, left["changed"].alias("lines_dropped"))

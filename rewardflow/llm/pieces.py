@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 _RARE_SPACE = re.compile("[\x00\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 #: A full stop or comma that doesn't follow a Latin letter or a digit. The dotted capital
 #: I is left out, as it turns into a letter and a mark in lower case.
-_LOOSE_STOP = re.compile("[.,](?<![A-Za-z0-9À-įı-ɏ][.,])")
+_LOOSE_STOP = re.compile("[.,](?<![A-Za-z0-9À-ÖØ-öø-įı-ɏ][.,])")
 
 
 def is_plain(text: str) -> bool:
@@ -84,10 +84,10 @@ class PieceTable:
         self._met += np.bincount(flat, minlength=len(self._met))
         return flat, counts
 
-    def count(self, pieces: list[list[str]]) -> np.ndarray:
-        """The number of tokens of each text."""
+    def counts(self, pieces: list[list[str]]) -> list[np.ndarray]:
+        """For each text the number of tokens of every piece."""
         flat, counts = self.numbers(pieces)
-        return sums(self._lengths[flat], counts)
+        return np.split(self._lengths[flat], np.cumsum(counts)[:-1]) if pieces else []
 
     def ids(self, pieces: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row and the number of ids of each text."""

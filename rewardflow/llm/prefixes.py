@@ -98,13 +98,8 @@ class MergeTable:
         return counts
 
     def count(self, text: str) -> int:
-        """The number of tokens of ``text``."""
-        _, length = self.last_tokens(text)
-        count, end = 0, len(text)
-        while end:
-            count += 1
-            end -= length[end]
-        return count
+        """The number of tokens of ``text``, its longest prefix."""
+        return self.counts(text)[-1]
 
     def tokens(self, text: str) -> list[tuple[int, int]]:
         """The tokens of ``text``, each with the place where it ends, found backwards from

@@ -141,7 +141,7 @@ def probability(weights: list[dict[int, float]]) -> Column:
 
 
 def judge(docs: DataFrame, scratch: Scratch, least: float = 0.5) -> DataFrame:
-    """All columns of ``docs`` and a struct ``quality``.
+    """All columns of ``docs`` and a struct ``quality``, in place of a column of that name.
 
     It holds the measures (see ``measure``), ``base_failed`` (fewer than 50 words, or more
     than half of them in repeated phrases), ``chance`` (the probability that the document
@@ -158,4 +158,4 @@ def judge(docs: DataFrame, scratch: Scratch, least: float = 0.5) -> DataFrame:
     chance = probability(learn(patterns))
     names = [c for c in saved.columns if c not in ("row", "votes")]
     quality = F.struct(*names, chance.alias("chance"), (~F.col("base_failed") & (chance >= least)).alias("kept"))
-    return saved.select("row.*", quality.alias("quality"))
+    return saved.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "quality"), quality.alias("quality"))

@@ -59,5 +59,6 @@ def assign_shards(rows: DataFrame, key: Sequence[str], shards: Sequence[str], sl
     table = rows.sparkSession.range(1).select(
         F.posexplode(F.split(F.lit(owners), ",")).alias("slot", "owner")
     ).select("slot", F.element_at(F.split(F.lit("\n".join(shards)), "\n"), F.col("owner").cast("int") + 1).alias("shard"))
-    placed = rows.select(*key, slot(key, slots).alias("slot"))
-    return placed.join(F.broadcast(table), "slot").select(*key, "slot", "shard")
+    placed = rows.select(*key, slot(key, slots).alias("__slot"))
+    found = placed.join(F.broadcast(table), placed["__slot"] == table["slot"])
+    return found.select(*(placed[c] for c in key), table["slot"], table["shard"])

@@ -1,4 +1,4 @@
-"""Document fingerprints from closed syncmers of words.
+"""Document fingerprints from closed syncmers of words, or of letters where words are long.
 
 Of all runs of five words, those are kept whose smallest inner pair of words (by hash)
 lies at one of their edges (Edgar, 2021). Whether a run is kept depends on its own words
@@ -15,12 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPACE = " \t\n\x0b\x0c\r"
+#: Mean letters of a word beyond which a text counts as written without blanks.
+LONG_WORDS = 20
 
 
 def _add_anchors(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the anchors of a text column, as 32-bit numbers in text order."""
+    """Add the anchors of a text column, as 32-bit numbers in text order.
+
+    A text with few words for its length, as in scripts without blanks, is taken by letters.
+    """
     trimmed = F.btrim(text, F.lit(_SPACE))
-    words = F.transform(F.split(trimmed, r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+    words = F.split(trimmed, r"[\x20\x09-\x0D]+")
+    words = F.when(F.size(words) * LONG_WORDS >= F.length(trimmed), words).otherwise(F.regexp_extract_all(trimmed, F.lit("(?s)."), 0))
+    words = F.transform(words, lambda word: F.xxhash64(word))
     frame = frame.withColumn("__words", words)
     pairs = F.transform("__words", lambda word, k: F.xxhash64(word, F.get("__words", k + 1)))
     frame = frame.withColumn("__pairs", pairs)

@@ -2,8 +2,11 @@
 
 import collections
 import hashlib
+import random
 import re
+import unicodedata
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -137,6 +140,55 @@ def test_different_lines_with_the_same_opening_stay(spark, documents):
     assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: texts[3], 4: "", 5: ""}
 
 
+def test_lines_that_only_begin_alike_stay(spark, documents):
+    opening = "Please contact our office for further information about"
+    texts = [f"{opening} flights to Rome", f"{opening} visas for Ghana", f"{opening} flights to Rome"]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_shared_lines(documents(texts), Scratch(spark, "t")).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: ""}
+
+
+def test_variants_of_many_templates_in_one_leaf(spark, documents):
+    """Against a comparison of all pairs: nothing else goes, and nine of ten variants do."""
+    rnd, opening = random.Random(4), prose(8, 1)
+    templates = [prose(20, seed) for seed in range(50, 62)]
+    lines = []
+    for _ in range(150):
+        words = list(rnd.choice(templates))
+        for k in rnd.sample(range(20), rnd.choice([0, 1, 3, 6, 9])):
+            words[k] = f"other{rnd.choice('abcdefgh')}"
+        lines.append(words)
+    got = line_templates.drop_shared_lines(documents([" ".join(opening + w) for w in lines]), Scratch(spark, "t")).collect()
+    gone = {r["doc_id"] for r in got if not r["text"]}
+    alike = {k for k, own in enumerate(lines) if any(sum(a == b for a, b in zip(own, w)) >= 14 for w in lines[:k])}
+    assert gone <= alike and len(gone) >= 0.9 * len(alike) and len(alike) < 140
+
+
+def test_columns_that_operators_add_replace_those_of_the_same_name(spark, documents):
+    docs = documents(["a b c d e f", None]).selectExpr("doc_id AS slot", "doc_id", "text", "1 AS quality", "2 AS lines_dropped")
+    assert sharding.assign_shards(docs, ["slot"], ["a", "b"], 11).count() == 2
+    for found in (quality.judge(docs, Scratch(spark, "t")), line_templates.drop_shared_lines(docs, Scratch(spark, "t"))):
+        assert sorted(found.columns) == sorted(docs.columns) and found.count() == 2
+
+
+def test_fingerprints_of_texts_without_blanks(documents):
+    rnd = random.Random(6)
+    text = "".join(chr(0x4E00 + rnd.randrange(3000)) for _ in range(600))
+    edited = text[:300] + "変" + text[301:]
+    rows = dict(syncmers.fingerprints(documents([text, edited, text])).select("doc_id", "anchors").collect())
+    letters = [ord(c) for c in text]
+    assert rows[0] == rows[2] != rows[1] and 100 < len(rows[0]) < len(letters)
+    shared = set(rows[0]) & set(rows[1])
+    assert len(shared) >= len(set(rows[0]) | set(rows[1])) - 10
+
+
+def test_signs_and_numbers_are_no_letters():
+    model = language.LanguageModel(["xx"], np.zeros((language.CLASSES, 1)), np.ones(1))
+    for text in ("½ ²", "①", "Ⅷ", "12 + 3", "_", "", None):
+        assert model.mixture(text) == ({}, 0.0)
+    for text in ("a", "ß", "字", "ª"):
+        assert model.mixture(text)[0] == {"xx": 1.0}
+
+
 def test_shards_are_even_and_stay_when_one_joins(documents):
     names = [f"s{k}" for k in range(10)]
     table, wider = sharding.lookup_table(names, 1009), sharding.lookup_table([*names, "new"], 1009)
@@ -165,4 +217,4 @@ def test_texts_without_a_language(spark, documents):
     assert {r["lang_pred"] for r in language.detect_languages(docs, model).collect()} == {"und"}
     known = language.train(docs.selectExpr("doc_id", "text", "'xx' as lang"))
     got = {r["doc_id"]: r["lang_pred"] for r in language.detect_languages(docs, known).collect()}
-    assert all(got[k] == ("xx" if re.search(r"[^\W\d_]", t or "") else "und") for k, t in enumerate(ODD))
+    assert all(got[k] == ("xx" if any(unicodedata.category(c)[0] == "L" for c in t or "") else "und") for k, t in enumerate(ODD))

@@ -63,6 +63,16 @@ def test_longest_prefix_within_a_budget(spark, documents, vocabularies):
     assert got == {0: len("one two"), 1: 0}
 
 
+@pytest.mark.parametrize("limit", [0, 7, 60])
+def test_longest_texts_within_a_limit(documents, vocabularies, limit):
+    path, texts = f"{vocabularies}/byte_bpe_50k.json", [*TEXTS, " ".join(["some plain words, and more."] * 9)]
+    rows = token_counts.token_counts(documents(texts), path, limit).collect()
+    table = token_counts.counter(path).table
+    for r in rows:
+        text = texts[r["doc_id"]] or ""
+        assert r["fitting_chars"] == max(at for at, n in enumerate(table.prefix_counts(text)) if n <= limit)
+
+
 def test_sentence_pieces_equal_the_library(documents, vocabularies):
     path = f"{vocabularies}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
