@@ -3,7 +3,7 @@
 ``JOBS`` maps each job name to its function; ``python -m rewardflow`` runs one.
 """
 
-from rewardflow.plans import audits, balances, feeds, intake, landing, reports, streams
+from rewardflow.plans import audits, balances, feeds, intake, landing, reports, stored, streams
 
 JOBS = {
     "transaction_points": balances.transaction_points,
@@ -69,4 +69,9 @@ JOBS = {
     "extend_archive": audits.extend_archive,
     "corrected_points": audits.corrected_points,
     "backfill_feeds": audits.backfill_feeds,
+    "incremental_balances": stored.incremental_balances,
+    "account_summaries": stored.account_summaries,
+    "monthly_statements": stored.monthly_statements,
+    "quarantine_expenses": stored.quarantine_expenses,
+    "stream_state_audit": stored.stream_state_audit,
 }
