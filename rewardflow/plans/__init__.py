@@ -57,6 +57,7 @@ JOBS = {
     "daily_points_stream": streams.daily_points_stream,
     "monthly_points_stream": streams.monthly_points_stream,
     "all_grains_stream": streams.all_grains_stream,
+    "migrate_to_streams": streams.migrate_to_streams,
     "current_points_table": streams.current_points_table,
     "total_ledger_stream": streams.total_ledger_stream,
     "daily_ledger_stream": streams.daily_ledger_stream,

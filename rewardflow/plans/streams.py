@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.operators.decode import decode_transactions
+from rewardflow.operators.decode import decode_transactions, with_points
 from rewardflow.plans.balances import (
     DAILY_LEDGER_SQL,
     DAILY_POINTS_SQL,
@@ -23,13 +23,22 @@ from rewardflow.plans.balances import (
     TOTAL_LEDGER_SQL,
     TOTAL_POINTS_SQL,
 )
-from rewardflow.plans.common import DROPS, EXPENSES, POINTS_FEED, REQUESTS
+from rewardflow.plans.common import (
+    ARCHIVE,
+    ARCHIVE_POINTS_SQL,
+    DECODED_EXPENSES_SQL,
+    DROPS,
+    EXPENSES,
+    POINTS_FEED,
+    REQUESTS,
+)
 from rewardflow.plans.feeds import LATEST_TOTAL_POINTS_SQL, latest_total_points
 from rewardflow.plans.intake import EXPENSE_INTAKE_SQL
 from rewardflow.schemas import DAILY, GRAINS, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import new_run_dir
 from rewardflow.sources.tables import read_topic_table, table_path
-from rewardflow.streaming.balances import published_balances, run_rewards
+from rewardflow.sources.topics import stream_location
+from rewardflow.streaming.balances import published_balances, run_rewards, stream_rewards, use_rocksdb_state
 from rewardflow.streaming.current import read_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, read_drops, stream_intake
 from rewardflow.streaming.lookup import read_answers, read_requests, stream_answers
@@ -83,9 +92,14 @@ def all_grains_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, EXPENSES), f"{run}/feeds", f"{run}/checkpoints", available_now=True,
     )
     _await(queries.values())
+    return _published(spark, f"{run}/feeds")
+
+
+def _published(spark: SparkSession, feeds: str) -> DataFrame:
+    """The current balances of the three feeds: grain, key, account_id, period, rewards_point."""
     parts = []
     for name, g in GRAINS.items():
-        bal = published_balances(spark, f"{run}/feeds/{g.topic}", g)
+        bal = published_balances(spark, f"{feeds}/{g.topic}", g)
         period = F.col(g.period).cast("string") if g.period else F.lit(None).cast("string")
         parts.append(bal.select(F.lit(name).alias("grain"), "key", "account_id", period.alias("period"), "rewards_point"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -98,6 +112,42 @@ UNION ALL SELECT 'monthly', key, account_id, month, rewards_point FROM ({MONTHLY
 """
 
 
+def migrate_to_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three balance streams begun with the typed archive and carried on with the topic.
+
+    Each stream reads both as one source with one checkpoint, so a restart neither repeats nor
+    skips a record of either. Returns grain, key, account_id, period, rewards_point. A period's
+    account id is that of its last topic record, or else of its last archived one.
+    """
+    run, columns = new_run_dir(spark, "migrate_to_streams"), ["key", "ts", "account_id", "points", "partition", "offset"]
+    use_rocksdb_state(spark)
+    path = table_path(data_dir, ARCHIVE)
+    archive = with_points(spark.readStream.schema(spark.read.parquet(path).schema).parquet(stream_location(path)))
+    # Archived records come before all others in the order of positions.
+    archive = archive.withColumn("partition", F.col("partition") - F.lit(1 << 30))
+    topic = decode_transactions(read_topic_table(spark, data_dir, EXPENSES, streaming=True))
+    both = archive.select(*columns).unionByName(topic.select(*columns))
+    _await([
+        stream_rewards(both, g, f"{run}/feeds/{g.topic}", f"{run}/checkpoints/{name}", available_now=True)
+        for name, g in GRAINS.items()
+    ])
+    return _published(spark, f"{run}/feeds")
+
+
+_BOTH_SQL = f"""(SELECT 0 AS live, "partition", "offset", key, ts, account_id, points FROM ({ARCHIVE_POINTS_SQL})
+    UNION ALL SELECT 1, "partition", "offset", key, ts, account_id, points FROM ({DECODED_EXPENSES_SQL}))"""
+
+MIGRATE_TO_STREAMS_SQL = f"""
+SELECT 'total' AS grain, key, key AS account_id, CAST(NULL AS VARCHAR) AS period, CAST(sum(points) AS BIGINT) AS rewards_point
+FROM {_BOTH_SQL} WHERE key IS NOT NULL GROUP BY key
+""" + "".join(
+    f"""UNION ALL SELECT '{grain}', coalesce(key, 'null') || '#' || strftime(ts, '{form}'), arg_max(account_id, (live, "partition", "offset")),
+       strftime(ts, '{form}'), CAST(sum(points) AS BIGINT) FROM {_BOTH_SQL} GROUP BY 2, 4
+"""
+    for grain, form in (("daily", "%Y-%m-%d"), ("monthly", "%Y-%m"))
+)
+
+
 def current_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-record table of the published feeds, kept by a stream over
     ``points_feed``: topic, key, value, partition, offset."""
