@@ -122,9 +122,9 @@ def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
         start = F.floor(k * size / stretches).cast("int")
         return F.xxhash64("leaf", k, F.slice(rest, start + 1, F.floor((k + 1) * size / stretches).cast("int") - start))
 
-    parts = known.filter(stretches > 1).select(
+    parts = scratch.save(known.filter(stretches > 1).select(
         "content", "first_id", F.explode(F.transform(F.sequence(F.lit(0), stretches - 1), stretch)).alias("part")
-    )
+    ), "stretches")
     heads = parts.groupBy("part").agg(F.min(F.struct("first_id", "content")).alias("head"), F.count("*").alias("n")).filter("n > 1")
     pairs = parts.join(heads, "part").filter("content != head.content").select("content", F.col("head.content").alias("head")).distinct()
     others = known.select(F.col("content").alias("head"), F.col("first_id").alias("head_id"), F.col("words").alias("head_words"))
