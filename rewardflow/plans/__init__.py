@@ -3,7 +3,7 @@
 ``JOBS`` maps each job name to its function; ``python -m rewardflow`` runs one.
 """
 
-from rewardflow.plans import audits, balances, feeds, intake, landing, reports, stored, streams
+from rewardflow.plans import audits, balances, feeds, intake, landing, repairs, reports, stored, streams
 
 JOBS = {
     "transaction_points": balances.transaction_points,
@@ -75,4 +75,8 @@ JOBS = {
     "monthly_statements": stored.monthly_statements,
     "quarantine_expenses": stored.quarantine_expenses,
     "stream_state_audit": stored.stream_state_audit,
+    "balance_history": repairs.balance_history,
+    "correct_balances": repairs.correct_balances,
+    "repartition_topic": repairs.repartition_topic,
+    "count_once_stream": streams.count_once_stream,
 }

@@ -43,6 +43,7 @@ from rewardflow.streaming.current import read_current_records, stream_current_re
 from rewardflow.streaming.intake import published_lines, read_drops, stream_intake
 from rewardflow.streaming.lookup import read_answers, read_requests, stream_answers
 from rewardflow.streaming.ledger import read_ledger, stream_ledger
+from rewardflow.streaming.once import read_once, stream_once
 
 
 def _await(queries) -> None:
@@ -148,6 +149,25 @@ FROM {_BOTH_SQL} WHERE key IS NOT NULL GROUP BY key
 )
 
 
+def count_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime balances kept by a stream that counts a transaction sent again within seven days
+    only once: key, rewards_point, repeats, repeated_points (what the repeats would have earned)."""
+    run = new_run_dir(spark, "count_once_stream")
+    topic = decode_transactions(read_topic_table(spark, data_dir, EXPENSES, streaming=True))
+    _await([stream_once(topic, f"{run}/tables", f"{run}/feed", f"{run}/checkpoint", available_now=True)])
+    return read_once(spark, f"{run}/tables")
+
+
+COUNT_ONCE_STREAM_SQL = f"""
+WITH d AS (SELECT *, lag("timestamp") OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") AS previous
+           FROM ({DECODED_EXPENSES_SQL}) WHERE key IS NOT NULL),
+     r AS (SELECT key, points, coalesce(transaction_id IS NOT NULL AND epoch_us("timestamp") - epoch_us(previous) <= 604800000000, false) AS again FROM d)
+SELECT key, CAST(sum(CASE WHEN again THEN 0 ELSE points END) AS BIGINT) AS rewards_point,
+       count(*) FILTER (WHERE again) AS repeats, CAST(sum(CASE WHEN again THEN points ELSE 0 END) AS BIGINT) AS repeated_points
+FROM r GROUP BY key
+"""
+
+
 def current_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-record table of the published feeds, kept by a stream over
     ``points_feed``: topic, key, value, partition, offset."""

@@ -56,12 +56,22 @@ class BatchTable:
         rows = spark.read.schema(f"{self.schema}, batch_id bigint, part int").option("basePath", f"{self.path}/rows").parquet(*paths)
         return latest(rows.drop("part"), list(self.keys), ["batch_id"]).drop("batch_id")
 
-    def write(self, changed: DataFrame, batch_id: int, parts: set[int]) -> None:
-        """Keep the rows that ``batch_id`` changes, all of them in ``parts``."""
+    def current(self, spark: SparkSession) -> DataFrame:
+        """All rows as the last batch left them."""
+        index = spark.read.schema("part int, batches array<bigint>, batch_id bigint").parquet(f"{self.path}/index")
+        last = index.agg(F.max("batch_id")).first()[0]
+        return self.before(spark, 0 if last is None else last + 1, set(range(self.parts)))
+
+    def write(self, changed: DataFrame, batch_id: int, parts: set[int], keep: Column | None = None) -> None:
+        """Keep the rows that ``batch_id`` changes, all of them in ``parts``.
+
+        Where a part is written anew, earlier rows for which ``keep`` is false are left out.
+        """
         spark, folders = changed.sparkSession, self._folders(changed.sparkSession, batch_id)
         full = {p for p in parts if len(folders.get(p, [])) >= self.most_folders}
         if full:
             old = self.before(spark, batch_id, full)
+            old = old if keep is None else old.where(keep)
             changed = changed.unionByName(old.join(changed, list(self.keys), "left_anti"))
         folders |= {p: [batch_id] if p in full else [*folders.get(p, []), batch_id] for p in parts}
         rows = changed.withColumn("part", self.part()).repartition("part")
