@@ -39,11 +39,11 @@ def parse_once(parsed: Column) -> Column:
 @dataclass(frozen=True)
 class Payload:
     """A kind of JSON object: the ``fields`` that are read, those that may be ``numbers``, and
-    how the read fields are converted."""
+    the ``steps`` that convert the read fields, each from the struct that the one before made."""
 
     fields: str
     numbers: tuple[str, ...]
-    convert: Callable[[Column], Column]
+    steps: tuple[Callable[[Column], Column], ...]
 
 
 def _numbers_as_text(text: Column, names: tuple[str, ...]) -> Column:
@@ -51,7 +51,7 @@ def _numbers_as_text(text: Column, names: tuple[str, ...]) -> Column:
     anew. A field's name in quotation marks with a colon never stands inside a JSON string,
     where the marks would follow a backslash."""
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    pattern = rf'(?<!\\)("(?:{"|".join(names)})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n]*[,}}])'
+    pattern = rf'("(?<!\\")(?:{"|".join(names)})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n]*[,}}])'
     return F.regexp_replace(text, pattern, '$1"$2"')
 
 
@@ -70,7 +70,12 @@ def parse_payload(rows: DataFrame, text: Column, payload: Payload, name: str) ->
     parsed = rows.select(*others, parse_once(F.struct(objects.alias("objects"), mark.alias("mark"))).alias(name))
     first, last = F.get(F.col(name)["objects"], F.lit(0)), F.get(F.col(name)["objects"], F.lit(1))
     alone = (F.size(F.col(name)["objects"]) == 2) & (last["end of text"] == F.col(name)["mark"]) & first.isNotNull()
-    return parsed.select(*others, parse_once(F.when(alone, payload.convert(first))).alias(name))
+    # One step to an operator: the JVM never compiles very long methods, and all steps in one
+    # expression would make one.
+    parsed = parsed.select(*others, parse_once(F.when(alone, first)).alias(name))
+    for step in payload.steps:
+        parsed = parsed.select(*others, parse_once(F.when(F.col(name).isNotNull(), step(F.col(name)))).alias(name))
+    return parsed
 
 
 def _text_or_number(value: Column) -> Column:
@@ -102,25 +107,33 @@ def wall_clock(text: Column) -> Column:
     return F.when(shaped, text).try_cast("timestamp_ntz")
 
 
-def _convert_transaction(tx: Column) -> Column:
+def _check_transaction(tx: Column) -> Column:
     return F.struct(
         tx["transactionId"].alias("transactionId"),
         wall_clock(tx["date"]).alias("date"),
         _text_or_number(tx["accountId"]).alias("accountId"),
-        _number(tx["amount"]).try_cast("decimal(38,18)").alias("amount"),
-        _whole_part(_number(tx["amount"])).alias("whole"),
+        _number(tx["amount"]).alias("amount"),
         tx["date"].isNotNull().alias("has_date"),
         (tx["accountId"].isNotNull() & ~F.is_variant_null(tx["accountId"])).alias("has_account"),
         tx["amount"].isNotNull().alias("has_amount"),
     )
 
 
+def _convert_amount(tx: Column) -> Column:
+    kept = ("transactionId", "date", "accountId", "has_date", "has_account", "has_amount")
+    return F.struct(
+        *(tx[name].alias(name) for name in kept),
+        tx["amount"].try_cast("decimal(38,18)").alias("amount"),
+        _whole_part(tx["amount"]).alias("whole"),
+    )
+
+
 #: Transactions. Converted fields are null where the payload's value doesn't convert;
 #: ``has_date``, ``has_account`` and ``has_amount`` tell whether it gives one. Amounts may be
 #: numbers or numeric strings, account ids strings or numbers, which keep their text. The
 #: amount is rounded to 18 decimals; ``whole`` is its exact part before the decimal point.
 TRANSACTION = Payload(
-    "transactionId:string,date:string,accountId:variant,amount:string", ("accountId", "amount"), _convert_transaction
+    "transactionId:string,date:string,accountId:variant,amount:string", ("accountId", "amount"), (_check_transaction, _convert_amount)
 )
 
 
@@ -191,7 +204,7 @@ def balance_payload(grain: Grain) -> Payload:
         return F.struct(*found)
 
     period = f",{grain.json_period}:string" if grain.period else ""
-    return Payload(f"accountId:variant,rewardsPoint:string{period}", ("accountId", "rewardsPoint"), convert)
+    return Payload(f"accountId:variant,rewardsPoint:string{period}", ("accountId", "rewardsPoint"), (convert,))
 
 
 def balance_is_valid(parsed: Column, grain: Grain) -> Column:
