@@ -97,7 +97,7 @@ def _first_key(differing: Column, segments: list[tuple[int, int]]) -> Column:
     choice = F.lit(None)
     for first, width in reversed(segments):
         own = differing.bitwiseAND(F.lit(_mask(first, width)))
-        only = F.when(own == 0, F.lit(first)).otherwise(F.bit_count(own.bitwiseAND(-own) - 1))
+        only = F.when(own == 0, F.lit(first)).otherwise(F.length(F.bin(own)) - 1)
         choice = F.when(F.bit_count(own) <= 1, only).otherwise(choice)
     return F.col("gap") == choice
 

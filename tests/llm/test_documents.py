@@ -49,6 +49,18 @@ def test_similar_fingerprints_meet_once(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 4, 5])
+def test_every_link_is_found_at_any_distance(spark, max_bits):
+    rnd = random.Random(max_bits)
+    bits = {rnd.getrandbits(64) for _ in range(20)} | {0, 2**64 - 1, 1 << 63}
+    for start in list(bits):
+        bits |= {start ^ sum(1 << b for b in rnd.sample(range(64), rnd.randint(1, 6))) for _ in range(20)} | {start ^ 1 << 63}
+    signed = [b - (1 << 64) if b >> 63 else b for b in bits]
+    want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= max_bits}
+    got = [tuple(r) for r in simhash.similar_fingerprints(spark.createDataFrame([(b,) for b in signed], "bits long"), max_bits).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "t")).collect())
