@@ -43,6 +43,10 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _short_hash(word: str) -> int:
+    return xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) - (1 << 31)
+
+
 def _general(words: list[str]) -> tuple[list[str], bool]:
     """The words with those that vary made equal, and whether the line has a template. A line
     made mostly of words that vary has none and stays as it is."""
@@ -93,18 +97,19 @@ def _find_units(docs: DataFrame) -> DataFrame:
 
 def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
     """``content``, ``last_id`` and ``first_id`` for contents that are like another one of their
-    leaf, which document ``first_id`` has. Only leaves with several contents are looked at."""
+    leaf, which document ``first_id`` has. Only leaves with several contents are looked at, and
+    of those only the words behind the leading ones, as 32-bit hashes."""
 
-    @F.arrow_udf("array<struct<content:long,words:array<string>>>")
+    @F.arrow_udf("array<struct<content:long,rest:array<int>>>")
     def read(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         rows = []
         for text, some in zip(texts, wanted.to_pylist()):
             some, found = set(some), {}
             for _, words, _ in _units(text.as_py() or ""):
                 if len(words) > DEPTH and (content := _hash(" ".join(words))) in some:
-                    found[content] = words
-            rows.append([{"content": c, "words": w} for c, w in found.items()])
-        return pa.array(rows, pa.list_(pa.struct([("content", pa.int64()), ("words", pa.list_(pa.string()))])))
+                    found[content] = [_short_hash(w) for w in words[DEPTH:]]
+            rows.append([{"content": c, "rest": r} for c, r in found.items()])
+        return pa.array(rows, pa.list_(pa.struct([("content", pa.int64()), ("rest", pa.list_(pa.int32()))])))
 
     contents = contents.filter("leaf != content")  # the others are alone in their leaf
     leaves = contents.groupBy("leaf").agg(F.min("first_id").alias("head_id"), F.max("last_id").alias("end_id"), F.count("*").alias("n"))
@@ -115,21 +120,21 @@ def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
     words = texts.select(F.inline(read("text", "wanted"))).dropDuplicates(["content"])
     known = scratch.save(forked.join(words, "content"), "words")
     # With so many stretches, lines that differ in the allowed number of words agree in one.
-    rest, size = F.slice("words", DEPTH + 1, F.size("words")), F.size("words") - DEPTH
+    size = F.size("rest")
     stretches = F.floor(size * round(1 - ALIKE, 9) + 1e-9).cast("int") + 1
 
     def stretch(k: Column) -> Column:
         start = F.floor(k * size / stretches).cast("int")
-        return F.xxhash64("leaf", k, F.slice(rest, start + 1, F.floor((k + 1) * size / stretches).cast("int") - start))
+        return F.xxhash64("leaf", k, F.slice("rest", start + 1, F.floor((k + 1) * size / stretches).cast("int") - start))
 
     parts = scratch.save(known.filter(stretches > 1).select(
         "content", "first_id", F.explode(F.transform(F.sequence(F.lit(0), stretches - 1), stretch)).alias("part")
     ), "stretches")
     heads = parts.groupBy("part").agg(F.min(F.struct("first_id", "content")).alias("head"), F.count("*").alias("n")).filter("n > 1")
     pairs = parts.join(heads, "part").filter("content != head.content").select("content", F.col("head.content").alias("head")).distinct()
-    others = known.select(F.col("content").alias("head"), F.col("first_id").alias("head_id"), F.col("words").alias("head_words"))
-    both = pairs.join(known.select("content", "last_id", "words"), "content").join(others, "head")
-    equal = F.size(F.filter(F.zip_with("words", "head_words", lambda a, b: a == b), lambda same: same)) - DEPTH
+    others = known.select(F.col("content").alias("head"), F.col("first_id").alias("head_id"), F.col("rest").alias("head_rest"))
+    both = pairs.join(known.select("content", "last_id", "rest"), "content").join(others, "head")
+    equal = F.size(F.filter(F.zip_with("rest", "head_rest", lambda a, b: a == b), lambda same: same))
     return both.filter(equal >= ALIKE * size).select("content", "last_id", F.col("head_id").alias("first_id"))
 
 
