@@ -73,7 +73,9 @@ def _mask(first: int, width: int) -> int:
 def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """All pairs ``a`` < ``b`` of different ``bits`` that differ in at most ``max_bits``.
 
-    ``prints`` has the column ``bits`` without repeats.
+    ``prints`` has the column ``bits`` without repeats. Both sides of the join are shuffled:
+    Spark takes the size of the short table for that of its many variants, and would send them
+    all through the driver.
     """
     segments = _segments(max_bits)
 
@@ -86,7 +88,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         return prints.select(F.col("bits").alias(name), F.explode(F.array(*keys)).alias("key")).select(name, "key.gap", "key.rest")
 
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    return variants("a").join(variants("b"), ["gap", "rest"]).filter(
+    return variants("a").join(variants("b").hint("merge"), ["gap", "rest"]).filter(
         (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & _first_key(differing, segments)
     ).select("a", "b")
 

@@ -61,6 +61,12 @@ def test_every_link_is_found_at_any_distance(spark, max_bits):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark, capsys):
+    simhash.similar_fingerprints(spark.createDataFrame([(1,), (3,)], "bits long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "t")).collect())
