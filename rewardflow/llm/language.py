@@ -30,6 +30,8 @@ UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 #: Labelled texts have this share of their stretches within the limit of surprise.
 _WITHIN = 0.99
+#: Surprise is counted in steps of one over this.
+_STEPS = 1000
 
 
 def _grams(text: str) -> np.ndarray:
@@ -129,22 +131,23 @@ def _shares(likely: np.ndarray, rounds: int = 30) -> np.ndarray:
     return shares
 
 
-def _labelled(docs: DataFrame, sample: int) -> DataFrame:
-    """``lang`` and ``text`` of about ``sample`` documents of each language."""
-    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = known.groupBy("lang").count().collect()
+def _labelled(docs: DataFrame, sample: int | None = None) -> DataFrame:
+    """``lang`` and ``text`` of the documents that have both, or of about ``sample`` of each language."""
+    known = docs.filter("lang is not null and text is not null")
+    if sample is None:
+        return known.select("lang", "text")
     share = F.lit(0.0)
-    for lang, size in sizes:
+    for lang, size in known.groupBy("lang").count().collect():
         share = F.when(F.col("lang") == lang, min(1.0, sample / size)).otherwise(share)
     return known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
 
 
-def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
-    """Learn from documents with a ``lang`` that isn't null.
+def train(docs: DataFrame, sample: int | None = None) -> LanguageModel:
+    """Learn from all documents with a ``lang`` that isn't null.
 
-    About ``sample`` documents of each language are read, the same ones at every run: those
-    whose ``doc_id`` has the lowest hashes. Their whole texts count. ``lang`` should have few
-    values, since the model holds a table for each.
+    With ``sample``, only about that many of each language are read, the same ones at every run:
+    those whose ``doc_id`` has the lowest hashes. Their whole texts count. ``lang`` should have
+    few values, since the model holds a table for each.
     """
     texts = _labelled(docs, sample)
 
@@ -152,8 +155,7 @@ def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                own = counts.setdefault(lang, np.zeros(CLASSES, np.int64))
-                np.add(own, np.bincount(_grams(text.as_py()), minlength=CLASSES), out=own)
+                np.add.at(counts.setdefault(lang, np.zeros(CLASSES, np.int64)), _grams(text.as_py()), 1)
         for lang, own in counts.items():
             met = np.flatnonzero(own)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(met), "gram": met, "n": own[met]})
@@ -168,27 +170,33 @@ def train(docs: DataFrame, sample: int = 1000) -> LanguageModel:
     return LanguageModel(languages, np.log(counts / counts.sum(0)).astype(np.float32), counts.sum(0))
 
 
-def learn_limits(docs: DataFrame, model: LanguageModel, sample: int = 1000) -> KnownText:
-    """Learn how likely a language makes its own texts, from the documents and the ``sample``
-    that ``model`` was trained with. Each text is judged by what the others teach."""
+def learn_limits(docs: DataFrame, model: LanguageModel) -> KnownText:
+    """Learn how likely a language makes its own texts, from all labelled documents, which
+    ``model`` was trained with. Each text is judged by what the others teach."""
     usual = (np.exp(model.weights) * model.weights).sum(0)
     place = {lang: k for k, lang in enumerate(model.languages)}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(CLASSES, np.int64)
         for batch in batches:
+            surprises: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 grams, k = _grams(text.as_py()), place[lang]
-                own = np.bincount(grams, minlength=CLASSES)
                 met = grams[grams != _BLANK]
                 if not len(met):
                     continue
+                np.add.at(own, grams, 1)
                 others = np.maximum(np.exp(model.weights[met, k].astype(float)) * model.sizes[k] - own[met], 0.5)
+                own[grams] = 0
                 found = _surprise(np.log(others / (model.sizes[k] - len(grams)))[:, None], usual[k])[:, 0]
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "surprise": found})
-
-    judged = _labelled(docs, sample).mapInArrow(judge, "lang string, surprise double")
-    rows = judged.groupBy("lang").agg(F.percentile_approx("surprise", _WITHIN)).collect()
-    found = dict(map(tuple, rows))
+                surprises.setdefault(lang, []).append(found)
+            for lang, found in surprises.items():
+                steps, n = np.unique(np.ceil(np.concatenate(found) * _STEPS), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(n), "surprise": steps / _STEPS, "n": n})
+
+    judged = _labelled(docs).mapInArrow(judge, "lang string, surprise double, n long")
+    judged = judged.groupBy("lang", "surprise").agg(F.sum("n").alias("n"))
+    found = dict(map(tuple, judged.groupBy("lang").agg(F.percentile("surprise", _WITHIN, F.col("n"))).collect()))
     return KnownText(model, usual, np.array([found.get(lang, 0.0) for lang in model.languages]))
 
 

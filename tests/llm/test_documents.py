@@ -229,6 +229,24 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert set(shares) == {"en", "de"} and 0.55 < shares["en"] < 0.8
 
 
+def test_languages_are_learned_from_every_labelled_document(spark):
+    """Made-up texts: one in thirty is in letters that the others lack."""
+    rows = [(k, "xx", f"{'жщфыэ' if k % 30 == 7 else 'plain'} words {k}") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").repartition(3)
+    model = language.train(docs)
+    assert model.sizes[0] == language.CLASSES / 2 + sum(len(text) for _, _, text in rows)
+    known = language.learn_limits(docs, model)
+    counts = np.exp(model.weights[:, 0].astype(float)) * model.sizes[0]
+    surprises = []
+    for _, _, text in rows:
+        grams = language._grams(text)
+        met = grams[grams != language._BLANK]
+        others = np.maximum(counts[met] - np.bincount(grams, minlength=language.CLASSES)[met], 0.5)
+        likely = np.log(others / (model.sizes[0] - len(grams)))
+        surprises.append((known.usual[0] - likely).sum() / np.sqrt(len(met)))  # each text is one stretch
+    assert abs(known.limits[0] - np.percentile(surprises, 99)) < 0.002
+
+
 def test_texts_without_a_language(spark, documents):
     docs = documents(ODD).selectExpr("*", "cast(null as string) as lang")
     model = language.train(docs)
