@@ -38,7 +38,14 @@ from rewardflow.schemas import DAILY, GRAINS, MONTHLY, TOTAL, Grain
 from rewardflow.sources.storage import new_run_dir
 from rewardflow.sources.tables import read_topic_table, table_path
 from rewardflow.sources.topics import stream_location
-from rewardflow.streaming.balances import published_balances, run_rewards, stream_rewards, use_rocksdb_state
+from rewardflow.streaming.balances import (
+    published_balances,
+    read_transactions,
+    run_rewards,
+    stream_rewards,
+    stream_transactions,
+    use_rocksdb_state,
+)
 from rewardflow.streaming.current import read_current_records, stream_current_records
 from rewardflow.streaming.intake import published_lines, read_drops, stream_intake
 from rewardflow.streaming.lookup import read_answers, read_requests, stream_answers
@@ -117,7 +124,7 @@ def migrate_to_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three balance streams begun with the typed archive and carried on with the topic.
 
     Each stream reads both as one source with one checkpoint, so a restart neither repeats nor
-    skips a record of either. Returns grain, key, account_id, period, rewards_point. A period's
+    skips a record of either. The topic is decoded once for all three. Returns grain, key, account_id, period, rewards_point. A period's
     account id is that of its last topic record, or else of its last archived one.
     """
     run, columns = new_run_dir(spark, "migrate_to_streams"), ["key", "ts", "account_id", "points", "partition", "offset"]
@@ -126,7 +133,9 @@ def migrate_to_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = with_points(spark.readStream.schema(spark.read.parquet(path).schema).parquet(stream_location(path)))
     # Archived records come before all others in the order of positions.
     archive = archive.withColumn("partition", F.col("partition") - F.lit(1 << 30))
-    topic = decode_transactions(read_topic_table(spark, data_dir, EXPENSES, streaming=True))
+    topic = read_topic_table(spark, data_dir, EXPENSES, streaming=True)
+    _await([stream_transactions(topic, f"{run}/transactions", f"{run}/checkpoints/transactions", available_now=True)])
+    topic = read_transactions(spark, f"{run}/transactions")
     both = archive.select(*columns).unionByName(topic.select(*columns))
     _await([
         stream_rewards(both, g, f"{run}/feeds/{g.topic}", f"{run}/checkpoints/{name}", available_now=True)
