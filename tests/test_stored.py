@@ -10,6 +10,7 @@ from rewardflow.operators import balances, decode_transactions, require_date
 from rewardflow.operators.increments import update_balances
 from rewardflow.plans import stored, streams
 from rewardflow.schemas import GRAINS
+from rewardflow.streaming import balances as balance_streams
 from tests.fixtures import F1_DAILY, F1_MONTHLY, F1_TOTAL, envelope, f1_envelope
 
 
@@ -79,3 +80,12 @@ def test_streams_go_on_from_the_archive(spark, workdir):
     assert found["total", "A"] == ("A", F1_TOTAL["A"][1] + 5)
     assert found["daily", "A#2024-01-31"] == ("A", F1_DAILY["A#2024-01-31"][1] + 5)
     assert len(found) == len(F1_TOTAL) + len(F1_DAILY) + len(F1_MONTHLY)
+
+
+@pytest.mark.parametrize("job, runs", [(stored.stream_state_audit, 2), (streams.migrate_to_streams, 1)])
+def test_balance_streams_share_one_decoding(spark, data_root, monkeypatch, job, runs):
+    decoded = []
+    for module in (balance_streams, streams):
+        monkeypatch.setattr(module, "decode_transactions", lambda records: decoded.append(1) or decode_transactions(records))
+    assert job(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(decoded) == runs
