@@ -210,6 +210,7 @@ def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     drops = shared_units(docs, scratch).select(F.col("doc_id").alias("__doc_id"), F.col("units").alias("__units"))
     joined = docs.join(drops, docs["doc_id"] == drops["__doc_id"], "left")
-    left = without("text", "__units")
-    columns = [left["text"].alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"]
-    return joined.select(*columns, left["changed"].alias("lines_dropped"))
+    # Of a deterministic function Spark would make a copy for every filter on what it returns.
+    left = joined.withColumn("__left", without.asNondeterministic()("text", "__units"))
+    columns = [F.col("__left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"]
+    return left.select(*columns, F.col("__left.changed").alias("lines_dropped"))

@@ -150,6 +150,7 @@ def pack_documents(docs: DataFrame, scratch: Scratch, vocabulary: str, end_id: i
                 }
             )
             met += counts
+        model.forget()
 
     spark = docs.sparkSession
     pieces = scratch.save(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES), "pieces")

@@ -80,6 +80,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
                     }
                 )
                 offset += len(own)
+        model.forget()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, _BLOCKS).write.parquet(f"{path}/blocks")

@@ -34,6 +34,10 @@ class TextEncoder:
         # A token that stands between words encoded together and occurs in none of them.
         self._between = "\n" if self._keeps_space else "0"
         self._mark = int(self._library([self._between])[0][0])
+        self.forget()
+
+    def forget(self) -> None:
+        """Free what is kept about pieces. A task ends with it, as its worker lives on."""
         self._table = PieceTable(self._encode, limit=300_000)
 
     def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
