@@ -62,18 +62,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``doc_id`` or text stay as they are.
     """
     _send_small_batches(spark)
-    scratch = Scratch(spark, "pipeline_lines")
     whole = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
-    keys = docs.filter(whole).select("doc_id", F.sha2("text", 256).alias("same"))
-    first = scratch.save(keys.groupBy("same").agg(F.min("doc_id").alias("first_id")), "texts")
-    texts = docs.filter(whole).select("doc_id", "text", F.sha2("text", 256).alias("same"))
-    texts = texts.join(first, "same").filter("doc_id = first_id").select("doc_id", "text", "same", F.length("text").alias("size"))
-    found = line_templates.drop_shared_lines(texts.dropDuplicates(["same"]), scratch)
-    kept = found.filter((F.col("lines_dropped") == 0) | (2 * F.length("text") > F.col("size")))
-    kept = kept.select(F.col("same").alias("__same"), F.col("text").alias("__text"))
-    rows = docs.filter(whole).withColumn("__key", F.sha2("text", 256)).drop("text").join(kept, F.col("__key") == F.col("__same"))
-    changed = {"text": F.col("__text"), "n_chars": F.length("__text").cast("long")}
-    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns)).unionByName(docs.filter(~whole))
+    sized = docs.filter(whole).withColumn("__size", F.length("text"))
+    found = line_templates.drop_shared_lines(sized, Scratch(spark, "pipeline_lines"), copies_as_one=True)
+    kept = found.filter((F.col("lines_dropped") == 0) | (2 * F.length("text") > F.col("__size")))
+    changed = {"n_chars": F.length("text").cast("long")}
+    return kept.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns)).unionByName(docs.filter(~whole))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def _units(text: str) -> Iterator[tuple[int, list[str], bool]]:
 
 
 def _find_units(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``unit``, and the hashes of its ``leaf`` and of all its words (``content``)."""
+    """All columns but ``text``, ``unit``, and the hashes of its ``leaf`` and of all its words (``content``)."""
 
     @F.arrow_udf("array<struct<unit:int,leaf:long,content:long>>")
     def find(texts: pa.Array) -> pa.Array:
@@ -92,7 +92,7 @@ def _find_units(docs: DataFrame) -> DataFrame:
         items = [pa.array(units, pa.int32()), pa.array(leaves, pa.int64()), pa.array(contents, pa.int64())]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(items, ["unit", "leaf", "content"]))
 
-    return docs.select("doc_id", F.inline(find("text")))
+    return docs.select(*(c for c in docs.columns if c != "text"), F.inline(find("text")))
 
 
 def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
@@ -138,17 +138,36 @@ def _alike(docs: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
     return both.filter(equal >= ALIKE * size).select("content", "last_id", F.col("head_id").alias("first_id"))
 
 
-def shared_units(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def shared_units(docs: DataFrame, scratch: Scratch, firsts: DataFrame | None = None) -> DataFrame:
     """The lines and sentences of each document that a document with a smaller ``doc_id``
-    also has: ``doc_id`` and ``units`` (lines from 0, sentences from -1 downwards)."""
-    docs = docs.select("doc_id", "text").filter("doc_id is not null")
+    also has: ``doc_id`` and ``units`` (lines from 0, sentences from -1 downwards).
+
+    With ``firsts`` (see ``_first_copies``) documents with equal texts count as the first of them,
+    and the result has a row for each ``doc_id`` and ``text_hash``.
+    """
+    text_hash = [] if firsts is None else [F.xxhash64("text").alias("text_hash")]
+    docs = docs.select("doc_id", "text", *text_hash).filter("doc_id is not null")
     found = scratch.save(_find_units(docs), "units")
     contents = found.groupBy("leaf", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     contents = scratch.save(contents, "contents")
     several = contents.select("content", "last_id", "first_id").union(_alike(docs, contents, scratch)).filter("first_id < last_id")
     shared = scratch.save(several.groupBy("content").agg(F.min("first_id").alias("first_id")), "shared")
-    again = found.join(shared, "content").filter("doc_id > first_id")
-    return again.groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
+    # These tables grow with the documents, so none of them goes through the driver.
+    again = found.join(shared.hint("merge"), "content").filter("doc_id > first_id")
+    if firsts is None:
+        return again.groupBy("doc_id").agg(F.collect_set("unit").alias("units"))
+    again = again.join(firsts.hint("merge"), ["doc_id", "text_hash"]).filter("copy_of > first_id")
+    units = again.groupBy("copy_of").agg(F.collect_set("unit").alias("units"))
+    return firsts.join(units.hint("merge"), "copy_of").drop("copy_of")
+
+
+def _first_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``copy_of``, the smallest ``doc_id`` with the same text."""
+    keys = docs.filter("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.sha2("text", 256).alias("same")
+    ).distinct()
+    first = keys.groupBy("same").agg(F.min("doc_id").alias("copy_of"))
+    return keys.join(first, "same").select("doc_id", "text_hash", "copy_of")
 
 
 def _passages(text: str, shared: set[int]) -> list[tuple[int, int]]:
@@ -188,7 +207,7 @@ def _without(text: str, shared: set[int]) -> tuple[str, int]:
     return "\n".join(kept), changed
 
 
-def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, scratch: Scratch, copies_as_one: bool = False) -> DataFrame:
     """All columns of ``docs``, with ``text`` free of lines and passages that earlier documents
     have, and ``lines_dropped``, the number of lines that went or lost a part (in place of a
     column of that name).
@@ -197,6 +216,9 @@ def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     what only repeats within its document. A passage is one or more sentences in a row with
     ``LEAST_PASSAGE`` words. Rows that share a ``doc_id`` are one document. A null text stays
     null, and rows without ``doc_id`` stay as they are. A document can end up empty.
+
+    With ``copies_as_one`` documents with equal texts count as the first of them, so they lose
+    nothing to each other and stay equal.
     """
 
     @F.arrow_udf("struct<text:string,changed:int>")
@@ -208,8 +230,13 @@ def drop_shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
             changed.append(count)
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(changed, pa.int32())], ["text", "changed"])
 
-    drops = shared_units(docs, scratch).select(F.col("doc_id").alias("__doc_id"), F.col("units").alias("__units"))
-    joined = docs.join(drops, docs["doc_id"] == drops["__doc_id"], "left")
+    firsts = scratch.save(_first_copies(docs), "firsts") if copies_as_one else None
+    drops = scratch.save(shared_units(docs, scratch, firsts), "drops")
+    drops = drops.select(*(F.col(c).alias(f"__{c}") for c in drops.columns))
+    same = docs["doc_id"] == drops["__doc_id"]
+    if copies_as_one:
+        same &= F.xxhash64(docs["text"]) == drops["__text_hash"]
+    joined = docs.join(drops.hint("merge"), same, "left")
     # Of a deterministic function Spark would make a copy for every filter on what it returns.
     left = joined.withColumn("__left", without.asNondeterministic()("text", "__units"))
     columns = [F.col("__left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"]

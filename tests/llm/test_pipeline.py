@@ -1,6 +1,8 @@
 """The corpus pipeline from raw documents to packed sequences."""
 
 import random
+import time
+from pathlib import Path
 
 import corpus_pipeline
 from rewardflow.llm.storage import Scratch
@@ -38,6 +40,34 @@ def test_near_copies_go_and_leave_no_scraps(spark, data_root):
     assert len(alone - kept) <= 1  # the copies don't take their originals with them
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def files():
+        return {p for p in Path(spark.sparkContext._temp_dir).parents[1].glob("blockmgr-*/*/shuffle_*.data")}
+
+    before = files()
+    kept = spark.range(1000).repartition(5, "id")
+    assert kept.count() == 1000 and files() - before  # a plain job leaves them
+    before = files()
+    saved = Scratch(spark, "t").save(spark.range(1000).repartition(7, "id"))
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert saved.count() == 1000
+
+
+def test_equal_texts_lose_the_same_lines(spark):
+    """Rows may share a ``doc_id``. All lines are made up for the test."""
+    shared = "the harbour office opens at nine and closes before the evening ferry"
+    own = [" ".join(f"{w}{k}x" for w in "abcdefghijklmnopqrstuvwxyz") for k in "mnop"]
+    both = f"{own[1]}\n{shared}"
+    rows = [(1, f"{own[0]}\n{shared}"), (2, both), (5, both), (5, both), (5, own[2]), (6, own[3]), (7, own[3]), (None, both), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, corpus_pipeline.drop_shared_lines(spark, docs, "").collect()), key=str)
+    left = [(1, rows[0][1]), (2, own[1]), (5, own[1]), (5, own[1]), (5, own[2]), *rows[5:]]
+    assert got == sorted(left, key=str)
+
+
 def test_run_over_an_empty_table(spark, data_root, workdir):
     spark.read.parquet(f"{data_root}/odd/documents.parquet").filter("doc_id < 0").write.parquet(f"{workdir}/documents.parquet")
     assert corpus_pipeline.run(spark, workdir).count() == 0
