@@ -5,7 +5,7 @@ space, or between a letter and a following comma. Cut there, a corpus is a strea
 few distinct pieces repeated many times. ``PieceTable`` numbers the distinct pieces of
 a task, works out the token ids of each piece once, and puts whole texts together from
 them with array operations. The table lives in the Python worker. Beyond ``limit`` pieces
-it forgets those it met only once, or else all, so its memory stays bounded.
+it forgets all but the most frequent ones, so its memory stays bounded.
 """
 
 from __future__ import annotations
@@ -50,28 +50,27 @@ class PieceTable:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self._encode, self._limit = encode, limit
-        self._hold([], np.empty(0, np.int32), np.empty(0, np.int64))
+        self._hold([], np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64))
 
-    def _hold(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+    def _hold(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray, met: np.ndarray) -> None:
         self._index = defaultdict(None, zip(pieces, range(len(pieces))))
         self._index.default_factory = self._index.__len__  # a new piece gets the next number
-        self._ids, self._lengths = ids, lengths
+        self._ids, self._lengths, self._met = ids, lengths, met
         self._starts = np.cumsum(lengths) - lengths
-        self._met = np.zeros(len(pieces), np.int64)
 
-    def _forget(self) -> None:
-        often = np.flatnonzero(self._met > 1)
-        if len(often) > self._limit // 2:
-            often = often[:0]
+    def forget(self) -> None:
+        """Keep only the most frequent pieces, half as many as the limit. Earlier meetings
+        count half each time, so pieces out of use go in the end."""
+        often = np.sort(np.argsort(-self._met, kind="stable")[: self._limit // 2])
         pieces, ids = list(self._index), self._ids
         if len(ids):
             ids = gather(ids, self._starts[often], self._lengths[often])
-        self._hold([pieces[k] for k in often], ids, self._lengths[often])
+        self._hold([pieces[k] for k in often], ids, self._lengths[often], self._met[often] // 2)
 
     def numbers(self, pieces: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The number of every piece, all texts in a row, and the count of pieces of each text."""
         if len(self._index) > self._limit:
-            self._forget()
+            self.forget()
         known, index = len(self._index), self._index.__getitem__
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.fromiter(map(index, chain.from_iterable(pieces)), np.int64, int(counts.sum()))

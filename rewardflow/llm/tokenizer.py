@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from rewardflow.llm.pieces import PieceTable, cut, is_plain, portions
+from rewardflow.llm.pieces import PieceTable, cut, gather, is_plain, portions
 
-_WORD = re.compile(r" ?[^\W\d_]+\Z")
+#: Kinds of pieces: plain words behind a blank, all that follows a blank, words, and the rest.
+_PLAIN, _OPENED, _WORD, _ANY = map(re.compile, (r" [A-Za-z]+\Z", r" \S+\Z", r" ?[^\W\d_]+\Z", ""))
 
 
 class TextEncoder:
@@ -24,8 +29,6 @@ class TextEncoder:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -34,30 +37,70 @@ class TextEncoder:
         # A token that stands between words encoded together and occurs in none of them.
         self._between = "\n" if self._keeps_space else "0"
         self._mark = int(self._library([self._between])[0][0])
-        self.forget()
+        # Byte-level files write the blank as the letter Ġ.
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._opens = np.zeros(self.size, bool)
+        self._opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self._model = Tokenizer(self._tokenizer.model)
+        self._ways = [(_WORD, self._words), (_ANY, self._library)]
+        if self._keeps_space:
+            self._ways.insert(0, (_OPENED, self._opened))
+            if self._leaves_plain_words(vocabulary):
+                self._ways.insert(0, (_PLAIN, self._plain))
+        self._table = PieceTable(self._encode, limit=300_000)
+
+    def _leaves_plain_words(self, vocabulary: Iterable[str]) -> bool:
+        """True if all that happens to plain words before the model is a cut at their blanks,
+        and the model has no token that reaches from a word over the next blank."""
+        first, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            self._tokenizer.normalizer is None
+            and isinstance(first, ByteLevel) and first.use_regex and not first.add_prefix_space
+            and all(re.search("[^A-Za-z ]", token.content) for token in added)
+            and not any(re.search("[A-Za-z]Ġ", token) for token in vocabulary)
+        )
 
     def forget(self) -> None:
-        """Free what is kept about pieces. A task ends with it, as its worker lives on."""
-        self._table = PieceTable(self._encode, limit=300_000)
+        """Free what is kept about rare pieces. A task ends with it, as its worker lives on;
+        the next task finds the common ones known."""
+        self._table.forget()
 
-    def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _library(self, texts: list[str], tokenizer: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
+
+    def _opened(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces with a blank in front, encoded as one text: each begins at a token with a blank."""
+        ids, _ = self._library(["".join(pieces)])
+        return ids, np.diff(np.flatnonzero(self._opens[ids]), append=len(ids))
+
+    def _plain(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words go straight to the library's model, which is fastest with about a hundred at a time."""
+        texts = ["".join(pieces[k : k + 100]).replace(" ", "Ġ") for k in range(0, len(pieces), 100)]
+        ids, _ = self._library(texts, self._model)
+        return ids, np.diff(np.flatnonzero(self._opens[ids]), append=len(ids))
+
+    def _words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words, encoded as one text with marks between them."""
+        ids, _ = self._library([self._between.join(pieces)])
+        ends = np.append(np.flatnonzero(ids == self._mark), len(ids))
+        return ids[ids != self._mark], np.diff(ends, prepend=-1) - 1
 
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words go to the library as one text, everything else piece by piece."""
-        words = [k for k, piece in enumerate(pieces) if _WORD.match(piece)]
-        rest = sorted(set(range(len(pieces))).difference(words))
-        lengths = np.zeros(len(pieces), np.int64)
-        ids, lengths[rest] = self._library([pieces[k] for k in rest])
-        if not words:
-            return ids, lengths
-        joined, _ = self._library([self._between.join(pieces[k] for k in words)])
-        ends = np.append(np.flatnonzero(joined == self._mark), len(joined))
-        lengths[words] = np.diff(ends, prepend=-1) - 1
-        owner = np.concatenate([np.repeat(rest, lengths[rest]), np.repeat(words, lengths[words])])
-        return np.concatenate([ids, joined[joined != self._mark]])[np.argsort(owner, kind="stable")], lengths
+        """The ids of distinct pieces, each kind encoded in its own way."""
+        left, order, found = range(len(pieces)), [], []
+        for kind, encode in self._ways:
+            own, others = [], []
+            for k in left:
+                (own if kind.match(pieces[k]) else others).append(k)
+            if own:
+                order += own
+                found.append(encode([pieces[k] for k in own]))
+            left = others
+        ids, lengths = (np.concatenate(x) for x in zip(*found))
+        starts, order = np.cumsum(lengths) - lengths, np.argsort(order)
+        return gather(ids, starts[order], lengths[order]), lengths[order]
 
     def _cut(self, text: str) -> list[str]:
         if not is_plain(text):

@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rewardflow.llm import packing, sentence_pieces, token_counts, token_files
+from rewardflow.llm.pieces import PieceTable
 from rewardflow.llm.prefixes import ByteLevelTable
 from rewardflow.llm.storage import Scratch
 from rewardflow.llm.tokenizer import TextEncoder
@@ -41,6 +44,37 @@ def test_a_small_table_of_pieces_gives_the_same_ids(vocabularies):
         assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(path, texts)
 
 
+def test_common_pieces_stay_known_after_a_task(vocabularies, monkeypatch):
+    path, texts = f"{vocabularies}/byte_bpe_50k.json", ["some common words, and common signs."] * 2
+    encoder = TextEncoder(path)
+    encoder.encode(texts)
+    encoder.forget()
+    monkeypatch.setattr(encoder, "_library", None)  # nothing is left for the library to do
+    ids, lengths = encoder.encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(path, texts)
+
+
+def test_a_table_of_pieces_keeps_the_most_frequent():
+    table = PieceTable(lambda new: (np.array([len(p) for p in new], np.int32), np.ones(len(new), np.int64)), limit=4)
+    table.ids([["a", "bb", "ccc", "bb", "dddd", "dddd", "dddd"]])
+    table.forget()
+    assert list(table._index) == ["bb", "dddd"]
+    assert table.ids([["dddd", "a", "bb"]])[0].tolist() == [4, 1, 2]
+
+
+@pytest.mark.parametrize(("merges", "added"), [([("a", "b")], []), ([("b", "Ġ")], []), ([("a", "b")], ["ab"])])
+def test_words_with_tokens_across_their_edges(tmp_path, merges, added):
+    letters = sorted(ByteLevel.alphabet())
+    vocabulary = {token: k for k, token in enumerate(letters + ["".join(m) for m in merges])}
+    library = Tokenizer(BPE(vocabulary, merges))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    library.add_special_tokens(added)
+    library.save(f"{tmp_path}/small.json")
+    texts = ["ab cab abc b", "b ab, aab. cé ab"]
+    ids, lengths = TextEncoder(f"{tmp_path}/small.json").encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == library_ids(f"{tmp_path}/small.json", texts)
+
+
 def test_every_prefix_is_counted_exactly(vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.json"
     table = ByteLevelTable(path)
