daily_points_stream: decode records in code that the JVM compiles

Symptom: decoding the topic took most of the CPU time, 36 of 57 seconds for 2,000,000 records (69 MB).
Evidence: the generated method with the amount's conversion had 8261 bytes; the JVM interprets methods over 8000 bytes for ever. Each record's text was also repaired and hashed more than once, outside generated code.
Fix: the whole part of an amount is worked out with half the expressions (that method now has 4199 bytes), and the text is made once, before it is parsed. Decoded values and errors stay the same.
Effect: at 1 GB of input CPU 997 -> 903 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4947 -> 3675 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 74 -> 53 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1195 -> 909 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -63,13 +63,16 @@ def parse_payload(rows: DataFrame, text: Column, payload: Payload, name: str) ->
     of the text, so neither a second object nor a closing bracket in the text goes unseen.
     """
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    mark = F.xxhash64(text).cast("string")
-    marked = F.concat(F.lit("["), _numbers_as_text(text, payload.numbers), F.lit(',{"end of text":"'), mark, F.lit('"}]'))
+    others, read, mark = [F.col(f"`{c}`") for c in rows.columns], F.col(name), F.col(f"{name}_mark")
+    # The text is made once, for its digest and for the parser.
+    texts = rows.select(*others, text.alias(name)).select(
+        *others, _numbers_as_text(read, payload.numbers).alias(name), F.xxhash64(name).cast("string").alias(f"{name}_mark")
+    )
+    marked = F.concat(F.lit("["), read, F.lit(',{"end of text":"'), mark, F.lit('"}]'))
     objects = F.from_json(marked, f"array<struct<{payload.fields},`end of text`:string>>", options)
-    others = [F.col(f"`{c}`") for c in rows.columns]
-    parsed = rows.select(*others, parse_once(F.struct(objects.alias("objects"), mark.alias("mark"))).alias(name))
-    first, last = F.get(F.col(name)["objects"], F.lit(0)), F.get(F.col(name)["objects"], F.lit(1))
-    alone = (F.size(F.col(name)["objects"]) == 2) & (last["end of text"] == F.col(name)["mark"]) & first.isNotNull()
+    parsed = texts.select(*others, mark, parse_once(objects).alias(name))
+    first, last = F.get(read, F.lit(0)), F.get(read, F.lit(1))
+    alone = (F.size(read) == 2) & (last["end of text"] == mark) & first.isNotNull()
     # One step to an operator: the JVM never compiles very long methods, and all steps in one
     # expression would make one.
     parsed = parsed.select(*others, parse_once(F.when(alone, first)).alias(name))
@@ -94,10 +97,9 @@ def _whole_part(number: Column) -> Column:
     number of digits and with exponents; null if it needs more than 20 digits."""
     parts = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)$"
     sign, before, after, power = (F.regexp_extract(number, parts, k) for k in (1, 2, 3, 4))
-    size = F.length(before) + power.try_cast("int")
-    moved = F.concat(sign, F.when(size > 0, F.rpad(F.substring(F.concat(before, after), F.lit(1), size), size, "0")).otherwise("0"))
+    moved = F.concat(sign, F.rpad(F.concat(before, after), F.length(before) + power.try_cast("int"), "0"))
     whole = F.when(number.rlike("[eE]"), moved).otherwise(F.substring_index(number, ".", 1))
-    return F.when(whole.isin("", "+", "-"), "0").otherwise(whole).try_cast("decimal(20,0)")
+    return F.concat(whole, F.lit(".0")).try_cast("decimal(20,0)")  # a number even without a digit before the point
 
 
 def wall_clock(text: Column) -> Column:

@@ -4,6 +4,7 @@ Payloads below are made up for the tests; some are deliberately malformed.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -125,6 +126,8 @@ def test_numeric_account_ids_keep_their_text(spark, number):
         ("1.0000000000000000005", 1, "1.000000000000000001"),
         ('"-.5"', 0, "-0.5"),
         ('"+12."', 12, "12"),
+        ('"-.5e1"', -5, "-5"),
+        ('".5e-3"', 0, "0.0005"),
     ],
 )
 def test_points_are_exact_and_amounts_rounded(spark, amount, points, rounded):
@@ -132,6 +135,14 @@ def test_points_are_exact_and_amounts_rounded(spark, amount, points, rounded):
     assert (row["points"], row["amount"]) == (points, Decimal(rounded))
 
 
+def test_decoding_is_compiled_by_the_jvm(spark):
+    """The JVM interprets methods of more than 8000 bytes however often they run."""
+    plan = decode_transactions(envelope(spark, [(0, 0, "A", SAMPLE)]))._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(plan))
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_invalid_utf8_is_replaced(spark):
     # Deliberately corrupted bytes inside an unknown field.
     raw = b'{"date":"2024-01-31 09:00:00","accountId":"A","amount":2,"terminal":"T\xff\xfe1"}'
