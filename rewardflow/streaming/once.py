@@ -37,16 +37,21 @@ def mark_repeats(named: DataFrame, opening: DataFrame, within: int) -> DataFrame
     ids were last seen before. An id with very many records is put in order day by day."""
     named = named.withColumn("day", F.floor(F.unix_seconds("timestamp") / 86400))
     days = named.groupBy("transaction_id", "day").agg(F.max("timestamp").alias("last"))
-    days = days.select("transaction_id", "day", F.lag("last").over(Window.partitionBy("transaction_id").orderBy("day")).alias("earlier"))
+    earlier = F.lag("last").over(Window.partitionBy("transaction_id").orderBy("day"))
+    # One row for each id and day meets what was seen before, not one for each record.
+    days = days.withColumn("earlier", earlier).join(opening, "transaction_id", "left").select(
+        "transaction_id", "day", F.coalesce("earlier", "seen").alias("earlier")
+    )
     today = Window.partitionBy("transaction_id", "day").orderBy("timestamp", "partition", "offset")
-    found = named.withColumn("previous", F.lag("timestamp").over(today)).join(days, ["transaction_id", "day"]).join(opening, "transaction_id", "left")
-    age = F.unix_micros("timestamp") - F.unix_micros(F.coalesce("previous", "earlier", "seen"))
+    found = named.withColumn("previous", F.lag("timestamp").over(today)).join(days, ["transaction_id", "day"])
+    age = F.unix_micros("timestamp") - F.unix_micros(F.coalesce("previous", "earlier"))
     return found.select("key", "points", F.coalesce(age <= within * 1_000_000, F.lit(False)).alias("again"))
 
 
 def add_once(rows: DataFrame, path: str, feed: Feed, batch_id: int, within: int = WEEK) -> None:
     """Count one micro-batch of transactions and publish the balances that it touches."""
     spark, ids, totals = rows.sparkSession, last_seen(path), balances_once(path)
+    sums = ("rewards_point", "repeats", "repeated_points")
     rows = rows.persist()
     try:
         named = rows.where("transaction_id is not null")
@@ -60,9 +65,9 @@ def add_once(rows: DataFrame, path: str, feed: Feed, batch_id: int, within: int
             F.count_if("again").alias("repeats"),
             F.sum(F.when(F.col("again"), F.col("points")).otherwise(0)).alias("repeated_points"),
         )
-        before = totals.before(spark, batch_id, key_parts)
-        changed = added.unionByName(before.join(added.select("key"), "key", "left_semi")).groupBy("key").agg(
-            *(F.sum(name).alias(name) for name in ("rewards_point", "repeats", "repeated_points"))
+        before = totals.before(spark, batch_id, key_parts).select("key", *(F.col(name).alias(f"old_{name}") for name in sums))
+        changed = added.join(before, "key", "left").select(
+            "key", *(F.coalesce(F.col(name) + F.col(f"old_{name}"), name, f"old_{name}").alias(name) for name in sums)
         ).persist()
         totals.write(changed, batch_id, key_parts)
         feed.write_batch(encode_rewards(changed.withColumn("account_id", F.col("key")), TOTAL), batch_id)

@@ -14,6 +14,7 @@ from rewardflow.operators.history import balance_changes, with_ends
 from rewardflow.operators.repartition import repartition_records
 from rewardflow.sources.feeds import FolderFeed
 from rewardflow.streaming.balances import published_balances
+from rewardflow.streaming.batch_state import BatchTable
 from rewardflow.streaming.once import add_once, last_seen, read_once
 from tests.fixtures import envelope
 
@@ -130,6 +131,23 @@ def test_repeats_count_once_whatever_the_batches(spark, workdir, cuts):
     assert {r["key"]: r["rewards_point"] for r in published} == {key: total[0] for key, total in want.items()}
 
 
+def test_a_batch_is_judged_once(spark, workdir, monkeypatch):
+    """Also when balances and transaction ids of earlier batches are met, by rows without a key or an id too."""
+    written, write = [], BatchTable.write
+    monkeypatch.setattr(BatchTable, "write", lambda table, changed, *more, **named: written.append(changed) or write(table, changed, *more, **named))
+    hour, feed = dt.timedelta(hours=1), FolderFeed(f"{workdir}/feed")
+    first = [("a", "A", "A", START, START, 0, 0, 5), (None, "B", "B", START, START, 0, 1, 7), ("b", "old", "X", START, START, 0, 2, 1)]
+    second = [("a", "B", "B", START, START + 30 * hour, 0, 3, 5), ("a", "A", "A", START, START + 31 * hour, 0, 4, 6),
+              (None, None, "A", START, START + hour, 0, 5, 9), (None, "B", "B", START, START + hour, 0, 6, -2),
+              ("b", "new", "X", START, START + 200 * hour, 0, 7, 3)]
+    for batch, rows in enumerate((first, second)):
+        add_once(transactions(spark, rows), workdir, feed, batch)
+    found = {r["key"]: list(r)[1:] for r in read_once(spark, workdir).collect()}
+    assert found == {"A": [5, 1, 6], "B": [5, 1, 5], "old": [1, 0, 0], "new": [3, 0, 0], None: [9, 0, 0]}
+    plans = [changed._jdf.queryExecution().analyzed().toString() for changed in written if "rewards_point" in changed.columns]
+    assert [plan.count("Window [") for plan in plans] == [2, 2]  # within a day, and from day to day
+
+
 def test_old_transaction_ids_are_forgotten(spark, workdir):
     table, keep = last_seen(workdir), F.col("seen") >= F.lit(START)
     old, new = (
